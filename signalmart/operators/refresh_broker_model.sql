@@ -1,0 +1,2 @@
+-- needs: broker_position_sizing
+SELECT * FROM broker_position_sizing

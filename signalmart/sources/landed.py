@@ -31,9 +31,9 @@ OUTPUT_COLUMNS = ["file_path", "line_no", *FIELDS]
 # unquoted and not starting with a quote, or empty.
 _CSV_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
 CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*$"
-# A comma followed by an even number of quotes up to the end of the line lies
-# outside any quoted field.
-CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# On a well-formed line with a comma appended, each field is matched together
+# with the comma that ends it, so every match consumes input.
+CSV_FIELD_AND_COMMA = rf"({_CSV_FIELD}),"
 
 PRICE_NUMBER = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?$"
 WHOLE_NUMBER = r"^-?[0-9]{1,38}$"
@@ -59,7 +59,8 @@ def _unquote(field: Column) -> Column:
 
 def _csv_fields(text: Column) -> tuple[Column, Column]:
     well_formed = text.rlike(CSV_LINE)
-    return F.transform(F.split(text, CSV_SEPARATOR, -1), _unquote), well_formed
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(CSV_FIELD_AND_COMMA), 1)
+    return F.transform(fields, _unquote), well_formed
 
 
 def _tsv_fields(text: Column) -> tuple[Column, Column]:
