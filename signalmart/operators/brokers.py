@@ -54,31 +54,52 @@ def broker_net_flow(flows: DataFrame, brokers: DataFrame) -> DataFrame:
     )
 
 
-def _daily_parts() -> list[Column]:
-    """Mergeable per-day aggregates over net-flow rows."""
-    net = F.col("net_value")
-    positive = F.when(net > 0, net)
+def _leader_key(net: Column, code: Column) -> Column:
+    """Ordering of leader candidates: largest net first, then smallest code; null net never leads."""
+    return F.when(net.isNotNull(), F.struct((-net).alias("neg_net"), code.alias("code")))
+
+
+def daily_partials(net: DataFrame) -> DataFrame:
+    """Mergeable per ticker-day partial aggregates of net-flow rows.
+
+    Partials of disjoint row sets merge with :func:`merge_daily_partials`, so
+    the same measures can be built in one pass or incrementally per batch.
+    """
+    n = F.col("net_value")
+    positive = F.when(n > 0, n)
     exact = "decimal(38,0)"
-    leader_key = F.when(net.isNotNull(), F.struct((-net).alias("neg_net"), F.col("broker_code")))
-    return [
+    return net.groupBy(*KEYS).agg(
         F.sum("gross_value").alias("_gross"),
-        F.coalesce(F.sum(positive), F.lit(0)).cast("bigint").alias("total_net_buy"),
-        F.coalesce(F.sum(F.when(F.col("is_foreign"), net)), F.lit(0)).cast("bigint").alias("foreign_net_value"),
+        F.sum(positive).alias("_pos"),
+        F.sum(F.when(F.col("is_foreign"), n)).alias("_foreign"),
         F.sum(positive.cast(exact) * positive.cast(exact)).alias("_sumsq"),
-        F.min_by(F.struct(F.col("broker_code").alias("code"), net.alias("net")), leader_key).alias("_top"),
-    ]
+        F.min_by(
+            F.struct(F.col("broker_code").alias("code"), n.alias("net")), _leader_key(n, F.col("broker_code"))
+        ).alias("_top"),
+    )
 
 
-def _daily_finish(parts: DataFrame) -> DataFrame:
-    total = F.col("total_net_buy")
-    hhi = F.when(total > 0, ratio("_sumsq", total.cast("decimal(38,0)") * total.cast("decimal(38,0)"))).otherwise(
-        F.lit(0.0)
+def merge_daily_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial aggregates of the same ticker-day into one."""
+    return partials.groupBy(*KEYS).agg(
+        F.sum("_gross").alias("_gross"),
+        F.sum("_pos").alias("_pos"),
+        F.sum("_foreign").alias("_foreign"),
+        F.sum("_sumsq").alias("_sumsq"),
+        F.min_by("_top", _leader_key(F.col("_top.net"), F.col("_top.code"))).alias("_top"),
     )
+
+
+def finish_daily(parts: DataFrame) -> DataFrame:
+    """Per-day measures from (merged) partial aggregates."""
+    total = F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint")
+    exact = total.cast("decimal(38,0)")
+    hhi = F.when(total > 0, ratio("_sumsq", exact * exact)).otherwise(F.lit(0.0))
     return parts.select(
         *KEYS,
         (F.col("_gross").cast("double") / F.lit(2.0)).alias("total_value"),
-        "total_net_buy",
-        "foreign_net_value",
+        total.alias("total_net_buy"),
+        F.coalesce(F.col("_foreign"), F.lit(0)).cast("bigint").alias("foreign_net_value"),
         hhi.alias("buy_hhi"),
         F.col("_top.code").alias("top_buyer_code"),
         F.col("_top.net").alias("top_buyer_net"),
@@ -88,7 +109,7 @@ def _daily_finish(parts: DataFrame) -> DataFrame:
 
 def broker_daily_all(net: DataFrame) -> DataFrame:
     """Every per-day measure in one aggregate (internal; includes ``top_buyer_net``)."""
-    return _daily_finish(net.groupBy(*KEYS).agg(*_daily_parts()))
+    return finish_daily(daily_partials(net))
 
 
 def broker_daily_totals(net: DataFrame) -> DataFrame:

@@ -1,0 +1,98 @@
+"""Exactly-once micro-batch output without overwriting anything.
+
+Each micro-batch writes its output to a new folder named after its batch id
+plus a unique suffix; the folder counts once Spark's job commit has written
+``_SUCCESS``. A batch replayed after a restart reads the same offsets and so
+writes the same rows again under a new suffix, and readers take exactly one
+committed folder per batch id. Restarts therefore neither lose nor repeat
+rows, and no earlier run's output is ever deleted or rewritten.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import inspect
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from signalmart.session import warehouse_for
+from signalmart.sources.sinks import COMMIT_MARKER, _hadoop_path
+from signalmart.sources.tables import table_path
+
+BATCH_COLUMN = "_batch"
+
+
+class BatchLog:
+    """Append-only table of micro-batch outputs under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Commit ``df`` as the output of ``batch_id``, tagged with the batch id."""
+        folder = f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
+
+    def _folders(self) -> list[str]:
+        fs, p = _hadoop_path(self.spark, self.root)
+        if not fs.exists(p):
+            return []
+        chosen: dict[str, str] = {}
+        jvm = self.spark.sparkContext._jvm
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if not st.isDirectory() or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+                continue
+            batch = name.split("-")[0]
+            if batch not in chosen or name < chosen[batch].rsplit("/", 1)[-1]:
+                chosen[batch] = st.getPath().toString()
+        return [chosen[b] for b in sorted(chosen)]
+
+    def read(self) -> DataFrame:
+        """All committed batch outputs, one folder per batch id, with the ``_batch`` column."""
+        folders = self._folders()
+        full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+        if not folders:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(*folders)
+
+
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
+    """A source table read as a stream of its parquet files.
+
+    A table stored as a folder streams its files, at any depth, as they
+    appear; a table
+    stored as a single file is matched with a one-file pattern.
+    """
+    path = table_path(source_dir, name)
+    fs, p = _hadoop_path(spark, path)
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.option("recursiveFileLookup", "true").parquet(path)
+    return reader.option("basePath", source_dir).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def state_dir(spark: SparkSession, source_dir: str, job: str, code: Callable) -> str:
+    """Folder for one streaming job's checkpoint and outputs.
+
+    It is keyed by the job's code, so a restart with the same code resumes
+    where it stopped, while changed code starts from the beginning.
+    """
+    digest = hashlib.sha1(inspect.getsource(inspect.getmodule(code)).encode()).hexdigest()[:10]
+    return f"{warehouse_for(spark, source_dir)}/streams/{job}-{digest}"
+
+
+def run_until_caught_up(query: StreamingQuery) -> None:
+    """Block until an available-now query has processed everything and stopped."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
