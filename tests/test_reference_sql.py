@@ -43,8 +43,9 @@ def _check(spark, source_dir: str, name: str) -> None:
     assert problem is None, f"{name}: {problem}"
 
 
-def test_every_job_has_reference_sql():
-    assert len(JOBS) >= 70
+def test_every_exact_job_has_reference_sql():
+    catalog = {n for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__}
+    assert catalog - set(JOBS) == {"signal_edge_approx"}
 
 
 @pytest.mark.parametrize("name", JOBS)
