@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmart.session import shared_dir
+
 DIRECT = "window"
 BUCKETED = "bucketed"
 AUTO = "auto"
@@ -54,6 +56,22 @@ def largest_group(df: DataFrame, group: Sequence[str]) -> int:
     return int(row["m"] or 0) if row else 0
 
 
+def choose(strategy: str, rows_bound: int | None, df: DataFrame, group: Sequence[str], max_direct_rows: int) -> str:
+    """Resolve "auto": direct when groups are provably small, else bucketed.
+
+    ``rows_bound`` is any proven upper bound on a group's size, such as the
+    row count of the input table, which Parquet answers from file metadata.
+    Without one, the largest group is measured with one aggregate job.
+    """
+    if strategy != AUTO:
+        return strategy
+    if rows_bound is not None and rows_bound <= max_direct_rows:
+        return DIRECT
+    if rows_bound is not None:
+        return BUCKETED
+    return DIRECT if largest_group(df, group) <= max_direct_rows else BUCKETED
+
+
 def percent_ranks(
     df: DataFrame,
     group: Sequence[str],
@@ -62,6 +80,7 @@ def percent_ranks(
     ranges: int = DEFAULT_RANGES,
     max_direct_rows: int = MAX_DIRECT_GROUP_ROWS,
     few_groups: bool = True,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Add one percent-rank column per spec, ranking rows within ``group``.
 
@@ -72,8 +91,7 @@ def percent_ranks(
     ``few_groups`` states that the number of groups is bounded (for example
     trading days), which lets the per-group bounds and offsets be broadcast.
     """
-    if strategy == AUTO:
-        strategy = DIRECT if largest_group(df, group) <= max_direct_rows else BUCKETED
+    strategy = choose(strategy, rows_bound, df, group, max_direct_rows)
     if strategy == DIRECT:
         for spec in specs:
             w = Window.partitionBy(*group).orderBy(spec.key().asc_nulls_last())
@@ -81,45 +99,69 @@ def percent_ranks(
         return df
     if strategy != BUCKETED:
         raise ValueError(f"unknown ranking strategy {strategy!r}")
-    for spec in specs:
-        df = _bucketed_rank(df, list(group), spec, ranges, few_groups)
-    return df
+    return _bucketed_ranks(df, list(group), list(specs), ranges, few_groups)
 
 
 def _small(df: DataFrame, few_groups: bool) -> DataFrame:
     return F.broadcast(df) if few_groups else df
 
 
-def _assign_range(df: DataFrame, group: list[str], key: str, ranges: int, few_groups: bool) -> DataFrame:
-    """Add ``_range``: how many of the group's quantile bounds lie below ``key``; nulls go last."""
+def _materialise(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _range_of(key: str, bounds: str, ranges: int) -> Column:
+    """How many quantile bounds lie below the key; a null key goes to the last range."""
+    below = F.coalesce(F.size(F.filter(bounds, lambda b: b < F.col(key))), F.lit(0))
+    return F.when(F.col(key).isNull(), F.lit(ranges)).otherwise(below)
+
+
+def _assign_ranges(
+    df: DataFrame, group: list[str], keys: list[str], ranges: int, few_groups: bool
+) -> DataFrame:
+    """Add ``_range<i>`` for each key from one quantile aggregate over all keys."""
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(*group).agg(F.percentile_approx(key, probs, 1000).alias("_bounds"))
+    bounds = df.groupBy(*group).agg(
+        *[F.percentile_approx(k, probs, 1000).alias(f"_bounds{i}") for i, k in enumerate(keys)]
+    )
     out = df.join(_small(bounds, few_groups), group, "left")
-    below = F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(key))), F.lit(0))
-    return out.withColumn("_range", F.when(F.col(key).isNull(), F.lit(ranges)).otherwise(below)).drop("_bounds")
+    out = out.withColumns({f"_range{i}": _range_of(k, f"_bounds{i}", ranges) for i, k in enumerate(keys)})
+    return out.drop(*[f"_bounds{i}" for i in range(len(keys))])
 
 
-def _range_offsets(df: DataFrame, group: list[str], weight: Column) -> DataFrame:
-    """Per (group, range): rows in the range, rows of the group in lower ranges, group size."""
-    counts = df.groupBy(*group, "_range").agg(F.sum(weight).alias("_cnt"))
-    below = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+def _range_offsets(df: DataFrame, group: list[str], n_keys: int, weight: Column) -> DataFrame:
+    """Per (group, key index, range): rows in the range, rows in lower ranges, group size."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(i).alias("_k"), F.col(f"_range{i}").alias("_range")) for i in range(n_keys)]))
+    counts = (
+        df.select(*group, weight.alias("_w"), pairs.alias("_p"))
+        .groupBy(*group, "_p._k", "_p._range")
+        .agg(F.sum("_w").alias("_cnt"))
+    )
+    below = Window.partitionBy(*group, "_k").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     return counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(below), F.lit(0))).withColumn(
-        "_n", F.sum("_cnt").over(Window.partitionBy(*group))
+        "_n", F.sum("_cnt").over(Window.partitionBy(*group, "_k"))
     )
 
 
-def _bucketed_rank(df: DataFrame, group: list[str], spec: RankSpec, ranges: int, few_groups: bool) -> DataFrame:
-    key = "_rank_key"
-    keyed = _assign_range(df.withColumn(key, spec.key()), group, key, ranges, few_groups)
-    offsets = _range_offsets(keyed, group, F.lit(1)).drop("_cnt")
-    local = F.rank().over(Window.partitionBy(*group, "_range").orderBy(F.col(key).asc_nulls_last()))
-    ranked = keyed.join(_small(offsets, few_groups), [*group, "_range"]).withColumn(
-        spec.out,
-        F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(
-            (F.col("_off") + local - F.lit(1)).cast("double") / (F.col("_n") - F.lit(1)).cast("double")
-        ),
+def _bucketed_ranks(df: DataFrame, group: list[str], specs: list[RankSpec], ranges: int, few_groups: bool) -> DataFrame:
+    keys = [f"_rank_key{i}" for i in range(len(specs))]
+    keyed = _materialise(
+        _assign_ranges(df.withColumns({k: s.key() for k, s in zip(keys, specs)}), group, keys, ranges, few_groups)
     )
-    return ranked.drop(key, "_range", "_off", "_n")
+    offsets = _range_offsets(keyed, group, len(specs), F.lit(1))
+    out = keyed
+    for i, (key, spec) in enumerate(zip(keys, specs)):
+        off = offsets.where(F.col("_k") == i).select(
+            *group, F.col("_range").alias(f"_range{i}"), F.col("_off").alias("_off"), F.col("_n").alias("_n")
+        )
+        local = F.rank().over(Window.partitionBy(*group, f"_range{i}").orderBy(F.col(key).asc_nulls_last()))
+        rank = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(
+            (F.col("_off") + local - F.lit(1)).cast("double") / (F.col("_n") - F.lit(1)).cast("double")
+        )
+        out = out.join(_small(off, few_groups), [*group, f"_range{i}"]).withColumn(spec.out, rank).drop("_off", "_n")
+    return out.drop(*keys, *[f"_range{i}" for i in range(len(specs))])
 
 
 def exact_median(
@@ -129,18 +171,26 @@ def exact_median(
     out: str,
     ranges: int = 256,
     few_groups: bool = True,
+    strategy: str = AUTO,
+    rows_bound: int | None = None,
+    max_direct_rows: int = MAX_DIRECT_GROUP_ROWS,
 ) -> DataFrame:
     """One row per group holding a non-null ``value``: the exact median.
 
-    For an even count it is the mean of the two middle values. Repeated values
-    are collapsed into (value, multiplicity) first, so a value repeated a
-    billion times is one row; only the one or two ranges holding the middle
-    positions are ever sorted.
+    For an even count it is the mean of the two middle values. On the
+    bucketed plan, repeated values are collapsed into (value, multiplicity)
+    first, so a value repeated a billion times is one row, and only the one or
+    two ranges holding the middle positions are ever sorted. The direct plan
+    (Spark's exact percentile, which holds a group's values in memory) is used
+    only when ``rows_bound`` proves every group small.
     """
     group = list(group)
-    distinct = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
-    keyed = _assign_range(distinct, group, value, ranges, few_groups)
-    offsets = _range_offsets(keyed, group, F.col("_c"))
+    rows = df.where(F.col(value).isNotNull())
+    if choose(strategy, rows_bound, rows, group, max_direct_rows) == DIRECT:
+        return _direct_median(rows, group, value, out)
+    distinct = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+    keyed = _materialise(_assign_ranges(distinct.withColumn("_key0", F.col(value)), group, ["_key0"], ranges, few_groups))
+    offsets = _range_offsets(keyed, group, 1, F.col("_c")).drop("_k").withColumnRenamed("_range", "_range0")
     lower_pos = F.floor((F.col("_n") + F.lit(1)) / F.lit(2))
     upper_pos = F.floor(F.col("_n") / F.lit(2)) + F.lit(1)
 
@@ -150,8 +200,8 @@ def exact_median(
     targets = offsets.withColumn("_k1", lower_pos).withColumn("_k2", upper_pos).where(
         holds(F.col("_k1")) | holds(F.col("_k2"))
     )
-    cand = keyed.join(_small(targets.drop("_n", "_cnt"), few_groups), [*group, "_range"])
-    running = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cand = keyed.join(_small(targets.drop("_n", "_cnt"), few_groups), [*group, "_range0"])
+    running = Window.partitionBy(*group, "_range0").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cand = cand.withColumn("_hi", F.col("_off") + F.sum("_c").over(running)).withColumn(
         "_lo", F.col("_hi") - F.col("_c") + F.lit(1)
     )
@@ -164,3 +214,18 @@ def exact_median(
         F.max(F.when(at("_k2"), F.col(value))).alias("_b"),
     )
     return mid.select(*group, ((F.col("_a") + F.col("_b")) / F.lit(2.0)).alias(out))
+
+
+def _direct_median(rows: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
+    """Exact median from the two middle values found by a per-group sort."""
+    w = Window.partitionBy(*group).orderBy(value)
+    ranked = rows.select(
+        *group, value, F.row_number().over(w).alias("_rn"), F.count(F.lit(1)).over(Window.partitionBy(*group)).alias("_n")
+    )
+    lower = F.floor((F.col("_n") + F.lit(1)) / F.lit(2))
+    upper = F.floor(F.col("_n") / F.lit(2)) + F.lit(1)
+    mid = ranked.groupBy(*group).agg(
+        F.max(F.when(F.col("_rn") == lower, F.col(value))).alias("_a"),
+        F.max(F.when(F.col("_rn") == upper, F.col(value))).alias("_b"),
+    )
+    return mid.select(*group, ((F.col("_a") + F.col("_b")) / F.lit(2.0)).alias(out))

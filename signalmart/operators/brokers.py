@@ -234,13 +234,15 @@ def broker_scores(
     features: DataFrame,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
     strategy: str = AUTO,
+    rows_bound: int | None = None,
 ) -> DataFrame:
     """Rank intensity, concentration, leader persistence and quietness per day; blend and label.
 
     Rows without a 20-row return are dropped; there is no liquidity floor.
     """
     rows = _intensity(_rolling(daily, persistence, features, cfg.window)).where(F.col("ret_20d").isNotNull())
-    return blend(rank_factors(rows, cfg.score, strategy), cfg.score).select(*BROKER_SCORE_COLUMNS)
+    ranked = rank_factors(rows, cfg.score, strategy, rows_bound)
+    return blend(ranked, cfg.score).select(*BROKER_SCORE_COLUMNS)
 
 
 def broker_signal_edge(scores: DataFrame) -> DataFrame:

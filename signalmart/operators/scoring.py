@@ -32,10 +32,17 @@ SCORE_COLUMNS = [
 ]
 
 
-def rank_factors(df: DataFrame, score: config.ScoreConfig, strategy: str = AUTO) -> DataFrame:
-    """Add one percent-rank column per factor, ranked within each trade date, nulls highest."""
+def rank_factors(
+    df: DataFrame, score: config.ScoreConfig, strategy: str = AUTO, rows_bound: int | None = None
+) -> DataFrame:
+    """Add one percent-rank column per factor, ranked within each trade date, nulls highest.
+
+    Trading days are bounded by the calendar, so per-day tables are small
+    enough to broadcast. ``rows_bound`` is a proven upper bound on the rows of
+    one day, used to pick the ranking plan without an extra pass.
+    """
     specs = [RankSpec(f.name, f.column, f.negate) for f in score.factors]
-    return percent_ranks(df, ["trade_date"], specs, strategy=strategy)
+    return percent_ranks(df, ["trade_date"], specs, strategy=strategy, rows_bound=rows_bound)
 
 
 def raw_score(score: config.ScoreConfig) -> Column:
@@ -66,10 +73,10 @@ def blend(ranked: DataFrame, score: config.ScoreConfig) -> DataFrame:
 
 
 def cross_section_ranks(
-    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO
+    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
 ) -> DataFrame:
     """Per-date percent ranks of accumulation, anti-distribution, persistence and quietness."""
-    ranked = rank_factors(eligible, cfg.score, strategy)
+    ranked = rank_factors(eligible, cfg.score, strategy, rows_bound)
     return ranked.select("ticker", "trade_date", *[f.name for f in cfg.score.factors])
 
 
@@ -78,23 +85,29 @@ def composite_score(ranks: DataFrame, cfg: config.ModelConfig = config.DEFAULT)
     return blend(ranks, cfg.score).select("ticker", "trade_date", "score", "signal_label")
 
 
-def scored(signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO) -> DataFrame:
+def scored(
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+) -> DataFrame:
     """Eligible signal rows with rank columns, ``_raw``, score and label (internal)."""
     eligible = eligible_universe(signals, cfg.liquidity_floor)
-    return blend(rank_factors(eligible, cfg.score, strategy), cfg.score)
+    return blend(rank_factors(eligible, cfg.score, strategy, rows_bound), cfg.score)
 
 
-def scores(signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO) -> DataFrame:
+def scores(
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+) -> DataFrame:
     """The scored table: eligible ticker-days with score, label and the returns used for edge."""
-    return scored(signals, cfg, strategy).select(*SCORE_COLUMNS)
+    return scored(signals, cfg, strategy, rows_bound).select(*SCORE_COLUMNS)
 
 
-def explain_score(signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO) -> DataFrame:
+def explain_score(
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+) -> DataFrame:
     """Split each score into the weighted contributions of its ranks.
 
     The contributions are unrounded and sum to the unrounded score.
     """
-    rows = scored(signals, cfg, strategy)
+    rows = scored(signals, cfg, strategy, rows_bound)
     contrib = {
         "r_accum": "contrib_accum",
         "r_anti_dist": "contrib_anti_dist",

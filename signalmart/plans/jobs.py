@@ -175,12 +175,12 @@ def eligible_universe(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_section_ranks(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return S.cross_section_ranks(m.eligible, m.cfg)
+    return S.cross_section_ranks(m.eligible, m.cfg, rows_bound=m.rows_bound)
 
 
 def composite_score(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return S.composite_score(S.rank_factors(m.eligible, m.cfg.score), m.cfg)
+    return S.composite_score(S.rank_factors(m.eligible, m.cfg.score, rows_bound=m.rows_bound), m.cfg)
 
 
 def scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def explain_score(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return S.explain_score(m.signals, m.cfg)
+    return S.explain_score(m.signals, m.cfg, rows_bound=m.rows_bound)
 
 
 # Edge.

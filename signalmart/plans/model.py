@@ -47,6 +47,14 @@ class FactorModel:
     def issuers(self) -> DataFrame:
         return L.load_issuer_master(self.src.listed_stocks, self.src.issuer_overrides)
 
+    @cached_property
+    def rows_bound(self) -> int:
+        """Source price rows: a proven upper bound on any per-day or per-label group.
+
+        Parquet answers this count from file metadata, without reading rows.
+        """
+        return self.src.market_data.count()
+
     # Derived tables.
     @cached_property
     def prices(self) -> DataFrame:
@@ -74,11 +82,11 @@ class FactorModel:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return S.scores(self.signals, self.cfg)
+        return S.scores(self.signals, self.cfg, rows_bound=self.rows_bound)
 
     @cached_property
     def edge(self) -> DataFrame:
-        return E.signal_edge(self.scores)
+        return E.signal_edge(self.scores, rows_bound=self.rows_bound)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -139,7 +147,9 @@ class BrokerModel:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return B.broker_scores(self.daily, self.persistence, self.features, self.cfg)
+        return B.broker_scores(
+            self.daily, self.persistence, self.features, self.cfg, rows_bound=self.price_model.rows_bound
+        )
 
     @cached_property
     def edge(self) -> DataFrame:

@@ -91,8 +91,9 @@ def refresh_factor_model(
     signals = steps.write(
         "accumulation_signals", FA.signals_from_features(features, FA.factor_rows(factors_raw), cfg)
     )
-    scores = steps.write("scores", S.scores(signals, cfg))
-    edge = steps.write("signal_edge", E.signal_edge(scores))
+    bound = signals.count()
+    scores = steps.write("scores", S.scores(signals, cfg, rows_bound=bound))
+    edge = steps.write("signal_edge", E.signal_edge(scores, rows_bound=bound))
 
     latest = Z.latest_per_ticker(scores)
     publish_view(Z.position_sizing(latest, edge, cfg), "position_sizing")
@@ -137,6 +138,8 @@ def refresh_broker_model(
     daily = steps.write("broker_daily", B.broker_daily(net))
     persistence = steps.write("top_buyer_persistence", B.top_buyer_persistence(daily, cfg.leader_days))
     features = steps.write("broker_price_features", price_model.features)
-    scores = steps.write("broker_scores", B.broker_scores(daily, persistence, features, cfg))
+    scores = steps.write(
+        "broker_scores", B.broker_scores(daily, persistence, features, cfg, rows_bound=features.count())
+    )
     edge = steps.write("broker_signal_edge", B.broker_signal_edge(scores))
     return B.broker_position_sizing(scores, edge, cfg)

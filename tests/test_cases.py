@@ -152,7 +152,8 @@ def test_zero_return_is_a_loss_and_median_is_exact(spark):
     assert edge["med_fwd_ret_20d"] == 0.0
 
 
-def test_exact_median_on_a_hot_group(spark):
+@pytest.mark.parametrize("strategy", [DIRECT, BUCKETED])
+def test_exact_median_on_a_hot_group(spark, strategy):
     import numpy as np
 
     rng = np.random.default_rng(7)
@@ -161,7 +162,7 @@ def test_exact_median_on_a_hot_group(spark):
     df = spark.createDataFrame(hot + cold, "g string, v double")
     from signalmart.functions.ranking import exact_median
 
-    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m", ranges=16).collect()}
+    got = {r["g"]: r["m"] for r in exact_median(df, ["g"], "v", "m", ranges=16, strategy=strategy).collect()}
     assert got["HOT"] == pytest.approx(float(np.median([v for _, v in hot])), abs=0)
     assert got["COLD"] == 2.0
 
@@ -184,6 +185,15 @@ def test_approximate_median_is_within_one_percent_of_the_middle(spark, small):
         assert row["n_obs"] == n
 
 
+def test_bucketed_edge_equals_direct_edge(spark, medium):
+    from signalmart.plans import jobs
+
+    scores = jobs.scores(spark, medium)
+    direct = sorted(tuple(r) for r in E.signal_edge(scores, strategy=DIRECT).collect())
+    bucketed = sorted(tuple(r) for r in E.signal_edge(scores, ranges=8, strategy=BUCKETED).collect())
+    assert direct == bucketed
+
+
 def test_stale_ticker_keeps_its_last_row(spark):
     rows = [("A", D(2024, 3, 1), 10.0), ("A", D(2024, 3, 5), 20.0), ("B", D(2024, 2, 1), 30.0)]
     scores = spark.createDataFrame(rows, "ticker string, trade_date date, score double")
