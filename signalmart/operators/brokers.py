@@ -21,6 +21,9 @@ from signalmart import config
 from signalmart.functions.numeric import growth, ratio, round_half_away
 from signalmart.functions.ranking import AUTO
 from signalmart.functions.windows import trailing
+from signalmart.operators import factors as FA
+from signalmart.operators.features import with_price_features
+from signalmart.sources.loads import keyed_since
 from signalmart.operators.edge import edge_measures, kelly
 from signalmart.operators.scoring import blend, rank_factors
 from signalmart.operators.sizing import suggested_weight
@@ -173,6 +176,11 @@ ROLLING_COLUMNS = [
 
 def _rolling(daily: DataFrame, persistence: DataFrame, features: DataFrame, window: int) -> DataFrame:
     joined = daily.join(persistence.drop("top_buyer_code"), KEYS).join(features, KEYS)
+    return _roll_flows(joined, window)
+
+
+def _roll_flows(joined: DataFrame, window: int) -> DataFrame:
+    """20-row foreign net sum, mean Herfindahl and turnover sum over joined rows."""
     w = trailing(window)
     return joined.withColumns(
         {
@@ -245,6 +253,63 @@ def broker_scores(
     return blend(ranked, cfg.score).select(*BROKER_SCORE_COLUMNS)
 
 
+def broker_price_panel(
+    price_rows: DataFrame, daily: DataFrame, since=config.DEFAULT.since
+) -> DataFrame:
+    """Current prices and broker days of each (ticker, trade_date), built as one co-group.
+
+    Price rows (any versions) and the broker day table are unioned and
+    partitioned by ticker once; one aggregate keeps the newest bar and the
+    broker day of each key. Flags tell which sides a key has, and every later
+    window partitions by ticker plus a flag, so the ticker partitioning is
+    reused and no join shuffles either side again.
+    """
+    bars = FA.bar_rows(price_rows.where(keyed_since(since)))
+    measures = [c for c in DAILY_COLUMNS if c not in KEYS]
+    days = daily.select(*KEYS, F.struct(*measures).alias("_day"))
+    grouped = (
+        bars.unionByName(days, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy(*KEYS)
+        .agg(FA.newest_bar(), F.max("_day").alias("_day"))
+    )
+    return grouped.select(
+        *KEYS,
+        F.col(FA.BAR).isNotNull().alias("_is_price"),
+        F.col("_day").isNotNull().alias("_is_day"),
+        *FA.bar_columns(),
+        *[F.col(f"_day.{m}").alias(m) for m in measures],
+    )
+
+
+def broker_scores_from_panel(
+    panel: DataFrame,
+    cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
+    price_cfg: config.ModelConfig = config.DEFAULT,
+    strategy: str = AUTO,
+    rows_bound: int | None = None,
+) -> DataFrame:
+    """Broker scores from a broker-price panel, with every ticker window on one partitioning.
+
+    Price features run over price rows only, leader persistence over broker
+    days only, and the rolling flows over rows that have both.
+    """
+    feats = with_price_features(panel, price_cfg, within=["_is_price"])
+    leader = (
+        Window.partitionBy("ticker", "_is_day", "top_buyer_code")
+        .orderBy(F.unix_date("trade_date"))
+        .rangeBetween(-(cfg.leader_days - 1), Window.currentRow)
+    )
+    persisted = feats.withColumn(
+        "top_buyer_persistence",
+        F.when(F.col("top_buyer_code").isNull(), F.lit(0)).otherwise(F.count(F.lit(1)).over(leader)).cast("bigint"),
+    )
+    joined = persisted.where(F.col("_is_price") & F.col("_is_day"))
+    rows = _intensity(_roll_flows(joined, cfg.window)).where(F.col("ret_20d").isNotNull())
+    ranked = rank_factors(rows, cfg.score, strategy, rows_bound)
+    return blend(ranked, cfg.score).select(*BROKER_SCORE_COLUMNS)
+
+
 def broker_signal_edge(scores: DataFrame) -> DataFrame:
     """Per broker-model label: count, win rate, mean win and absolute mean loss of forward returns."""
     return scores.where(F.col("fwd_ret_20d").isNotNull()).groupBy("signal_label").agg(*edge_measures())

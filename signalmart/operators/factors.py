@@ -7,28 +7,30 @@ price row without factor scores still occupies a frame slot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmart import config
+from signalmart import config, schemas
 from signalmart.functions.numeric import exact_mean
 from signalmart.functions.windows import trailing
-from signalmart.operators.features import _horizon_columns, price_features
+from signalmart.operators.features import _horizon_columns, price_features, with_price_features
+from signalmart.sources import loads as L
 
 SCORES = ("accumulation_score", "distribution_score", "volume_score")
 KEY_MEAN = "decimal(20,6)"
 
 
+def _key_means() -> list[Column]:
+    return [F.round(F.try_divide(F.sum(s), F.count(s)), 6).cast(KEY_MEAN).alias(s) for s in SCORES]
+
+
 def factor_rows(loaded_scores: DataFrame) -> DataFrame:
     """One factor row per (ticker, trade_date): each score the mean of the key's non-null values.
 
     Means stay exact decimals (to 6 places) so that rolling them later is
     exact and equal inputs give equal outputs.
     """
-    means = [
-        F.round(F.try_divide(F.sum(s), F.count(s)), 6).cast(KEY_MEAN).alias(s) for s in SCORES
-    ]
-    return loaded_scores.groupBy("ticker", "trade_date").agg(*means)
+    return loaded_scores.groupBy("ticker", "trade_date").agg(*_key_means())
 
 
 def _attached(features: DataFrame, factors: DataFrame) -> DataFrame:
@@ -112,6 +114,62 @@ def signals_from_features(
     return rolled.select(*SIGNAL_COLUMNS[:-4], *_horizon_columns()).select(*SIGNAL_COLUMNS)
 
 
+BAR = "_bar"
+VERSION = "_version"
+
+
+def bar_rows(price_rows: DataFrame) -> DataFrame:
+    """Collector or current-price rows as (ticker, trade_date, bar, version) for co-grouping."""
+    payload = [c for c in L.CURRENT_PRICE_COLUMNS if c not in ("ticker", "trade_date")]
+    return price_rows.select(
+        "ticker", "trade_date", F.struct(*payload).alias(BAR), F.struct("fetched_at", "id").alias(VERSION)
+    )
+
+
+def newest_bar() -> Column:
+    """The newest bar of a key among co-grouped rows; rows of other kinds carry no version."""
+    return F.max_by(BAR, VERSION).alias(BAR)
+
+
+def bar_columns() -> list[Column]:
+    """Current-price columns of a co-grouped row's newest bar, value recomputed."""
+    bar = [F.col(f"{BAR}.{c}").alias(c) for c in L.PRICE_COLUMNS[2:-1]]
+    close = F.coalesce(F.col(f"{BAR}.close_price"), F.lit(0).cast(schemas.PRICE))
+    volume = F.coalesce(F.col(f"{BAR}.volume_shares"), F.lit(0).cast(schemas.SHARES))
+    return [*bar, F.round(close * volume, 0).cast(schemas.SHARES).alias("value_idr")]
+
+
+def price_factor_panel(
+    price_rows: DataFrame, loaded_scores: DataFrame, since=config.DEFAULT.since
+) -> DataFrame:
+    """Current prices left-joined to key-averaged factor scores, built as one co-group.
+
+    Price rows (any versions) and factor rows are unioned and partitioned by
+    ticker once; a single aggregate per (ticker, trade_date) then keeps the
+    newest bar and averages the scores, and keys without a bar are dropped.
+    The output stays partitioned by ticker, so the ticker windows that follow
+    need no further shuffle; a join would have shuffled both sides by
+    (ticker, trade_date) and then again by ticker.
+    """
+    bars = bar_rows(price_rows.where(L.keyed_since(since)))
+    scores = loaded_scores.select("ticker", "trade_date", *SCORES)
+    grouped = (
+        bars.unionByName(scores, allowMissingColumns=True)
+        .repartition("ticker")
+        .groupBy("ticker", "trade_date")
+        .agg(newest_bar(), *_key_means())
+    )
+    return grouped.where(F.col(BAR).isNotNull()).select("ticker", "trade_date", *bar_columns(), *SCORES)
+
+
+def signals_from_panel(panel: DataFrame, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
+    """The signal table from a price-factor panel, every window on one ticker partitioning."""
+    flag = F.when(F.col("accumulation_score") > F.col("distribution_score"), F.lit(1)).otherwise(F.lit(0))
+    attached = with_price_features(panel, cfg).withColumn("net_accum_day", flag.cast("int"))
+    rolled = _rolled(attached, cfg.window)
+    return rolled.select(*SIGNAL_COLUMNS[:-4], *_horizon_columns()).select(*SIGNAL_COLUMNS)
+
+
 def eligible_universe(signals: DataFrame, floor: float = config.DEFAULT.liquidity_floor) -> DataFrame:
     """Ticker-days liquid enough and covered by factor scores to be ranked.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmart import config
@@ -59,24 +59,50 @@ def rolling_volatility(prices: DataFrame, window: int = config.DEFAULT.window) -
     )
 
 
+FEATURE_COLUMNS = [
+    "ticker",
+    "trade_date",
+    "close_price",
+    "volume_shares",
+    "value_idr",
+    "close_lag1",
+    "close_lag5",
+    "close_lag20",
+    "avg_value_20d",
+    "vol_20d",
+    "close_fwd5",
+    "close_fwd20",
+]
+
+
+def with_price_features(
+    prices: DataFrame, cfg: config.ModelConfig = config.DEFAULT, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the price-feature columns to every row, keeping all input columns.
+
+    ``within`` adds partition columns to the ticker windows, so that rows of
+    another kind sharing the ticker partitioning (flagged by those columns)
+    neither see nor occupy the price rows' frames.
+    """
+    by = Window.partitionBy("ticker", *within).orderBy("trade_date")
+    w = by.rowsBetween(-(cfg.window - 1), Window.currentRow)
+    with_ret = prices.withColumn("ret_1d", growth("close_price", F.lag("close_price", 1).over(by)))
+    return with_ret.select(
+        "*",
+        *[F.lag("close_price", n).over(by).alias(f"close_lag{n}") for n in cfg.lags],
+        exact_mean("value_idr", w).alias("avg_value_20d"),
+        F.stddev_samp("ret_1d").over(w).alias("vol_20d"),
+        *[F.lead("close_price", n).over(by).alias(f"close_fwd{n}") for n in cfg.leads],
+    ).drop("ret_1d")
+
+
 def price_features(prices: DataFrame, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
     """The price-feature table: lags, 20-row liquidity and volatility, forward closes.
 
     Backward columns of a row depend only on earlier rows, so adding a session
     changes the forward columns of earlier rows and nothing else.
     """
-    w = trailing(cfg.window)
-    return _with_daily_return(prices).select(
-        "ticker",
-        "trade_date",
-        "close_price",
-        "volume_shares",
-        "value_idr",
-        *_lag_columns(cfg.lags),
-        exact_mean("value_idr", w).alias("avg_value_20d"),
-        F.stddev_samp("ret_1d").over(w).alias("vol_20d"),
-        *_lead_columns(cfg.leads),
-    )
+    return with_price_features(prices, cfg).select(*FEATURE_COLUMNS)
 
 
 def horizon_returns(features: DataFrame) -> DataFrame:

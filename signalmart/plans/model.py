@@ -72,9 +72,13 @@ class FactorModel:
     def attached(self) -> DataFrame:
         return FA.attach_factors(self.features, self.factors)
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        return FA.price_factor_panel(self.src.market_data, self.loaded_factors, self.cfg.since)
+
     @cached_property
     def signals(self) -> DataFrame:
-        return FA.signals_from_features(self.features, self.factors, self.cfg)
+        return FA.signals_from_panel(self.panel, self.cfg)
 
     @cached_property
     def eligible(self) -> DataFrame:
@@ -145,10 +149,14 @@ class BrokerModel:
     def features(self) -> DataFrame:
         return self.price_model.features
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        return B.broker_price_panel(self.src.market_data, self.daily, self.price_model.cfg.since)
+
     @cached_property
     def scores(self) -> DataFrame:
-        return B.broker_scores(
-            self.daily, self.persistence, self.features, self.cfg, rows_bound=self.price_model.rows_bound
+        return B.broker_scores_from_panel(
+            self.panel, self.cfg, self.price_model.cfg, rows_bound=self.price_model.rows_bound
         )
 
     @cached_property

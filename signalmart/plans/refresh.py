@@ -89,7 +89,7 @@ def refresh_factor_model(
 
     features = steps.write("price_features", FE.price_features(prices, cfg))
     signals = steps.write(
-        "accumulation_signals", FA.signals_from_features(features, FA.factor_rows(factors_raw), cfg)
+        "accumulation_signals", FA.signals_from_panel(FA.price_factor_panel(prices, factors_raw, cfg.since), cfg)
     )
     bound = signals.count()
     scores = steps.write("scores", S.scores(signals, cfg, rows_bound=bound))
@@ -136,10 +136,11 @@ def refresh_broker_model(
 
     net = steps.write("broker_net_flow", B.broker_net_flow(src.broker_summary, src.brokers))
     daily = steps.write("broker_daily", B.broker_daily(net))
-    persistence = steps.write("top_buyer_persistence", B.top_buyer_persistence(daily, cfg.leader_days))
-    features = steps.write("broker_price_features", price_model.features)
+    steps.write("top_buyer_persistence", B.top_buyer_persistence(daily, cfg.leader_days))
+    panel = B.broker_price_panel(src.market_data, daily, price_model.cfg.since)
     scores = steps.write(
-        "broker_scores", B.broker_scores(daily, persistence, features, cfg, rows_bound=features.count())
+        "broker_scores",
+        B.broker_scores_from_panel(panel, cfg, price_model.cfg, rows_bound=price_model.rows_bound),
     )
     edge = steps.write("broker_signal_edge", B.broker_signal_edge(scores))
     return B.broker_position_sizing(scores, edge, cfg)

@@ -35,7 +35,7 @@ def _fits(column: str, limit: int) -> Column:
     return F.col(column).isNull() | (F.length(column) <= limit)
 
 
-def _keyed_since(since: dt.date) -> Column:
+def keyed_since(since: dt.date) -> Column:
     """Dated on or after ``since``, with a full key and a ticker that fits its column."""
     return (
         F.col("ticker").isNotNull()
@@ -61,14 +61,14 @@ def load_market_data(market_data: DataFrame, since: dt.date = config.DEFAULT.sin
     Repeated rows and repeated keys are kept; the collector's ``id`` and
     ``fetched_at`` are not part of the raw table.
     """
-    return market_data.where(_keyed_since(since)).select(
+    return market_data.where(keyed_since(since)).select(
         *PRICE_COLUMNS[:-1], traded_value().alias("value_idr")
     )
 
 
 def load_expert_scores(expert_scores: DataFrame, since: dt.date = config.DEFAULT.since) -> DataFrame:
     """Raw factor table: scores from ``since`` as stored; out-of-range scores are kept."""
-    return expert_scores.where(_keyed_since(since)).select(*FACTOR_COLUMNS)
+    return expert_scores.where(keyed_since(since)).select(*FACTOR_COLUMNS)
 
 
 def load_stock_scores(stock_scores: DataFrame, since: dt.date = config.DEFAULT.since) -> DataFrame:
@@ -82,7 +82,7 @@ def load_stock_scores(stock_scores: DataFrame, since: dt.date = config.DEFAULT.s
         & _fits("source_signal", config.SOURCE_SIGNAL_MAX)
         & _fits("source_smart_money_label", config.SMART_MONEY_MAX)
     )
-    return stock_scores.where(_keyed_since(since) & fits).select(*LABEL_COLUMNS)
+    return stock_scores.where(keyed_since(since) & fits).select(*LABEL_COLUMNS)
 
 
 def load_issuer_master(listed_stocks: DataFrame, issuer_overrides: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def current_prices(market_data: DataFrame, since: dt.date = config.DEFAULT.since
     Late and restated bars replace earlier versions; rows delivered twice
     count once; value is recomputed from the kept bar.
     """
-    kept = newest_per_key(market_data.where(_keyed_since(since)))
+    kept = newest_per_key(market_data.where(keyed_since(since)))
     return kept.select(*PRICE_COLUMNS[:-1], traded_value().alias("value_idr"), "id", "fetched_at")
 
 
@@ -155,7 +155,7 @@ def upsert_prices(current: DataFrame, incoming: DataFrame, since: dt.date = conf
     unchanged; a later restatement replaces the earlier row.
     """
     rows = current.select(*CURRENT_PRICE_COLUMNS).unionByName(
-        incoming.where(_keyed_since(since)).select(*CURRENT_PRICE_COLUMNS)
+        incoming.where(keyed_since(since)).select(*CURRENT_PRICE_COLUMNS)
     )
     kept = newest_per_key(rows)
     return kept.select(*PRICE_COLUMNS[:-1], traded_value().alias("value_idr"), "id", "fetched_at")
