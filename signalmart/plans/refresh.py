@@ -14,6 +14,7 @@ versions: the previous complete table or the new one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,18 @@ class _Steps:
             self.progress(name)
         return out
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables as concurrent Spark jobs; each commits on its own."""
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            futures = {name: pool.submit(self.store.write_or_reuse if self.resume else self.store.write,
+                                         df, name, self.run, self.fp)
+                       for name, df in tables.items()}
+            done = {name: f.result() for name, f in futures.items()}
+        if self.progress is not None:
+            for name in tables:
+                self.progress(name)
+        return done
+
 
 def _store(spark: SparkSession, source_dir: str, warehouse: str | None) -> TableStore:
     return TableStore(spark, warehouse or warehouse_for(spark, source_dir))
@@ -81,11 +94,18 @@ def refresh_factor_model(
     steps = _Steps(store, _fingerprint(spark, source_dir, FACTOR_SOURCES, cfg), resume, progress)
     src = Sources(spark, source_dir)
 
-    steps.write("market_data", L.load_market_data(src.market_data, cfg.since))
-    factors_raw = steps.write("expert_scores", L.load_expert_scores(src.expert_scores, cfg.since))
-    labels = steps.write("stock_scores", L.load_stock_scores(src.stock_scores, cfg.since))
-    issuers = steps.write("issuers", L.load_issuer_master(src.listed_stocks, src.issuer_overrides))
-    prices = steps.write("current_prices", L.current_prices(src.market_data, cfg.since))
+    loaded = steps.write_all(
+        {
+            "market_data": L.load_market_data(src.market_data, cfg.since),
+            "expert_scores": L.load_expert_scores(src.expert_scores, cfg.since),
+            "stock_scores": L.load_stock_scores(src.stock_scores, cfg.since),
+            "issuers": L.load_issuer_master(src.listed_stocks, src.issuer_overrides),
+            "current_prices": L.current_prices(src.market_data, cfg.since),
+        }
+    )
+    factors_raw, labels, issuers, prices = (
+        loaded["expert_scores"], loaded["stock_scores"], loaded["issuers"], loaded["current_prices"]
+    )
 
     features = steps.write("price_features", FE.price_features(prices, cfg))
     signals = steps.write(

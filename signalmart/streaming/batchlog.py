@@ -11,9 +11,8 @@ rows, and no earlier run's output is ever deleted or rewritten.
 from __future__ import annotations
 
 import hashlib
-import inspect
 import uuid
-from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +80,26 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.Stru
     return reader.option("basePath", source_dir).parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def state_dir(spark: SparkSession, source_dir: str, job: str, code: Callable) -> str:
+def code_digest() -> str:
+    """Digest of the library's source, so saved stream state never outlives the code that wrote it."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
+def state_dir(spark: SparkSession, source_dir: str, job: str, state: str | None = None) -> str:
     """Folder for one streaming job's checkpoint and outputs.
 
-    It is keyed by the job's code, so a restart with the same code resumes
-    where it stopped, while changed code starts from the beginning.
+    By default it is keyed by the source folder and the library's code, so a
+    restart with the same code resumes where it stopped, while changed code
+    starts from the beginning. ``state`` names a folder explicitly.
     """
-    digest = hashlib.sha1(inspect.getsource(inspect.getmodule(code)).encode()).hexdigest()[:10]
-    return f"{warehouse_for(spark, source_dir)}/streams/{job}-{digest}"
+    if state is not None:
+        return state.rstrip("/")
+    return f"{warehouse_for(spark, source_dir)}/streams/{job}-{code_digest()}"
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

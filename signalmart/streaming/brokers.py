@@ -43,9 +43,11 @@ def broker_daily_view(log: BatchLog) -> DataFrame:
     return B.finish_daily(B.merge_daily_partials(log.read().drop("_batch"))).select(*B.DAILY_COLUMNS)
 
 
-def stream_broker_daily(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_broker_daily(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Maintain the per ticker-day broker table from the broker-row stream; return it."""
-    root = state_dir(spark, source_dir, "broker_daily", stream_broker_daily)
+    root = state_dir(spark, source_dir, "broker_daily", state)
     log = BatchLog(spark, f"{root}/partials", PARTIAL_SCHEMA)
     brokers = spark.read.schema(schemas.BROKERS).parquet(f"{source_dir.rstrip('/')}/brokers.parquet")
     query = (

@@ -55,8 +55,11 @@ def quarantine_view(log: BatchLog) -> DataFrame:
     )
 
 
-def run_landed_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None) -> BatchLog:
-    root = state_dir(spark, source_dir, "landed_ingest", run_landed_ingest)
+def run_landed_ingest(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> BatchLog:
+    """Run the landed-file stream over what has arrived; return its log."""
+    root = state_dir(spark, source_dir, "landed_ingest", state)
     log = BatchLog(spark, f"{root}/ingested", INGEST_SCHEMA)
     query = (
         table_stream(spark, source_dir, "landed_files", schemas.LANDED_FILES, max_files)
@@ -69,11 +72,15 @@ def run_landed_ingest(spark: SparkSession, source_dir: str, max_files: int | Non
     return log
 
 
-def stream_landed_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_landed_ingest(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Ingest landed price files as they appear; return the loaded rows."""
-    return loaded_view(run_landed_ingest(spark, source_dir, max_files))
+    return loaded_view(run_landed_ingest(spark, source_dir, max_files, state))
 
 
-def stream_landed_quarantine(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_landed_quarantine(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Ingest landed price files as they appear; return the quarantined lines."""
-    return quarantine_view(run_landed_ingest(spark, source_dir, max_files))
+    return quarantine_view(run_landed_ingest(spark, source_dir, max_files, state))

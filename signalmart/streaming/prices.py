@@ -39,9 +39,11 @@ def upsert_batch(log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date
     log.write(newest.select(*CURRENT.fieldNames()), batch_id)
 
 
-def stream_price_upsert(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_price_upsert(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Keep the current-price table up to date from the collector stream; return it."""
-    root = state_dir(spark, source_dir, "price_upsert", stream_price_upsert)
+    root = state_dir(spark, source_dir, "price_upsert", state)
     log = current_price_log(spark, root)
     query = (
         table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files)
@@ -66,9 +68,11 @@ def alerts_view(log: BatchLog) -> DataFrame:
     return log.read().drop("_batch").dropDuplicates(["id"])
 
 
-def stream_ohlc_alerts(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_ohlc_alerts(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Raise one alert per arriving bar whose high, low and close are inconsistent; return all alerts."""
-    root = state_dir(spark, source_dir, "ohlc_alerts", stream_ohlc_alerts)
+    root = state_dir(spark, source_dir, "ohlc_alerts", state)
     schema = schemas.MARKET_DATA
     log = BatchLog(spark, f"{root}/alerts", type(schema)([schema[c] for c in ALERT_COLUMNS]))
     query = (

@@ -114,9 +114,11 @@ def _tagged(df: DataFrame, kind: str, own: str, other: str, other_schema: T.Stru
     )
 
 
-def stream_daily_scores(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+def stream_daily_scores(
+    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+) -> DataFrame:
     """Keep daily scores current as price bars and factor scores stream in; return the table."""
-    root = state_dir(spark, source_dir, "daily_scores", stream_daily_scores)
+    root = state_dir(spark, source_dir, "daily_scores", state)
     logs = ScoreLogs(spark, root)
     bars = table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files)
     scores_in = table_stream(spark, source_dir, "expert_scores", schemas.EXPERT_SCORES, max_files)
