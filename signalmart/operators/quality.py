@@ -111,6 +111,28 @@ def dq_flow_imbalance(flows: DataFrame, tolerance: float = 0.02) -> DataFrame:
     return flow_balance(flows).where(F.col("imbalance") > F.lit(tolerance))
 
 
+def dq_broker_coverage(prices: DataFrame, flows: DataFrame) -> DataFrame:
+    """Ticker-days priced, with broker rows, and on only one of the two sides.
+
+    The broker model inner-joins the two, so a day on one side only is
+    silently left out of it; this counts those days. Rows with a null ticker
+    or date name no ticker-day and are not counted. Both sides are reduced to
+    distinct keys and co-grouped, so no row-level join is formed.
+    """
+    keys = ["ticker", "trade_date"]
+    known = F.col("ticker").isNotNull() & F.col("trade_date").isNotNull()
+    priced = prices.select(*keys).where(known).distinct().withColumn("_side", F.lit(1))
+    flowed = flows.select(*keys).where(known).distinct().withColumn("_side", F.lit(2))
+    sides = priced.unionByName(flowed).groupBy(*keys).agg(F.sum("_side").alias("_s"))
+    s = F.col("_s")
+    return sides.agg(
+        F.count(F.when(s != 2, F.lit(1))).alias("price_ticker_days"),
+        F.count(F.when(s != 1, F.lit(1))).alias("broker_ticker_days"),
+        F.count(F.when(s == 1, F.lit(1))).alias("priced_without_flows"),
+        F.count(F.when(s == 2, F.lit(1))).alias("flows_without_price"),
+    )
+
+
 def quality_gate(
     prices: DataFrame,
     factors: DataFrame,

@@ -60,6 +60,10 @@ def parse_landed_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
     return LF.parse_landed_tsv(Sources(spark, source_dir).landed_files)
 
 
+def tsv_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LF.tsv_rejects(Sources(spark, source_dir).landed_files)
+
+
 def landing_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return LF.landing_manifest(Sources(spark, source_dir).landed_files)
 
@@ -110,6 +114,11 @@ def dq_flow_imbalance(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.dq_flow_imbalance(Sources(spark, source_dir).broker_summary)
 
 
+def dq_broker_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FactorModel(spark, source_dir)
+    return Q.dq_broker_coverage(m.loaded_prices, m.src.broker_summary)
+
+
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
     return Q.quality_gate(

@@ -28,6 +28,8 @@ DIRTY = [
     "parse_landed_csv",
     "landed_rejects",
     "parse_landed_tsv",
+    "tsv_rejects",
+    "dq_broker_coverage",
     "quality_gate",
     "dq_duplicate_keys",
     "edge_by_sector",
