@@ -54,6 +54,14 @@ class BatchLog:
                 chosen[batch] = st.getPath().toString()
         return [chosen[b] for b in sorted(chosen)]
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The committed output of one batch id, without the ``_batch`` column."""
+        prefix = f"{batch_id:012d}"
+        folders = [f for f in self._folders() if f.rsplit("/", 1)[-1].startswith(prefix)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
     def read(self) -> DataFrame:
         """All committed batch outputs, one folder per batch id, with the ``_batch`` column."""
         folders = self._folders()

@@ -1,20 +1,27 @@
 """Streaming maintenance of the daily scored table.
 
 Price bars and factor scores arrive as two streams, in any batch sizes, with
-late and restated rows. A changed row of ticker t at position m (in t's date
-order) can change t's rolling and lagged values from row m onwards and its
-forward returns from row m - 20, and a changed eligible row changes the ranks
-of every ticker on its date. Each batch therefore:
+late and restated rows. A price row never disappears once present (its key
+alone decides whether it is kept, and the newest version wins), so a changed
+row of ticker t at position m (in t's date order) changes t's backward
+columns (lags, rolling values) from row m onwards and its forward returns
+from row m - F onwards, F being the longest lead. A changed eligible row
+changes the ranks of every ticker on its date. Each batch therefore:
 
 1. commits its new price versions and factor rows to append-only logs;
-2. recomputes the signal rows of the touched tickers only, from their whole
-   (bounded) history, and commits them as those tickers' current signals;
-3. collects the dates of each touched ticker's rows from 20 rows before its
-   earliest touched row onwards, and re-scores exactly those dates across all
-   tickers, replacing each such date as a whole.
-
-Every step reads the committed logs, so a restart replays the unfinished batch
-and reaches the same tables.
+2. recomputes only the tail of each touched ticker: the rows from position
+   m - F onwards, m being the first row on or after the ticker's earliest
+   touched date, from inputs reaching B rows further back (B = the longest
+   lag or rolling window). It commits those rows and one tail marker
+   (ticker, first date rewritten);
+3. re-scores exactly the dates of the rewritten rows across all tickers,
+   replacing each such date as a whole.
+
+A ticker's current signal row on date d is the one written by the newest
+batch whose tail marker for that ticker is on or before d. Per-batch writes
+are bounded by the touched tickers' tails, not by their histories. Every
+step reads the committed logs, so a restart replays the unfinished batch and
+reaches the same tables.
 """
 
 from __future__ import annotations
@@ -28,6 +35,7 @@ from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
 from signalmart.operators import scoring as S
 from signalmart.sources import loads as L
+from signalmart.streaming.batchlog import BATCH_COLUMN as BATCH
 from signalmart.streaming.batchlog import BatchLog, run_until_caught_up, state_dir, table_stream
 
 SIGNAL_SCHEMA = T.StructType(
@@ -45,6 +53,7 @@ SCORE_SCHEMA = T.StructType(
      for c in S.SCORE_COLUMNS]
 )
 DATE_SCHEMA = T.StructType([T.StructField("trade_date", T.DateType())])
+TAIL_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("from_date", T.DateType())])
 
 
 class ScoreLogs:
@@ -54,19 +63,29 @@ class ScoreLogs:
         self.prices = BatchLog(spark, f"{root}/prices", schemas.MARKET_DATA)
         self.factors = BatchLog(spark, f"{root}/factors", schemas.EXPERT_SCORES)
         self.signals = BatchLog(spark, f"{root}/signals", SIGNAL_SCHEMA)
+        self.tails = BatchLog(spark, f"{root}/tails", TAIL_SCHEMA)
         self.scores = BatchLog(spark, f"{root}/scores", SCORE_SCHEMA)
         self.dates = BatchLog(spark, f"{root}/dates", DATE_SCHEMA)
 
 
-def _latest_by(log: BatchLog, key: str) -> DataFrame:
-    """Rows written by the latest batch that wrote each value of ``key``."""
-    rows = log.read()
-    newest = rows.groupBy(key).agg(F.max("_batch").alias("_batch"))
-    return rows.join(newest, [key, "_batch"]).drop("_batch")
-
-
 def signals_view(logs: ScoreLogs) -> DataFrame:
-    return _latest_by(logs.signals, "ticker")
+    """Current signal rows: each row comes from the newest batch whose tail covers its date.
+
+    Rows and tail markers are merged into one date order per ticker (a marker
+    before a row on the same date); a running maximum of marker batch ids
+    gives, for every row, the batch that last rewrote its date.
+    """
+    at, kind, cover = "_at", "_kind", "_cover"
+    rows = logs.signals.read().withColumn(at, F.col("trade_date")).withColumn(kind, F.lit(1))
+    marks = logs.tails.read().select("ticker", F.col("from_date").alias(at), BATCH, F.lit(0).alias(kind))
+    timeline = Window.partitionBy("ticker").orderBy(at, kind).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = rows.unionByName(marks, allowMissingColumns=True)
+    newest = F.max(F.when(F.col(kind) == 0, F.col(BATCH))).over(timeline)
+    return (
+        merged.withColumn(cover, newest)
+        .where((F.col(kind) == 1) & (F.col(BATCH) == F.col(cover)))
+        .select(*SIGNAL_SCHEMA.fieldNames())
+    )
 
 
 def scores_view(logs: ScoreLogs) -> DataFrame:
@@ -84,25 +103,39 @@ def score_batch(logs: ScoreLogs, batch: DataFrame, batch_id: int, cfg: config.Mo
     logs.factors.write(factor_rows, batch_id)
 
     touched = bars.select("ticker", "trade_date").unionByName(factor_rows.select("ticker", "trade_date"))
-    tickers = touched.select("ticker").distinct()
-    prices = L.current_prices(logs.prices.read().drop("_batch").join(tickers, "ticker", "left_semi"), cfg.since)
-    factors = FA.factor_rows(logs.factors.read().drop("_batch").join(tickers, "ticker", "left_semi"))
-    signals = FA.accumulation_signals(prices, factors, cfg)
-    logs.signals.write(signals.select(*SIGNAL_SCHEMA.fieldNames()), batch_id)
-
-    position = F.row_number().over(Window.partitionBy("ticker").orderBy("trade_date"))
-    ordered = prices.select("ticker", "trade_date").withColumn("_pos", position)
-    first_touch = ordered.join(touched.distinct(), ["ticker", "trade_date"]).groupBy("ticker").agg(
-        F.min("_pos").alias("_from")
+    earliest = touched.groupBy("ticker").agg(F.min("trade_date").alias("_d0"))
+    reach_back = max(max(cfg.lags), cfg.window)
+    reach_fwd = max(cfg.leads)
+
+    # Position of each current row, and how many rows precede the earliest touched date.
+    versions = logs.prices.read().drop(BATCH).join(earliest, "ticker", "left_semi")
+    history = L.current_prices(versions, cfg.since).join(earliest, "ticker")
+    per_ticker = Window.partitionBy("ticker")
+    ranked = history.withColumn("_pos", F.row_number().over(per_ticker.orderBy("trade_date"))).withColumn(
+        "_k", F.count(F.when(F.col("trade_date") < F.col("_d0"), F.lit(1))).over(per_ticker)
     )
-    dates = (
-        ordered.join(first_touch, "ticker")
-        .where(F.col("_pos") >= F.col("_from") - F.lit(cfg.window))
-        .select("trade_date")
-        .distinct()
+    rewrite = F.col("_pos") > F.col("_k") - F.lit(reach_fwd)
+    context = ranked.where(F.col("_pos") > F.col("_k") - F.lit(reach_fwd + reach_back))
+    tails = context.where(rewrite).groupBy("ticker").agg(F.min("trade_date").alias("from_date"))
+    starts = context.groupBy("ticker").agg(F.min("trade_date").alias("_start"))
+
+    prices = context.drop("_d0", "_pos", "_k")
+    factors = FA.factor_rows(
+        logs.factors.read().drop(BATCH).join(starts, "ticker").where(F.col("trade_date") >= F.col("_start")).drop("_start")
     )
+    signals = (
+        FA.accumulation_signals(prices, factors, cfg)
+        .join(tails, "ticker")
+        .where(F.col("trade_date") >= F.col("from_date"))
+        .select(*SIGNAL_SCHEMA.fieldNames())
+    )
+    logs.signals.write(signals, batch_id)
+    written = logs.signals.read_batch(batch_id)
+    logs.tails.write(written.groupBy("ticker").agg(F.min("trade_date").alias("from_date")), batch_id)
+
+    dates = written.select("trade_date").distinct()
     logs.dates.write(dates, batch_id)
-    on_dates = signals_view(logs).join(F.broadcast(dates), "trade_date", "left_semi")
+    on_dates = signals_view(logs).join(F.broadcast(logs.dates.read_batch(batch_id)), "trade_date", "left_semi")
     logs.scores.write(S.scores(on_dates, cfg).select(*SCORE_SCHEMA.fieldNames()), batch_id)
 
 

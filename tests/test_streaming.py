@@ -57,6 +57,23 @@ def test_many_batches_equal_batch(spark, small, scratch, stream, batch):
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
 
+def test_daily_arrival_rewrites_only_tails_and_equals_batch(spark, small, scratch):
+    # Sessions arrive roughly in date order, so most batches only extend each ticker's history.
+    _split(spark, small, scratch, "market_data", 6, ["trade_date", "fetched_at", "id"])
+    _split(spark, small, scratch, "expert_scores", 4, ["trade_date", "ticker"])
+    _static(spark, small, scratch)
+    state = f"{scratch}/state"
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state)
+    ref = jobs.scores(spark, small)
+    assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
+    logs = scores.ScoreLogs(spark, state)
+    signal_rows = spark.read.parquet(f"{small}/market_data.parquet").select("ticker", "trade_date").distinct().count()
+    written = logs.signals.read().count()
+    # Whole-history rewrites would write about one full history per batch.
+    assert written < 3 * signal_rows, (written, signal_rows)
+    assert scores.signals_view(logs).count() == scores.signals_view(logs).select("ticker", "trade_date").distinct().count()
+
+
 def test_restart_continues_without_loss_or_repeats(spark, small, scratch):
     _static(spark, small, scratch)
     _build(spark, small, scratch, upto=2)
