@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,17 @@ from signalmart.sources.tables import table_path
 BATCH_COLUMN = "_batch"
 
 
+BASE_PREFIX = "base-"
+
+
 class BatchLog:
-    """Append-only table of micro-batch outputs under one folder."""
+    """Append-only table of micro-batch outputs under one folder.
+
+    A log may also hold base versions: the fold of every batch up to some id,
+    in a folder ``base-<id>-<suffix>``. A reader takes one base and the batch
+    folders after it, so reads stay proportional to the live rows rather than
+    to every batch ever written. Folders a base replaces stay where they are.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark = spark
@@ -36,39 +46,101 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Commit ``df`` as the output of ``batch_id``, tagged with the batch id."""
-        folder = f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
+        self._write(df, batch_id, f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
+
+    def write_base(self, df: DataFrame, upto: int) -> None:
+        """Commit ``df`` as the fold of every batch up to ``upto``; its rows carry that batch id."""
+        self._write(df, upto, f"{self.root}/{BASE_PREFIX}{upto:012d}-{uuid.uuid4().hex[:8]}")
 
-    def _folders(self) -> list[str]:
+    def _write(self, df: DataFrame, batch_id: int, folder: str) -> None:
+        rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
+        rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
+
+    def _committed(self) -> tuple[dict[int, str], dict[int, str]]:
+        """Committed (bases, batches), each one folder per id: the smallest name."""
         fs, p = _hadoop_path(self.spark, self.root)
+        bases: dict[int, str] = {}
+        batches: dict[int, str] = {}
         if not fs.exists(p):
-            return []
-        chosen: dict[str, str] = {}
+            return bases, batches
         jvm = self.spark.sparkContext._jvm
         for st in fs.listStatus(p):
             name = st.getPath().getName()
             if not st.isDirectory() or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
                 continue
-            batch = name.split("-")[0]
-            if batch not in chosen or name < chosen[batch].rsplit("/", 1)[-1]:
-                chosen[batch] = st.getPath().toString()
-        return [chosen[b] for b in sorted(chosen)]
+            chosen, stem = (bases, name[len(BASE_PREFIX):]) if name.startswith(BASE_PREFIX) else (batches, name)
+            head = stem.split("-")[0]
+            if not head.isdigit():
+                continue
+            key = int(head)
+            if key not in chosen or name < chosen[key].rsplit("/", 1)[-1]:
+                chosen[key] = st.getPath().toString()
+        return bases, batches
+
+    def bases(self) -> set[int]:
+        """Batch ids up to which a committed base version exists."""
+        return set(self._committed()[0])
+
+    def _folders(self, base: int | None = None) -> list[str]:
+        bases, batches = self._committed()
+        if base is None:
+            base = max(bases, default=-1)
+        elif base >= 0 and base not in bases:
+            raise ValueError(f"no committed base up to batch {base} in {self.root}")
+        head = [bases[base]] if base >= 0 else []
+        return head + [batches[b] for b in sorted(batches) if b > base]
+
+    def batches_after(self, base: int | None = None) -> int:
+        """How many committed batch folders a reader of ``base`` (default: the newest) takes."""
+        bases, batches = self._committed()
+        after = max(bases, default=-1) if base is None else base
+        return sum(1 for b in batches if b > after)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed output of one batch id, without the ``_batch`` column."""
-        prefix = f"{batch_id:012d}"
-        folders = [f for f in self._folders() if f.rsplit("/", 1)[-1].startswith(prefix)]
-        if not folders:
+        folder = self._committed()[1].get(batch_id)
+        if folder is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read(self) -> DataFrame:
-        """All committed batch outputs, one folder per batch id, with the ``_batch`` column."""
-        folders = self._folders()
+    def read(self, base: int | None = None, upto: int | None = None) -> DataFrame:
+        """Committed outputs with the ``_batch`` column: a base (default: the newest) and later batches.
+
+        ``upto`` keeps only batches up to that id.
+        """
+        folders = self._folders(base)
         full = T.StructType([*self.schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
         if not folders:
             return self.spark.createDataFrame([], full)
-        return self.spark.read.schema(full).parquet(*folders)
+        rows = self.spark.read.schema(full).parquet(*folders)
+        return rows if upto is None else rows.where(F.col(BATCH_COLUMN) <= F.lit(upto))
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame], upto: int, base: int | None = None) -> None:
+        """Write a base version: ``fold`` of every committed row up to batch ``upto``.
+
+        ``fold`` gets the rows (from ``base``, default the newest, onwards)
+        with their ``_batch`` column and returns rows of the log's schema that
+        read the same as the folded rows.
+        """
+        self.write_base(fold(self.read(base, upto)), upto)
+
+
+def common_base(*logs: BatchLog) -> int:
+    """The newest batch id up to which every one of ``logs`` has a committed base, or -1."""
+    shared = set.intersection(*(log.bases() for log in logs))
+    return max(shared, default=-1)
+
+
+COMPACT_EVERY = 32
+
+
+def compact_due(log: BatchLog, batch_id: int, every: int = COMPACT_EVERY, base: int | None = None) -> bool:
+    """Whether batch ``batch_id`` should first fold the earlier batches of ``log``.
+
+    Inside a micro-batch every earlier batch is committed, so folding up to
+    ``batch_id - 1`` only ever folds finished work.
+    """
+    return batch_id > 0 and every > 0 and log.batches_after(base) >= every
 
 
 def table_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:

@@ -9,12 +9,19 @@ a late row simply adds its partial and nothing is recomputed from raw rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalmart import schemas
 from signalmart.operators import brokers as B
-from signalmart.streaming.batchlog import BatchLog, run_until_caught_up, state_dir, table_stream
+from signalmart.streaming.batchlog import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    BatchLog,
+    compact_due,
+    run_until_caught_up,
+    state_dir,
+    table_stream,
+)
 
 PARTIAL_SCHEMA = T.StructType(
     [
@@ -32,10 +39,17 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def partial_batch(log: BatchLog, batch: DataFrame, brokers: DataFrame, batch_id: int) -> None:
-    """Reduce one micro-batch of broker rows to per ticker-day partials and commit them."""
+def partial_batch(
+    log: BatchLog, batch: DataFrame, brokers: DataFrame, batch_id: int, every: int = COMPACT_EVERY
+) -> None:
+    """Reduce one micro-batch of broker rows to per ticker-day partials and commit them.
+
+    Every ``every`` batches the log is first folded to one merged partial per ticker-day.
+    """
+    if compact_due(log, batch_id, every):
+        log.compact(lambda rows: B.merge_daily_partials(rows.drop(BATCH_COLUMN)), batch_id - 1)
     partials = B.daily_partials(B.broker_net_flow(batch, brokers))
-    log.write(partials.select(*[F.col(f.name).cast(f.dataType) for f in PARTIAL_SCHEMA.fields]), batch_id)
+    log.write(partials, batch_id)
 
 
 def broker_daily_view(log: BatchLog) -> DataFrame:
@@ -44,7 +58,11 @@ def broker_daily_view(log: BatchLog) -> DataFrame:
 
 
 def stream_broker_daily(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain the per ticker-day broker table from the broker-row stream; return it."""
     root = state_dir(spark, source_dir, "broker_daily", state)
@@ -52,7 +70,7 @@ def stream_broker_daily(
     brokers = spark.read.schema(schemas.BROKERS).parquet(f"{source_dir.rstrip('/')}/brokers.parquet")
     query = (
         table_stream(spark, source_dir, "broker_summary", schemas.BROKER_SUMMARY, max_files)
-        .writeStream.foreachBatch(lambda df, bid: partial_batch(log, df, brokers, bid))
+        .writeStream.foreachBatch(lambda df, bid: partial_batch(log, df, brokers, bid, compact_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -14,7 +14,15 @@ from pyspark.sql import types as T
 
 from signalmart import schemas
 from signalmart.sources import landed as LF
-from signalmart.streaming.batchlog import BatchLog, run_until_caught_up, state_dir, table_stream
+from signalmart.streaming.batchlog import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    BatchLog,
+    compact_due,
+    run_until_caught_up,
+    state_dir,
+    table_stream,
+)
 
 INGEST_SCHEMA = T.StructType(
     [
@@ -30,8 +38,10 @@ INGEST_SCHEMA = T.StructType(
 )
 
 
-def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int) -> None:
+def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
     """Parse one batch of landed lines; lines already ingested are skipped."""
+    if compact_due(log, batch_id, every):
+        log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
     keys = ["file_path", "line_no"]
     seen = log.read().select(*keys)
     fresh = batch.dropDuplicates(keys).join(seen, keys, "left_anti")
@@ -56,14 +66,18 @@ def quarantine_view(log: BatchLog) -> DataFrame:
 
 
 def run_landed_ingest(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> BatchLog:
     """Run the landed-file stream over what has arrived; return its log."""
     root = state_dir(spark, source_dir, "landed_ingest", state)
     log = BatchLog(spark, f"{root}/ingested", INGEST_SCHEMA)
     query = (
         table_stream(spark, source_dir, "landed_files", schemas.LANDED_FILES, max_files)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(log, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: ingest_batch(log, df, bid, compact_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -73,14 +87,22 @@ def run_landed_ingest(
 
 
 def stream_landed_ingest(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Ingest landed price files as they appear; return the loaded rows."""
-    return loaded_view(run_landed_ingest(spark, source_dir, max_files, state))
+    return loaded_view(run_landed_ingest(spark, source_dir, max_files, state, compact_every))
 
 
 def stream_landed_quarantine(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Ingest landed price files as they appear; return the quarantined lines."""
-    return quarantine_view(run_landed_ingest(spark, source_dir, max_files, state))
+    return quarantine_view(run_landed_ingest(spark, source_dir, max_files, state, compact_every))

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from signalmart import config, schemas
 from signalmart.operators.quality import broken_ohlc
 from signalmart.sources import loads as L
-from signalmart.streaming.batchlog import BatchLog, run_until_caught_up, state_dir, table_stream
+from signalmart.streaming.batchlog import (
+    BATCH_COLUMN,
+    COMPACT_EVERY,
+    BatchLog,
+    compact_due,
+    run_until_caught_up,
+    state_dir,
+    table_stream,
+)
 
 CURRENT = schemas.MARKET_DATA
 ALERT_COLUMNS = ["ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "id", "fetched_at"]
@@ -29,25 +37,34 @@ def current_prices_view(log: BatchLog, since: dt.date = config.DEFAULT.since) ->
     return L.current_prices(log.read().drop("_batch"), since)
 
 
-def upsert_batch(log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since) -> None:
+def upsert_batch(
+    log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since, every: int = COMPACT_EVERY
+) -> None:
     """Upsert one micro-batch: its newest version per key joins the log.
 
     Earlier versions stay in the log and lose to newer ones on read, so the
-    merge is idempotent and independent of batch boundaries.
+    merge is idempotent and independent of batch boundaries. Every ``every``
+    batches the log is first folded to one newest version per key.
     """
+    if compact_due(log, batch_id, every):
+        log.compact(lambda rows: L.newest_per_key(rows.drop(BATCH_COLUMN)), batch_id - 1)
     newest = L.newest_per_key(batch.where(F.col("trade_date") >= F.lit(since)))
     log.write(newest.select(*CURRENT.fieldNames()), batch_id)
 
 
 def stream_price_upsert(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep the current-price table up to date from the collector stream; return it."""
     root = state_dir(spark, source_dir, "price_upsert", state)
     log = current_price_log(spark, root)
     query = (
         table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files)
-        .writeStream.foreachBatch(lambda df, bid: upsert_batch(log, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: upsert_batch(log, df, bid, every=compact_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -56,8 +73,12 @@ def stream_price_upsert(
     return current_prices_view(log)
 
 
-def alert_batch(log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since) -> None:
+def alert_batch(
+    log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since, every: int = COMPACT_EVERY
+) -> None:
     """Append alerts for this batch's inconsistent bars whose id has not alerted yet."""
+    if compact_due(log, batch_id, every):
+        log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
     flagged = broken_ohlc(batch.where(F.col("trade_date") >= F.lit(since))).select(*ALERT_COLUMNS)
     fresh = flagged.dropDuplicates(["id"]).join(log.read().select("id"), "id", "left_anti")
     log.write(fresh.select(*ALERT_COLUMNS), batch_id)
@@ -69,7 +90,11 @@ def alerts_view(log: BatchLog) -> DataFrame:
 
 
 def stream_ohlc_alerts(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Raise one alert per arriving bar whose high, low and close are inconsistent; return all alerts."""
     root = state_dir(spark, source_dir, "ohlc_alerts", state)
@@ -77,7 +102,7 @@ def stream_ohlc_alerts(
     log = BatchLog(spark, f"{root}/alerts", type(schema)([schema[c] for c in ALERT_COLUMNS]))
     query = (
         table_stream(spark, source_dir, "market_data", schema, max_files)
-        .writeStream.foreachBatch(lambda df, bid: alert_batch(log, df, bid))
+        .writeStream.foreachBatch(lambda df, bid: alert_batch(log, df, bid, every=compact_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

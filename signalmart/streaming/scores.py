@@ -36,7 +36,15 @@ from signalmart.operators import features as FE
 from signalmart.operators import scoring as S
 from signalmart.sources import loads as L
 from signalmart.streaming.batchlog import BATCH_COLUMN as BATCH
-from signalmart.streaming.batchlog import BatchLog, run_until_caught_up, state_dir, table_stream
+from signalmart.streaming.batchlog import (
+    COMPACT_EVERY,
+    BatchLog,
+    common_base,
+    compact_due,
+    run_until_caught_up,
+    state_dir,
+    table_stream,
+)
 
 SIGNAL_SCHEMA = T.StructType(
     [
@@ -68,16 +76,18 @@ class ScoreLogs:
         self.dates = BatchLog(spark, f"{root}/dates", DATE_SCHEMA)
 
 
-def signals_view(logs: ScoreLogs) -> DataFrame:
+def signals_view(logs: ScoreLogs, upto: int | None = None) -> DataFrame:
     """Current signal rows: each row comes from the newest batch whose tail covers its date.
 
     Rows and tail markers are merged into one date order per ticker (a marker
     before a row on the same date); a running maximum of marker batch ids
-    gives, for every row, the batch that last rewrote its date.
+    gives, for every row, the batch that last rewrote its date. ``upto``
+    gives the rows as of that batch.
     """
     at, kind, cover = "_at", "_kind", "_cover"
-    rows = logs.signals.read().withColumn(at, F.col("trade_date")).withColumn(kind, F.lit(1))
-    marks = logs.tails.read().select("ticker", F.col("from_date").alias(at), BATCH, F.lit(0).alias(kind))
+    base = common_base(logs.signals, logs.tails)
+    rows = logs.signals.read(base, upto).withColumn(at, F.col("trade_date")).withColumn(kind, F.lit(1))
+    marks = logs.tails.read(base, upto).select("ticker", F.col("from_date").alias(at), BATCH, F.lit(0).alias(kind))
     timeline = Window.partitionBy("ticker").orderBy(at, kind).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     merged = rows.unionByName(marks, allowMissingColumns=True)
     newest = F.max(F.when(F.col(kind) == 0, F.col(BATCH))).over(timeline)
@@ -88,14 +98,44 @@ def signals_view(logs: ScoreLogs) -> DataFrame:
     )
 
 
-def scores_view(logs: ScoreLogs) -> DataFrame:
+def scores_view(logs: ScoreLogs, upto: int | None = None) -> DataFrame:
     """The maintained scored table: per date, the rows of the batch that last scored it."""
-    dates = logs.dates.read()
-    newest = dates.groupBy("trade_date").agg(F.max("_batch").alias("_batch"))
-    return logs.scores.read().join(newest, ["trade_date", "_batch"]).drop("_batch").select(*S.SCORE_COLUMNS)
+    base = common_base(logs.scores, logs.dates)
+    newest = logs.dates.read(base, upto).groupBy("trade_date").agg(F.max(BATCH).alias(BATCH))
+    return logs.scores.read(base, upto).join(newest, ["trade_date", BATCH]).drop(BATCH).select(*S.SCORE_COLUMNS)
+
 
+def compact_logs(logs: ScoreLogs, batch_id: int, every: int = COMPACT_EVERY) -> None:
+    """Fold the logs' batches before ``batch_id`` into base versions where enough have piled up.
 
-def score_batch(logs: ScoreLogs, batch: DataFrame, batch_id: int, cfg: config.ModelConfig = config.DEFAULT) -> None:
+    Price versions fold to the newest per key; factor rows are kept as they
+    are (each key's scores are a mean over all its rows). Signal rows and
+    tail markers fold together, to the current rows and one marker per
+    ticker; scores and scored dates likewise. Paired logs are read only at a
+    base both have committed, so a stop between the two writes is harmless.
+    """
+    upto = batch_id - 1
+    if compact_due(logs.prices, batch_id, every):
+        logs.prices.compact(lambda rows: L.newest_per_key(rows.drop(BATCH)), upto)
+    if compact_due(logs.factors, batch_id, every):
+        logs.factors.compact(lambda rows: rows.drop(BATCH), upto)
+    base = common_base(logs.signals, logs.tails)
+    if compact_due(logs.signals, batch_id, every, base):
+        logs.signals.write_base(signals_view(logs, upto), upto)
+        folded = logs.signals.read(upto, upto)
+        logs.tails.write_base(folded.groupBy("ticker").agg(F.min("trade_date").alias("from_date")), upto)
+    base = common_base(logs.scores, logs.dates)
+    if compact_due(logs.scores, batch_id, every, base):
+        dates = logs.dates.read(base, upto).select("trade_date").distinct()
+        current = scores_view(logs, upto)
+        logs.scores.write_base(current, upto)
+        logs.dates.write_base(dates, upto)
+
+
+def score_batch(
+    logs: ScoreLogs, batch: DataFrame, batch_id: int, cfg: config.ModelConfig = config.DEFAULT, every: int = COMPACT_EVERY
+) -> None:
+    compact_logs(logs, batch_id, every)
     since = F.lit(cfg.since)
     bars = batch.where(F.col("_kind") == "price").select("p.*").where(F.col("trade_date") >= since)
     factor_rows = L.load_expert_scores(batch.where(F.col("_kind") == "factor").select("f.*"), cfg.since)
@@ -148,7 +188,11 @@ def _tagged(df: DataFrame, kind: str, own: str, other: str, other_schema: T.Stru
 
 
 def stream_daily_scores(
-    spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    max_files: int | None = None,
+    state: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep daily scores current as price bars and factor scores stream in; return the table."""
     root = state_dir(spark, source_dir, "daily_scores", state)
@@ -159,7 +203,7 @@ def stream_daily_scores(
         _tagged(scores_in, "factor", "f", "p", schemas.MARKET_DATA).select("_kind", "p", "f")
     )
     query = (
-        both.writeStream.foreachBatch(lambda df, bid: score_batch(logs, df, bid))
+        both.writeStream.foreachBatch(lambda df, bid: score_batch(logs, df, bid, every=compact_every))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()

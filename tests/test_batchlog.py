@@ -1,0 +1,66 @@
+"""Append-only batch logs: one committed folder per batch, base versions, paired bases."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from signalmart.streaming.batchlog import BatchLog, common_base, compact_due
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+
+
+def _log(spark, scratch, name="log"):
+    return BatchLog(spark, f"{scratch}/{name}", SCHEMA)
+
+
+def _write(spark, log, rows, batch_id):
+    log.write(spark.createDataFrame(rows, SCHEMA), batch_id)
+
+
+def _sums(df):
+    return {r["k"]: r["v"] for r in df.groupBy("k").agg(F.sum("v").alias("v")).collect()}
+
+
+def test_replayed_batch_counts_once(spark, scratch):
+    log = _log(spark, scratch)
+    _write(spark, log, [("a", 1)], 0)
+    _write(spark, log, [("a", 1)], 0)
+    _write(spark, log, [("a", 2), ("b", 5)], 1)
+    assert _sums(log.read()) == {"a": 3, "b": 5}
+    assert log.read_batch(0).count() == 1
+
+
+def test_base_replaces_the_batches_it_folds(spark, scratch):
+    log = _log(spark, scratch)
+    for i in range(4):
+        _write(spark, log, [("a", 1), ("b", i)], i)
+    assert compact_due(log, 4, every=3)
+    # The base folds batches 0 to 2; batch 3 stays a batch folder read after it.
+    log.compact(lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")), upto=2)
+    assert log.bases() == {2}
+    assert log.batches_after() == 1
+    assert not compact_due(log, 4, every=3)
+    assert _sums(log.read()) == {"a": 4, "b": 6}
+    assert log.read().count() == 4
+    assert _sums(log.read(base=-1)) == {"a": 4, "b": 6}
+    assert log.read(base=-1).count() == 8
+    _write(spark, log, [("c", 7)], 4)
+    assert _sums(log.read()) == {"a": 4, "b": 6, "c": 7}
+    with pytest.raises(ValueError):
+        log.read(base=1)
+
+
+def test_paired_logs_use_a_base_both_committed(spark, scratch):
+    left, right = _log(spark, scratch, "left"), _log(spark, scratch, "right")
+    for i in range(3):
+        _write(spark, left, [("a", i)], i)
+        _write(spark, right, [("a", i)], i)
+    assert common_base(left, right) == -1
+    left.compact(lambda rows: rows.drop("_batch"), upto=1)
+    # A stop after the first of the two writes: readers keep using the older base.
+    assert common_base(left, right) == -1
+    right.compact(lambda rows: rows.drop("_batch"), upto=1)
+    assert common_base(left, right) == 1
+    assert sorted(r["_batch"] for r in left.read(common_base(left, right)).collect()) == [1, 1, 2]

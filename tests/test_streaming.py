@@ -57,13 +57,22 @@ def test_many_batches_equal_batch(spark, small, scratch, stream, batch):
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
 
+@pytest.mark.parametrize("stream,batch", CASES, ids=[c[0].__name__ for c in CASES])
+def test_folding_before_every_batch_equals_batch(spark, small, scratch, stream, batch):
+    _build(spark, small, scratch)
+    _static(spark, small, scratch)
+    out = stream(spark, scratch, max_files=1, compact_every=1)
+    ref = batch(spark, small)
+    assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
+
+
 def test_daily_arrival_rewrites_only_tails_and_equals_batch(spark, small, scratch):
     # Sessions arrive roughly in date order, so most batches only extend each ticker's history.
     _split(spark, small, scratch, "market_data", 6, ["trade_date", "fetched_at", "id"])
     _split(spark, small, scratch, "expert_scores", 4, ["trade_date", "ticker"])
     _static(spark, small, scratch)
     state = f"{scratch}/state"
-    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=2)
     ref = jobs.scores(spark, small)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
     logs = scores.ScoreLogs(spark, state)
