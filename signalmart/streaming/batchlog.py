@@ -56,49 +56,76 @@ class BatchLog:
         rows = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(folder)
 
-    def _committed(self) -> tuple[dict[int, str], dict[int, str]]:
-        """Committed (bases, batches), each one folder per id: the smallest name."""
+    def _listing(self) -> tuple[dict[int, list[str]], dict[int, list[str]]]:
+        """Folder paths of (bases, batches) by id, each list in name order; one listing call."""
         fs, p = _hadoop_path(self.spark, self.root)
-        bases: dict[int, str] = {}
-        batches: dict[int, str] = {}
+        bases: dict[int, list[str]] = {}
+        batches: dict[int, list[str]] = {}
         if not fs.exists(p):
             return bases, batches
-        jvm = self.spark.sparkContext._jvm
         for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if not st.isDirectory() or not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)):
+            if not st.isDirectory():
                 continue
+            name = st.getPath().getName()
             chosen, stem = (bases, name[len(BASE_PREFIX):]) if name.startswith(BASE_PREFIX) else (batches, name)
             head = stem.split("-")[0]
-            if not head.isdigit():
-                continue
-            key = int(head)
-            if key not in chosen or name < chosen[key].rsplit("/", 1)[-1]:
-                chosen[key] = st.getPath().toString()
+            if head.isdigit():
+                chosen.setdefault(int(head), []).append(st.getPath().toString())
+        for group in (bases, batches):
+            for paths in group.values():
+                paths.sort(key=lambda x: x.rsplit("/", 1)[-1])
         return bases, batches
 
-    def bases(self) -> set[int]:
-        """Batch ids up to which a committed base version exists."""
-        return set(self._committed()[0])
+    def _pick(self, paths: list[str]) -> str | None:
+        """The first committed folder among ``paths``; only candidates up to it are checked."""
+        fs, _ = _hadoop_path(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        for path in paths:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, COMMIT_MARKER)):
+                return path
+        return None
+
+    def _newest_base(self, bases: dict[int, list[str]]) -> tuple[int, str | None]:
+        for b in sorted(bases, reverse=True):
+            folder = self._pick(bases[b])
+            if folder is not None:
+                return b, folder
+        return -1, None
+
+    def has_base(self, upto: int) -> bool:
+        """Whether a committed base up to batch ``upto`` exists."""
+        return self._pick(self._listing()[0].get(upto, [])) is not None
+
+    def base_ids(self) -> list[int]:
+        """Batch ids of every base folder present, committed or not, newest first."""
+        return sorted(self._listing()[0], reverse=True)
 
     def _folders(self, base: int | None = None) -> list[str]:
-        bases, batches = self._committed()
+        """One base (default: the newest committed) and the committed batch folders after it.
+
+        Folders a base has folded are never opened, so the cost of a read
+        follows the live folders, not all that were ever written.
+        """
+        bases, batches = self._listing()
         if base is None:
-            base = max(bases, default=-1)
-        elif base >= 0 and base not in bases:
-            raise ValueError(f"no committed base up to batch {base} in {self.root}")
-        head = [bases[base]] if base >= 0 else []
-        return head + [batches[b] for b in sorted(batches) if b > base]
+            base, head = self._newest_base(bases)
+        else:
+            head = self._pick(bases.get(base, [])) if base >= 0 else None
+            if base >= 0 and head is None:
+                raise ValueError(f"no committed base up to batch {base} in {self.root}")
+        later = [self._pick(batches[b]) for b in sorted(batches) if b > base]
+        return ([head] if head else []) + [f for f in later if f is not None]
 
     def batches_after(self, base: int | None = None) -> int:
         """How many committed batch folders a reader of ``base`` (default: the newest) takes."""
-        bases, batches = self._committed()
-        after = max(bases, default=-1) if base is None else base
-        return sum(1 for b in batches if b > after)
+        bases, batches = self._listing()
+        if base is None:
+            base = self._newest_base(bases)[0]
+        return sum(1 for b in batches if b > base and self._pick(batches[b]) is not None)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The committed output of one batch id, without the ``_batch`` column."""
-        folder = self._committed()[1].get(batch_id)
+        folder = self._pick(self._listing()[1].get(batch_id, []))
         if folder is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(folder)
@@ -127,8 +154,11 @@ class BatchLog:
 
 def common_base(*logs: BatchLog) -> int:
     """The newest batch id up to which every one of ``logs`` has a committed base, or -1."""
-    shared = set.intersection(*(log.bases() for log in logs))
-    return max(shared, default=-1)
+    shared = set.intersection(*(set(log.base_ids()) for log in logs))
+    for b in sorted(shared, reverse=True):
+        if all(log.has_base(b) for log in logs):
+            return b
+    return -1
 
 
 COMPACT_EVERY = 32

@@ -39,7 +39,7 @@ def test_base_replaces_the_batches_it_folds(spark, scratch):
     assert compact_due(log, 4, every=3)
     # The base folds batches 0 to 2; batch 3 stays a batch folder read after it.
     log.compact(lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")), upto=2)
-    assert log.bases() == {2}
+    assert log.base_ids() == [2] and log.has_base(2)
     assert log.batches_after() == 1
     assert not compact_due(log, 4, every=3)
     assert _sums(log.read()) == {"a": 4, "b": 6}
