@@ -175,6 +175,7 @@ def score_batch(
 
     dates = written.select("trade_date").distinct()
     logs.dates.write(dates, batch_id)
+    # The re-scored dates are distinct trading dates since the cut-off: one row per session, at most.
     on_dates = signals_view(logs).join(F.broadcast(logs.dates.read_batch(batch_id)), "trade_date", "left_semi")
     logs.scores.write(S.scores(on_dates, cfg).select(*SCORE_SCHEMA.fieldNames()), batch_id)
 
