@@ -66,6 +66,15 @@ def test_folding_before_every_batch_equals_batch(spark, small, scratch, stream,
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
 
+@pytest.mark.parametrize("stream,batch", CASES, ids=[c[0].__name__ for c in CASES])
+def test_dirty_tables_in_batches_equal_batch(spark, odd, scratch, stream, batch):
+    _build(spark, odd, scratch)
+    _static(spark, odd, scratch)
+    out = stream(spark, scratch, max_files=1, compact_every=2)
+    ref = batch(spark, odd)
+    assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
+
+
 def test_daily_arrival_rewrites_only_tails_and_equals_batch(spark, small, scratch):
     # Sessions arrive roughly in date order, so most batches only extend each ticker's history.
     _split(spark, small, scratch, "market_data", 6, ["trade_date", "fetched_at", "id"])
