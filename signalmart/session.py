@@ -31,6 +31,52 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     return f"{shared_dir(spark)}/signalmart/{key}"
 
 
+def input_bytes(spark: SparkSession, source_dir: str, tables: list[str] | None = None) -> int:
+    """Stored size of the source tables, from file-system metadata only (no data is read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    root = jvm.org.apache.hadoop.fs.Path(source_dir)
+    fs = root.getFileSystem(conf)
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if tables is None or name.removesuffix(".parquet") in tables:
+            total += fs.getContentSummary(st.getPath()).getLength()
+    return total
+
+
+def scale_settings(
+    stored_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 8, max_partitions: int = 20_000
+) -> dict[str, str]:
+    """Session settings sized to the stored input: scan splits and shuffle partitions of about ``partition_bytes``.
+
+    The shuffle partition count is the input size over ``partition_bytes``,
+    kept between the two bounds. Column pruning and partial aggregation make
+    every shuffle here much smaller than the input, so adaptive execution
+    coalesces partitions that come out small and splits those a hot key
+    makes large; the starting count only has to keep any one partition from
+    spilling before it does.
+    """
+    wanted = -(-stored_bytes // partition_bytes)
+    partitions = max(min_partitions, min(max_partitions, wanted))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, source_dir: str, **kwargs) -> dict[str, str]:
+    """Size the session to the source tables' stored bytes; return the settings applied."""
+    settings = scale_settings(input_bytes(spark, source_dir), **kwargs)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests, with the web UI off."""
     spark = (
