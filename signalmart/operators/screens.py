@@ -7,7 +7,7 @@ top-k, which keeps only k rows per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmart import config
@@ -92,3 +92,29 @@ def ticker_lookup(watchlist: DataFrame, scores: DataFrame, requests: DataFrame)
         "score",
         "signal_label",
     )
+
+
+def screen_new_accumulation(scores: DataFrame) -> DataFrame:
+    """Tickers whose newest scored row has just entered an accumulation label, by score.
+
+    A ticker qualifies when its newest scored row is labelled stealth or
+    plain accumulation and the scored row before it (however many sessions
+    earlier) was not, or there was none. The previous date and label show
+    where it came from. Every entrant is listed; ties end on the ticker.
+    """
+    accumulating = [config.STEALTH, config.ACCUMULATION]
+    history = Window.partitionBy("ticker").orderBy("trade_date")
+    marked = scores.select(
+        "ticker",
+        "trade_date",
+        "signal_label",
+        "score",
+        F.lag("trade_date").over(history).alias("previous_date"),
+        F.lag("signal_label").over(history).alias("previous_label"),
+    )
+    payload = F.struct("trade_date", "signal_label", "score", "previous_date", "previous_label")
+    newest = marked.groupBy("ticker").agg(F.max_by(payload, "trade_date").alias("_row")).select("ticker", "_row.*")
+    entered = F.col("signal_label").isin(*accumulating) & (
+        F.col("previous_label").isNull() | ~F.col("previous_label").isin(*accumulating)
+    )
+    return newest.where(entered).orderBy(F.col("score").desc(), F.col("ticker").asc())

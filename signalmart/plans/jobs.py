@@ -265,6 +265,10 @@ def screen_stealth(spark: SparkSession, source_dir: str) -> DataFrame:
     return SC.screen_stealth(FactorModel(spark, source_dir).watchlist)
 
 
+def screen_new_accumulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.screen_new_accumulation(FactorModel(spark, source_dir).scores)
+
+
 def screen_stealth_liquid(spark: SparkSession, source_dir: str) -> DataFrame:
     return SC.screen_stealth_liquid(FactorModel(spark, source_dir).watchlist)
 

@@ -248,3 +248,30 @@ def test_open_price_is_not_checked(spark):
     )
     flagged = Q.broken_ohlc(bars).collect()
     assert sorted(float(r["high_price"]) for r in flagged) == [9.0, 11.0]
+
+
+def test_new_accumulation_lists_only_fresh_entrants(spark):
+    from signalmart.operators.screens import screen_new_accumulation
+
+    d = dt.date
+    rows = [
+        ("AAAA", d(2026, 3, 2), "NEUTRAL", 50.0),
+        ("AAAA", d(2026, 3, 9), "ACCUMULATION", 72.0),
+        ("BBBB", d(2026, 3, 6), "ACCUMULATION", 71.0),
+        ("BBBB", d(2026, 3, 9), "ACCUMULATION", 74.0),
+        ("CCCC", d(2026, 3, 9), "STEALTH_ACCUMULATION", 88.0),
+        ("DDDD", d(2026, 3, 6), "ACCUMULATION", 75.0),
+        ("DDDD", d(2026, 3, 9), "NEUTRAL", 40.0),
+        # An older newest row still counts: the screen is per ticker, not per overall latest date.
+        ("EEEE", d(2026, 1, 5), "DISTRIBUTION", 10.0),
+        ("EEEE", d(2026, 2, 5), "ACCUMULATION", 72.0),
+        ("FFFF", d(2026, 3, 9), "ACCUMULATION", 72.0),
+    ]
+    scores = spark.createDataFrame(rows, "ticker string, trade_date date, signal_label string, score double")
+    out = [tuple(r) for r in screen_new_accumulation(scores).collect()]
+    assert out == [
+        ("CCCC", d(2026, 3, 9), "STEALTH_ACCUMULATION", 88.0, None, None),
+        ("AAAA", d(2026, 3, 9), "ACCUMULATION", 72.0, d(2026, 3, 2), "NEUTRAL"),
+        ("EEEE", d(2026, 2, 5), "ACCUMULATION", 72.0, d(2026, 1, 5), "DISTRIBUTION"),
+        ("FFFF", d(2026, 3, 9), "ACCUMULATION", 72.0, None, None),
+    ]

@@ -34,6 +34,7 @@ DIRTY = [
     "dq_duplicate_keys",
     "edge_by_sector",
     "walk_forward_edge",
+    "screen_new_accumulation",
 ]
 
 
@@ -60,7 +61,7 @@ def test_matches_reference_on_dirty_tables(spark, odd, name):
     _check(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ["scores", "position_sizing", "broker_position_sizing", "walk_forward_edge"])
+@pytest.mark.parametrize("name", ["scores", "position_sizing", "broker_position_sizing", "walk_forward_edge", "screen_new_accumulation"])
 def test_matches_reference_medium(spark, medium, name):
     _check(spark, medium, name)
 
