@@ -92,21 +92,22 @@ def test_daily_arrival_rewrites_only_tails_and_equals_batch(spark, small, scratc
     assert scores.signals_view(logs).count() == scores.signals_view(logs).select("ticker", "trade_date").distinct().count()
 
 
-def test_restart_continues_without_loss_or_repeats(spark, small, scratch):
+@pytest.mark.parametrize("every", [32, 1], ids=["unfolded", "folded"])
+def test_restart_continues_without_loss_or_repeats(spark, small, scratch, every):
     _static(spark, small, scratch)
     _build(spark, small, scratch, upto=2)
-    first = scores.stream_daily_scores(spark, scratch, max_files=1)
+    first = scores.stream_daily_scores(spark, scratch, max_files=1, compact_every=every)
     assert first.count() > 0
-    daily_first = brokers.stream_broker_daily(spark, scratch, max_files=1).count()
+    daily_first = brokers.stream_broker_daily(spark, scratch, max_files=1, compact_every=every).count()
     assert daily_first > 0
     # The rest of the files land; the same jobs restart from their checkpoints.
     _split(spark, small, scratch, "market_data", 5, ["fetched_at", "id"], first=3)
     _split(spark, small, scratch, "expert_scores", 3, [F.xxhash64("ticker", "trade_date", "accumulation_score")], first=3)
     _split(spark, small, scratch, "broker_summary", 4, [F.xxhash64("ticker", "trade_date", "broker_code")], first=3)
-    out = scores.stream_daily_scores(spark, scratch, max_files=1)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, compact_every=every)
     ref = jobs.scores(spark, small)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
-    daily = brokers.stream_broker_daily(spark, scratch, max_files=1)
+    daily = brokers.stream_broker_daily(spark, scratch, max_files=1, compact_every=every)
     ref_daily = jobs.broker_daily(spark, small)
     assert compare.diff(daily.columns, _rows(daily), ref_daily.columns, _rows(ref_daily)) is None
 
