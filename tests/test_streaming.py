@@ -112,6 +112,27 @@ def test_restart_continues_without_loss_or_repeats(spark, small, scratch, every)
     assert compare.diff(daily.columns, _rows(daily), ref_daily.columns, _rows(ref_daily)) is None
 
 
+def test_batch_stopped_midway_is_replayed_exactly(spark, small, scratch, monkeypatch):
+    _build(spark, small, scratch)
+    _static(spark, small, scratch)
+    state = f"{scratch}/state"
+    write = scores.BatchLog.write
+
+    def stop_before_scores(log, df, batch_id):
+        # Stands in for a lost driver: batch 2 has written its other logs but not its scores.
+        if log.root.endswith("/scores") and batch_id == 2:
+            raise RuntimeError("stopped for the test")
+        return write(log, df, batch_id)
+
+    monkeypatch.setattr(scores.BatchLog, "write", stop_before_scores)
+    with pytest.raises(Exception):
+        scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=1)
+    monkeypatch.setattr(scores.BatchLog, "write", write)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=1)
+    ref = jobs.scores(spark, small)
+    assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
+
+
 def test_repeated_delivery_alerts_once(spark, small, scratch):
     _static(spark, small, scratch)
     _split(spark, small, scratch, "market_data", 3, ["fetched_at", "id"])
