@@ -6,6 +6,10 @@ plus a unique suffix; the folder counts once Spark's job commit has written
 writes the same rows again under a new suffix, and readers take exactly one
 committed folder per batch id. Restarts therefore neither lose nor repeat
 rows, and no earlier run's output is ever deleted or rewritten.
+
+Every so many batches, a batch first folds all earlier (hence committed)
+batches into a base version; readers then open only the newest committed
+base and the batch folders after it.
 """
 
 from __future__ import annotations
@@ -25,8 +29,6 @@ from signalmart.sources.sinks import COMMIT_MARKER, _hadoop_path
 from signalmart.sources.tables import table_path
 
 BATCH_COLUMN = "_batch"
-
-
 BASE_PREFIX = "base-"
 
 
