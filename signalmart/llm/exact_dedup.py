@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmart.llm.joins import join_groups
 from signalmart.session import shared_dir
 
 SENDER_ROWS_BITS = 20
@@ -146,7 +147,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = suspects.groupBy("digest").agg(
         F.min(F.struct((-F.col("chars")).alias("order"), "id")).alias("first"), F.count(F.lit(1)).alias("group_size")
     )
-    grouped = suspects.join(groups, "digest").select("id", F.col("first.id").alias("keep_id"), "group_size", "digest")
+    grouped = join_groups(suspects, groups, ["digest"]).select("id", F.col("first.id").alias("keep_id"), "group_size", "digest")
     alone = marked.where("NOT suspect").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     return grouped.unionByName(alone).select(
         F.col("id").alias(id_col),

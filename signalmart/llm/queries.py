@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmart.llm.exact_dedup import duplicate_groups
+from signalmart.llm.nearest import nearest
 from signalmart.llm.packing import pack
 from signalmart.llm.substring_dedup import remove_repeats
 from signalmart.llm.url_filters import judge_urls
+from signalmart.llm.warc import read_archive, write_archive
 
 #: Sites and sections with a standing decision: (host, path, verdict).
 URL_RULES = [
@@ -51,3 +53,15 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Allow or block every crawled page by the standing rules for its site and section."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(_table(spark, source_dir, "pages"), rules)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all crawled pages to seekable archives, read them back and list each record with its place."""
+    index = write_archive(_table(spark, source_dir, "pages"))
+    return read_archive(index).join(index, "page_id")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one among all others."""
+    vectors = _table(spark, source_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"))

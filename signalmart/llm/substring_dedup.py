@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmart.llm import words as W
+from signalmart.llm.joins import join_groups
 
 MIN_WORDS = 20
 SEED_WORDS = 6
@@ -99,7 +100,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
 
     seeds = source.mapInArrow(seed, "id long, seed long")
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
-    by_doc = seeds.join(repeated, "seed").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
+    by_doc = join_groups(seeds, repeated, ["seed"]).groupBy("id").agg(F.collect_set("seed").alias("seeds"))
     found = source.join(by_doc, "id").mapInArrow(
         extend, "id long, start int, n int, seed long, extension long, windows array<long>"
     )
@@ -107,19 +108,19 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     groups = found.groupBy("seed", "extension").agg(
         F.min(place).alias("origin"), F.count(F.lit(1)).alias("copies"), F.first("windows").alias("windows")
     )
+    shared = groups.where("copies > 1").select("seed", "extension", "origin")
     whole = (
-        found.select("id", "start", "n", "seed", "extension")
-        .join(groups.where("copies > 1").select("seed", "extension", "origin"), ["seed", "extension"])
+        join_groups(found.drop("windows"), shared, ["seed", "extension"])
         .where(place != F.col("origin"))
         .select("id", "start", "n")
     )
     several = groups.groupBy("seed").count().where("count > 1").select("seed")
-    edges = groups.join(several, "seed").select(
+    edges = join_groups(groups, several, ["seed"]).select(
         "seed", F.col("origin.id").alias("id"), "origin.start", F.posexplode("windows").alias("i", "window")
     ).select("seed", "window", "id", (F.col("start") + F.col("i")).alias("start"))
     first = edges.groupBy("seed", "window").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("copies"))
     single = (
-        edges.join(first.where("copies > 1").drop("copies"), ["seed", "window"])
+        join_groups(edges, first.where("copies > 1").drop("copies"), ["seed", "window"])
         .where(place != F.col("origin"))
         .select("id", "start", F.lit(1).alias("n"))
     )
