@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmart.llm.exact_dedup import duplicate_groups
+from signalmart.llm.language_id import fit, identify_language
 from signalmart.llm.nearest import nearest
 from signalmart.llm.packing import pack
 from signalmart.llm.substring_dedup import remove_repeats
+from signalmart.llm.token_counts import count_section_tokens
 from signalmart.llm.url_filters import judge_urls
 from signalmart.llm.warc import read_archive, write_archive
 
@@ -65,3 +67,16 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one among all others."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every document's language; a fourth of the documents is held out from learning."""
+    docs = _table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = identify_language(docs, fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def section_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the tokens of every line of every document, from one encoding of the whole document."""
+    return count_section_tokens(_table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
 SEGMENT_BYTES = 1 << 20
+SLICE_TEXTS = 1024
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -74,7 +75,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     a = 0
     while a < len(texts):
-        b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + max_bytes, "right")) - 1)
+        b = min(max(a + 1, int(np.searchsorted(offsets, offsets[a] + max_bytes, "right")) - 1), a + SLICE_TEXTS, len(texts))
         yield a, b, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         a = b
 
