@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from signalmart.llm.exact_dedup import duplicate_groups
 from signalmart.llm.language_id import fit, identify_language
+from signalmart.llm.mixing import fit_domains, mix
+from signalmart.llm.near_dedup import near_duplicates
 from signalmart.llm.nearest import nearest
 from signalmart.llm.packing import pack
 from signalmart.llm.substring_dedup import remove_repeats
@@ -25,6 +27,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+#: Wanted shares of all tokens by what the labels call a document.
+DOMAIN_WEIGHTS = {"good": 0.8, "poor": 0.15, "toxic": 0.05}
+
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
@@ -80,3 +85,21 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def section_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the tokens of every line of every document, from one encoding of the whole document."""
     return count_section_tokens(_table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Put every document into its class of near-duplicate texts."""
+    return near_duplicates(_table(spark, source_dir, "documents"))
+
+
+def labelled_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The domain of each labelled document: toxic, or else good or poor by its quality."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
+    return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often to draw every document so that good, poor and toxic text reach their shares of all tokens."""
+    docs = _table(spark, source_dir, "documents")
+    model = fit_domains(docs, labelled_domains(spark, source_dir))
+    return mix(docs, model, DOMAIN_WEIGHTS, tokenizer("word_bpe_49k.json"))
