@@ -29,11 +29,7 @@ from signalmart.session import shared_dir
 
 DIRECT = "window"
 BUCKETED = "bucketed"
-AUTO = "auto"
 
-# Rows per group above which "auto" switches to the bucketed plan. A sorted
-# window partition of this many narrow rows fits comfortably in one task.
-MAX_DIRECT_GROUP_ROWS = 5_000_000
 DEFAULT_RANGES = 64
 
 
@@ -50,37 +46,13 @@ class RankSpec:
         return -x if self.negate else x
 
 
-def largest_group(df: DataFrame, group: Sequence[str]) -> int:
-    """Row count of the largest group; one small aggregate job."""
-    row = df.groupBy(*group).count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0) if row else 0
-
-
-def choose(strategy: str, rows_bound: int | None, df: DataFrame, group: Sequence[str], max_direct_rows: int) -> str:
-    """Resolve "auto": direct when groups are provably small, else bucketed.
-
-    ``rows_bound`` is any proven upper bound on a group's size, such as the
-    row count of the input table, which Parquet answers from file metadata.
-    Without one, the largest group is measured with one aggregate job.
-    """
-    if strategy != AUTO:
-        return strategy
-    if rows_bound is not None and rows_bound <= max_direct_rows:
-        return DIRECT
-    if rows_bound is not None:
-        return BUCKETED
-    return DIRECT if largest_group(df, group) <= max_direct_rows else BUCKETED
-
-
 def percent_ranks(
     df: DataFrame,
     group: Sequence[str],
     specs: Sequence[RankSpec],
-    strategy: str = AUTO,
+    strategy: str = BUCKETED,
     ranges: int = DEFAULT_RANGES,
-    max_direct_rows: int = MAX_DIRECT_GROUP_ROWS,
     few_groups: bool = True,
-    rows_bound: int | None = None,
 ) -> DataFrame:
     """Add one percent-rank column per spec, ranking rows within ``group``.
 
@@ -91,7 +63,6 @@ def percent_ranks(
     ``few_groups`` states that the number of groups is bounded (for example
     trading days), which lets the per-group bounds and offsets be broadcast.
     """
-    strategy = choose(strategy, rows_bound, df, group, max_direct_rows)
     if strategy == DIRECT:
         for spec in specs:
             w = Window.partitionBy(*group).orderBy(spec.key().asc_nulls_last())
@@ -171,9 +142,7 @@ def exact_median(
     out: str,
     ranges: int = 256,
     few_groups: bool = True,
-    strategy: str = AUTO,
-    rows_bound: int | None = None,
-    max_direct_rows: int = MAX_DIRECT_GROUP_ROWS,
+    strategy: str = BUCKETED,
 ) -> DataFrame:
     """One row per group holding a non-null ``value``: the exact median.
 
@@ -181,12 +150,11 @@ def exact_median(
     bucketed plan, repeated values are collapsed into (value, multiplicity)
     first, so a value repeated a billion times is one row, and only the one or
     two ranges holding the middle positions are ever sorted. The direct plan
-    (Spark's exact percentile, which holds a group's values in memory) is used
-    only when ``rows_bound`` proves every group small.
+    sorts each group in one task and is there for comparison.
     """
     group = list(group)
     rows = df.where(F.col(value).isNotNull())
-    if choose(strategy, rows_bound, rows, group, max_direct_rows) == DIRECT:
+    if strategy == DIRECT:
         return _direct_median(rows, group, value, out)
     distinct = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
     keyed = _materialise(_assign_ranges(distinct.withColumn("_key0", F.col(value)), group, ["_key0"], ranges, few_groups))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config
 from signalmart.functions.numeric import growth, ratio, round_half_away
-from signalmart.functions.ranking import AUTO
+from signalmart.functions.ranking import BUCKETED
 from signalmart.functions.windows import trailing
 from signalmart.operators import factors as FA
 from signalmart.operators.features import with_price_features
@@ -28,25 +28,15 @@ from signalmart.operators.edge import edge_measures, kelly
 from signalmart.operators.scoring import blend, rank_factors
 from signalmart.operators.sizing import suggested_weight
 
-# Brokers are the exchange's member firms: a fixed list of about a hundred
-# rows that does not grow with the flow data. Above this many rows the master
-# is joined without a broadcast.
-BROKER_MASTER_BROADCAST_ROWS = 10_000
-
 KEYS = ["ticker", "trade_date"]
 
 
-def _broker_master(brokers: DataFrame, max_rows: int = BROKER_MASTER_BROADCAST_ROWS) -> DataFrame:
-    master = brokers.select("broker_code", "is_foreign")
-    return F.broadcast(master) if master.count() <= max_rows else master
-
-
 def broker_net_flow(flows: DataFrame, brokers: DataFrame) -> DataFrame:
     """Each flow row with its net and gross value and the broker's foreign flag.
 
     A code missing from the master counts as domestic; repeated rows stay.
     """
-    joined = flows.join(_broker_master(brokers), "broker_code", "left")
+    joined = flows.join(brokers.select("broker_code", "is_foreign"), "broker_code", "left")
     return joined.select(
         "ticker",
         "trade_date",
@@ -241,15 +231,14 @@ def broker_scores(
     persistence: DataFrame,
     features: DataFrame,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
-    strategy: str = AUTO,
-    rows_bound: int | None = None,
+    strategy: str = BUCKETED,
 ) -> DataFrame:
     """Rank intensity, concentration, leader persistence and quietness per day; blend and label.
 
     Rows without a 20-row return are dropped; there is no liquidity floor.
     """
     rows = _intensity(_rolling(daily, persistence, features, cfg.window)).where(F.col("ret_20d").isNotNull())
-    ranked = rank_factors(rows, cfg.score, strategy, rows_bound)
+    ranked = rank_factors(rows, cfg.score, strategy)
     return blend(ranked, cfg.score).select(*BROKER_SCORE_COLUMNS)
 
 
@@ -286,8 +275,7 @@ def broker_scores_from_panel(
     panel: DataFrame,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
     price_cfg: config.ModelConfig = config.DEFAULT,
-    strategy: str = AUTO,
-    rows_bound: int | None = None,
+    strategy: str = BUCKETED,
 ) -> DataFrame:
     """Broker scores from a broker-price panel, with every ticker window on one partitioning.
 
@@ -306,7 +294,7 @@ def broker_scores_from_panel(
     )
     joined = persisted.where(F.col("_is_price") & F.col("_is_day"))
     rows = _intensity(_roll_flows(joined, cfg.window)).where(F.col("ret_20d").isNotNull())
-    ranked = rank_factors(rows, cfg.score, strategy, rows_bound)
+    ranked = rank_factors(rows, cfg.score, strategy)
     return blend(ranked, cfg.score).select(*BROKER_SCORE_COLUMNS)
 
 

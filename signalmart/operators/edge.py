@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config
 from signalmart.functions.numeric import ratio, share
-from signalmart.functions.ranking import AUTO, exact_median
+from signalmart.functions.ranking import BUCKETED, exact_median
 
 RET = "fwd_ret_20d"
 
@@ -36,18 +36,12 @@ def _observations(scores: DataFrame) -> DataFrame:
     return scores.where(F.col(RET).isNotNull())
 
 
-def signal_edge(
-    scores: DataFrame, ranges: int = 256, strategy: str = AUTO, rows_bound: int | None = None
-) -> DataFrame:
-    """Per label: count, win rate, mean win, mean loss, mean and exact median forward return.
-
-    ``rows_bound`` is a proven upper bound on the rows of one label (such as
-    the input's row count); it picks the median plan without an extra pass.
-    """
+def signal_edge(scores: DataFrame, ranges: int = 256, strategy: str = BUCKETED) -> DataFrame:
+    """Per label: count, win rate, mean win, mean loss, mean and exact median forward return."""
     obs = _observations(scores)
     stats = obs.groupBy("signal_label").agg(*edge_measures(), F.avg(RET).alias("avg_fwd_ret_20d"))
     median = exact_median(
-        obs, ["signal_label"], RET, "med_fwd_ret_20d", ranges=ranges, strategy=strategy, rows_bound=rows_bound
+        obs, ["signal_label"], RET, "med_fwd_ret_20d", ranges=ranges, strategy=strategy
     )
     return stats.join(median, "signal_label", "left")
 

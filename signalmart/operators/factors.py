@@ -17,18 +17,18 @@ from signalmart.operators.features import _horizon_columns, price_features, with
 from signalmart.sources import loads as L
 
 SCORES = ("accumulation_score", "distribution_score", "volume_score")
-KEY_MEAN = "decimal(20,6)"
+KEY_MEAN = "decimal(20,15)"
 
 
 def _key_means() -> list[Column]:
-    return [F.round(F.try_divide(F.sum(s), F.count(s)), 6).cast(KEY_MEAN).alias(s) for s in SCORES]
+    return [F.round(F.try_divide(F.sum(s), F.count(s)), 15).cast(KEY_MEAN).alias(s) for s in SCORES]
 
 
 def factor_rows(loaded_scores: DataFrame) -> DataFrame:
     """One factor row per (ticker, trade_date): each score the mean of the key's non-null values.
 
-    Means stay exact decimals (to 6 places) so that rolling them later is
-    exact and equal inputs give equal outputs.
+    Means are decimals with as many places as a double can tell apart, so that
+    rolling them later is exact and equal inputs give equal outputs.
     """
     return loaded_scores.groupBy("ticker", "trade_date").agg(*_key_means())
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config
 from signalmart.functions.numeric import round_half_away
-from signalmart.functions.ranking import AUTO, RankSpec, percent_ranks
+from signalmart.functions.ranking import BUCKETED, RankSpec, percent_ranks
 from signalmart.operators.factors import eligible_universe
 
 SCORE_COLUMNS = [
@@ -33,16 +33,15 @@ SCORE_COLUMNS = [
 
 
 def rank_factors(
-    df: DataFrame, score: config.ScoreConfig, strategy: str = AUTO, rows_bound: int | None = None
+    df: DataFrame, score: config.ScoreConfig, strategy: str = BUCKETED
 ) -> DataFrame:
     """Add one percent-rank column per factor, ranked within each trade date, nulls highest.
 
     Trading days are bounded by the calendar, so per-day tables are small
-    enough to broadcast. ``rows_bound`` is a proven upper bound on the rows of
-    one day, used to pick the ranking plan without an extra pass.
+    enough to broadcast.
     """
     specs = [RankSpec(f.name, f.column, f.negate) for f in score.factors]
-    return percent_ranks(df, ["trade_date"], specs, strategy=strategy, rows_bound=rows_bound)
+    return percent_ranks(df, ["trade_date"], specs, strategy=strategy)
 
 
 def raw_score(score: config.ScoreConfig) -> Column:
@@ -73,10 +72,10 @@ def blend(ranked: DataFrame, score: config.ScoreConfig) -> DataFrame:
 
 
 def cross_section_ranks(
-    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
 ) -> DataFrame:
     """Per-date percent ranks of accumulation, anti-distribution, persistence and quietness."""
-    ranked = rank_factors(eligible, cfg.score, strategy, rows_bound)
+    ranked = rank_factors(eligible, cfg.score, strategy)
     return ranked.select("ticker", "trade_date", *[f.name for f in cfg.score.factors])
 
 
@@ -86,28 +85,28 @@ def composite_score(ranks: DataFrame, cfg: config.ModelConfig = config.DEFAULT)
 
 
 def scored(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
 ) -> DataFrame:
     """Eligible signal rows with rank columns, ``_raw``, score and label (internal)."""
     eligible = eligible_universe(signals, cfg.liquidity_floor)
-    return blend(rank_factors(eligible, cfg.score, strategy, rows_bound), cfg.score)
+    return blend(rank_factors(eligible, cfg.score, strategy), cfg.score)
 
 
 def scores(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
 ) -> DataFrame:
     """The scored table: eligible ticker-days with score, label and the returns used for edge."""
-    return scored(signals, cfg, strategy, rows_bound).select(*SCORE_COLUMNS)
+    return scored(signals, cfg, strategy).select(*SCORE_COLUMNS)
 
 
 def explain_score(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = AUTO, rows_bound: int | None = None
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
 ) -> DataFrame:
     """Split each score into the weighted contributions of its ranks.
 
     The contributions are unrounded and sum to the unrounded score.
     """
-    rows = scored(signals, cfg, strategy, rows_bound)
+    rows = scored(signals, cfg, strategy)
     contrib = {
         "r_accum": "contrib_accum",
         "r_anti_dist": "contrib_anti_dist",

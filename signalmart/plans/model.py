@@ -47,14 +47,6 @@ class FactorModel:
     def issuers(self) -> DataFrame:
         return L.load_issuer_master(self.src.listed_stocks, self.src.issuer_overrides)
 
-    @cached_property
-    def rows_bound(self) -> int:
-        """Source price rows: a proven upper bound on any per-day or per-label group.
-
-        Parquet answers this count from file metadata, without reading rows.
-        """
-        return self.src.market_data.count()
-
     # Derived tables.
     @cached_property
     def prices(self) -> DataFrame:
@@ -86,11 +78,11 @@ class FactorModel:
 
     @cached_property
     def scores(self) -> DataFrame:
-        return S.scores(self.signals, self.cfg, rows_bound=self.rows_bound)
+        return S.scores(self.signals, self.cfg)
 
     @cached_property
     def edge(self) -> DataFrame:
-        return E.signal_edge(self.scores, rows_bound=self.rows_bound)
+        return E.signal_edge(self.scores)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -156,7 +148,7 @@ class BrokerModel:
     @cached_property
     def scores(self) -> DataFrame:
         return B.broker_scores_from_panel(
-            self.panel, self.cfg, self.price_model.cfg, rows_bound=self.price_model.rows_bound
+            self.panel, self.cfg, self.price_model.cfg
         )
 
     @cached_property

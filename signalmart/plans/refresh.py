@@ -111,9 +111,8 @@ def refresh_factor_model(
     signals = steps.write(
         "accumulation_signals", FA.signals_from_panel(FA.price_factor_panel(prices, factors_raw, cfg.since), cfg)
     )
-    bound = signals.count()
-    scores = steps.write("scores", S.scores(signals, cfg, rows_bound=bound))
-    edge = steps.write("signal_edge", E.signal_edge(scores, rows_bound=bound))
+    scores = steps.write("scores", S.scores(signals, cfg))
+    edge = steps.write("signal_edge", E.signal_edge(scores))
 
     latest = Z.latest_per_ticker(scores)
     publish_view(Z.position_sizing(latest, edge, cfg), "position_sizing")
@@ -160,7 +159,7 @@ def refresh_broker_model(
     panel = B.broker_price_panel(src.market_data, daily, price_model.cfg.since)
     scores = steps.write(
         "broker_scores",
-        B.broker_scores_from_panel(panel, cfg, price_model.cfg, rows_bound=price_model.rows_bound),
+        B.broker_scores_from_panel(panel, cfg, price_model.cfg),
     )
     edge = steps.write("broker_signal_edge", B.broker_signal_edge(scores))
     return B.broker_position_sizing(scores, edge, cfg)

@@ -48,19 +48,19 @@ def input_bytes(spark: SparkSession, source_dir: str, tables: list[str] | None =
 
 
 def scale_settings(
-    stored_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 8, max_partitions: int = 20_000
+    stored_bytes: int, partition_bytes: int = 256 << 20, min_partitions: int = 8
 ) -> dict[str, str]:
     """Session settings sized to the stored input: scan splits and shuffle partitions of about ``partition_bytes``.
 
     The shuffle partition count is the input size over ``partition_bytes``,
-    kept between the two bounds. Column pruning and partial aggregation make
+    and at least ``min_partitions``. Column pruning and partial aggregation make
     every shuffle here much smaller than the input, so adaptive execution
     coalesces partitions that come out small and splits those a hot key
     makes large; the starting count only has to keep any one partition from
     spilling before it does.
     """
     wanted = -(-stored_bytes // partition_bytes)
-    partitions = max(min_partitions, min(max_partitions, wanted))
+    partitions = max(min_partitions, wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

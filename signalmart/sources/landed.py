@@ -28,9 +28,10 @@ COUNT_FIELDS = FIELDS[6:]
 OUTPUT_COLUMNS = ["file_path", "line_no", *FIELDS]
 
 # A comma-separated field: quoted (a doubled quote inside is one quote),
-# unquoted and not starting with a quote, or empty.
-_CSV_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*$"
+# unquoted and not starting with a quote, or empty. Repeats are possessive: they
+# never step back, so the longest line needs no deeper stack than the shortest.
+_CSV_FIELD = r'"(?:[^"]|"")*+"|[^,"][^,]*+|'
+CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+$"
 # On a well-formed line with a comma appended, each field is matched together
 # with the comma that ends it, so every match consumes input.
 CSV_FIELD_AND_COMMA = rf"({_CSV_FIELD}),"

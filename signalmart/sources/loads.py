@@ -36,13 +36,13 @@ def _fits(column: str, limit: int) -> Column:
 
 
 def keyed_since(since: dt.date) -> Column:
-    """Dated on or after ``since``, with a full key and a ticker that fits its column."""
-    return (
-        F.col("ticker").isNotNull()
-        & F.col("trade_date").isNotNull()
-        & (F.col("trade_date") >= F.lit(since))
-        & (F.length("ticker") <= config.TICKER_MAX)
-    )
+    """Dated on or after ``since``, with a full key."""
+    return F.col("ticker").isNotNull() & F.col("trade_date").isNotNull() & (F.col("trade_date") >= F.lit(since))
+
+
+def loadable_since(since: dt.date) -> Column:
+    """The same, with a ticker that fits its column in the raw tables."""
+    return keyed_since(since) & (F.length("ticker") <= config.TICKER_MAX)
 
 
 def traded_value() -> Column:
@@ -61,14 +61,14 @@ def load_market_data(market_data: DataFrame, since: dt.date = config.DEFAULT.sin
     Repeated rows and repeated keys are kept; the collector's ``id`` and
     ``fetched_at`` are not part of the raw table.
     """
-    return market_data.where(keyed_since(since)).select(
+    return market_data.where(loadable_since(since)).select(
         *PRICE_COLUMNS[:-1], traded_value().alias("value_idr")
     )
 
 
 def load_expert_scores(expert_scores: DataFrame, since: dt.date = config.DEFAULT.since) -> DataFrame:
     """Raw factor table: scores from ``since`` as stored; out-of-range scores are kept."""
-    return expert_scores.where(keyed_since(since)).select(*FACTOR_COLUMNS)
+    return expert_scores.where(loadable_since(since)).select(*FACTOR_COLUMNS)
 
 
 def load_stock_scores(stock_scores: DataFrame, since: dt.date = config.DEFAULT.since) -> DataFrame:
@@ -82,7 +82,7 @@ def load_stock_scores(stock_scores: DataFrame, since: dt.date = config.DEFAULT.s
         & _fits("source_signal", config.SOURCE_SIGNAL_MAX)
         & _fits("source_smart_money_label", config.SMART_MONEY_MAX)
     )
-    return stock_scores.where(keyed_since(since) & fits).select(*LABEL_COLUMNS)
+    return stock_scores.where(loadable_since(since) & fits).select(*LABEL_COLUMNS)
 
 
 def load_issuer_master(listed_stocks: DataFrame, issuer_overrides: DataFrame) -> DataFrame:

@@ -39,11 +39,11 @@ INGEST_SCHEMA = T.StructType(
 
 
 def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    """Parse one batch of landed lines; lines already ingested are skipped."""
+    """Parse one batch of landed lines; lines of earlier batches are skipped."""
     if compact_due(log, batch_id, every):
         log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
     keys = ["file_path", "line_no"]
-    seen = log.read().select(*keys)
+    seen = log.read(upto=batch_id - 1).select(*keys)
     fresh = batch.dropDuplicates(keys).join(seen, keys, "left_anti")
     parsed = LF.split_landed_csv(fresh)
     log.write(parsed.select(*INGEST_SCHEMA.fieldNames()), batch_id)

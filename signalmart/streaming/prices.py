@@ -76,11 +76,11 @@ def stream_price_upsert(
 def alert_batch(
     log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since, every: int = COMPACT_EVERY
 ) -> None:
-    """Append alerts for this batch's inconsistent bars whose id has not alerted yet."""
+    """Append alerts for this batch's inconsistent bars whose id has not alerted in an earlier batch."""
     if compact_due(log, batch_id, every):
         log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
     flagged = broken_ohlc(batch.where(F.col("trade_date") >= F.lit(since))).select(*ALERT_COLUMNS)
-    fresh = flagged.dropDuplicates(["id"]).join(log.read().select("id"), "id", "left_anti")
+    fresh = flagged.dropDuplicates(["id"]).join(log.read(upto=batch_id - 1).select("id"), "id", "left_anti")
     log.write(fresh.select(*ALERT_COLUMNS), batch_id)
 
 

@@ -7,11 +7,11 @@ import os
 from signalmart.session import input_bytes, scale_settings
 
 
-def test_partitions_follow_input_size_within_bounds():
+def test_partitions_follow_input_size():
     mb = 1 << 20
     assert scale_settings(10 * mb)["spark.sql.shuffle.partitions"] == "8"
     assert scale_settings(100 * 1024 * mb)["spark.sql.shuffle.partitions"] == "400"
-    assert scale_settings(100 * (1 << 40))["spark.sql.shuffle.partitions"] == "20000"
+    assert scale_settings(100 * (1 << 40))["spark.sql.shuffle.partitions"] == "409600"
     assert scale_settings(1 << 30, partition_bytes=128 * mb)["spark.sql.files.maxPartitionBytes"] == str(128 * mb)
 
 
