@@ -32,6 +32,8 @@ from signalmart.llm.joins import join_groups
 
 MIN_WORDS = 20
 SEED_WORDS = 6
+#: Anchors only propose repeats, so 48 bits of their hashes are enough to shuffle.
+SPARE_BITS = 16
 
 
 def _anchors(words: W.Words, min_words: int, seed_words: int):
@@ -53,12 +55,17 @@ def _anchors(words: W.Words, min_words: int, seed_words: int):
     anchor = at[window]
     begins = np.flatnonzero(np.r_[True, anchor[1:] != anchor[:-1]])
     count = np.diff(np.r_[begins, len(window)])
-    return text[window[begins]], window[begins], count, seeds[anchor[begins]], anchor[begins]
+    return text[window[begins]], window[begins], count, seeds[anchor[begins]] >> np.uint64(SPARE_BITS), anchor[begins]
+
+
+def _source(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Ids and texts; the same condition everywhere lets Spark shuffle the texts once for all joins."""
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
 
 
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int, seed_words: int) -> DataFrame:
     """Per document with repeats: its id and ``spans``, an array of (start, n) runs of repeated windows."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = _source(docs, id_col, text_col)
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,7 +75,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][text]), pa.array(W.signed(anchor))], ["id", "seed"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "start", "n", "seed", "extension", "windows"]
+        names = ["id", "start", "n", "seed", "extension"]
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
             for a, b, data, offsets in W.text_slices(batch["text"]):
@@ -77,15 +84,12 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
                 known = batch["seeds"].slice(a, b - a)
                 own = W.mix(np.arange(1, b - a + 1, dtype=np.uint64))
                 listed = known.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                listed = listed ^ np.repeat(own, known.value_lengths().to_numpy(zero_copy_only=False))
+                listed = listed ^ np.repeat(own, known.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
                 hit = np.isin(anchor ^ own[text], listed)
                 text, start, count, anchor, at = text[hit], start[hit], count[hit], anchor[hit], at[hit]
                 sums, inverse = W.prefix_sums(words.hashes)
                 whole = W.between(sums, inverse, start, start + count + min_words - 1)
                 extension = W.mix(whole ^ ((at - start) * 65536 + count).astype(np.uint64))
-                each = W.flat_ranges(start, count)
-                windows = W.signed(W.between(sums, inverse, each, each + min_words))
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(count)].astype(np.int32)), pa.array(windows))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(ids[a:b][text]),
@@ -93,31 +97,48 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
                         pa.array(count.astype(np.int32)),
                         pa.array(W.signed(anchor)),
                         pa.array(W.signed(extension)),
-                        lists,
                     ],
                     names,
                 )
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["id"].to_numpy(zero_copy_only=False)
+            for a, b, data, offsets in W.text_slices(batch["text"]):
+                words = W.split(data, offsets)
+                edges = batch["edges"].slice(a, b - a)
+                text = np.repeat(np.arange(b - a), edges.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+                start, count, seeds = (edges.flatten().field(x).to_numpy(zero_copy_only=False) for x in ("start", "n", "seed"))
+                each = W.flat_ranges(start + words.first[text], count)
+                text = np.repeat(text, count)
+                hashes = W.between(*W.prefix_sums(words.hashes), each, each + min_words)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.repeat(seeds.astype(np.int32), count)),
+                        pa.array(W.signed(hashes)),
+                        pa.array(ids[a:b][text]),
+                        pa.array((each - words.first[text]).astype(np.int32)),
+                    ],
+                    ["seed", "window", "id", "start"],
+                )
+
     seeds = source.mapInArrow(seed, "id long, seed long")
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     by_doc = join_groups(seeds, repeated, ["seed"]).groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    found = source.join(by_doc, "id").mapInArrow(
-        extend, "id long, start int, n int, seed long, extension long, windows array<long>"
-    )
+    found = source.join(by_doc, "id").mapInArrow(extend, "id long, start int, n int, seed long, extension long")
+    found = found.where("seed IS NOT NULL AND extension IS NOT NULL")
     place = F.struct("id", "start")
-    groups = found.groupBy("seed", "extension").agg(
-        F.min(place).alias("origin"), F.count(F.lit(1)).alias("copies"), F.first("windows").alias("windows")
-    )
-    shared = groups.where("copies > 1").select("seed", "extension", "origin")
+    # Each use below needs the whole aggregate under the same condition, so Spark shuffles it once.
+    groups = found.groupBy("seed", "extension").agg(F.min(F.struct("id", "start", "n")).alias("origin"))
     whole = (
-        join_groups(found.drop("windows"), shared, ["seed", "extension"])
-        .where(place != F.col("origin"))
+        join_groups(found, groups, ["seed", "extension"])
+        .where(F.struct("id", "start", "n") != F.col("origin"))
         .select("id", "start", "n")
     )
-    several = groups.groupBy("seed").count().where("count > 1").select("seed")
-    edges = join_groups(groups, several, ["seed"]).select(
-        "seed", F.col("origin.id").alias("id"), "origin.start", F.posexplode("windows").alias("i", "window")
-    ).select("seed", "window", "id", (F.col("start") + F.col("i")).alias("start"))
+    several = groups.groupBy("seed").agg(F.count("origin").alias("count")).where("count > 1").select("seed")
+    differing = join_groups(groups, several, ["seed"]).select("origin.*", "seed")
+    by_doc = differing.groupBy("id").agg(F.collect_list(F.struct("start", "n", "seed")).alias("edges"))
+    edges = source.join(by_doc, "id").mapInArrow(windows, "seed int, window long, id long, start int")
     first = edges.groupBy("seed", "window").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("copies"))
     single = (
         join_groups(edges, first.where("copies > 1").drop("copies"), ["seed", "window"])
@@ -136,7 +157,8 @@ def remove_repeats(
     repeats as word ranges [start, end)) and ``kept_text`` (the words left,
     joined by one space). Words are runs of anything but ASCII white space. A
     null or empty text has no words and an empty ``kept_text``. Rows that share
-    an id count as one place, so they do not remove each other.
+    an id count as one place, so they do not remove each other. Rows without an id
+    are left out.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +196,7 @@ def remove_repeats(
                     names,
                 )
 
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = _source(docs, id_col, text_col)
     out = source.join(repeated_spans(docs, id_col, text_col, min_words, seed_words), "id", "left").mapInArrow(
         cut, "id long, n_words long, n_removed long, repeats array<struct<start:int,end:int>>, kept_text string"
     )
