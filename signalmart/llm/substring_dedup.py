@@ -126,9 +126,12 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, min_words: int,
     repeated = seeds.groupBy("seed").count().where("count > 1").select("seed")
     by_doc = join_groups(seeds, repeated, ["seed"]).groupBy("id").agg(F.collect_set("seed").alias("seeds"))
     found = source.join(by_doc, "id").mapInArrow(extend, "id long, start int, n int, seed long, extension long")
-    found = found.where("seed IS NOT NULL AND extension IS NOT NULL")
+    # The joins below infer these conditions from their keys. With all of them stated here, every
+    # use of the aggregate has the same plan, and Spark shuffles it once.
+    found = found.where(
+        "seed IS NOT NULL AND extension IS NOT NULL AND (seed ^ 0L) IS NOT NULL AND (extension ^ 0L) IS NOT NULL"
+    )
     place = F.struct("id", "start")
-    # Each use below needs the whole aggregate under the same condition, so Spark shuffles it once.
     groups = found.groupBy("seed", "extension").agg(F.min(F.struct("id", "start", "n")).alias("origin"))
     whole = (
         join_groups(found, groups, ["seed", "extension"])
