@@ -1,7 +1,8 @@
 """Catalog of jobs: each takes a session and a source folder and returns a DataFrame.
 
 A source folder holds the source tables as ``<name>.parquet``. Every job
-reads whole tables and declares its plan lazily; nothing is collected.
+reads whole tables; nothing is collected. Jobs that own a table write it, replacing
+the version that readers see, and return it as stored; the others declare a lazy plan.
 """
 
 from __future__ import annotations
@@ -20,29 +21,30 @@ from signalmart.operators import sizing as Z
 from signalmart.plans import refresh as R
 from signalmart.plans.model import BrokerModel, FactorModel
 from signalmart.sources import landed as LF
+from signalmart.sources.sinks import publish_view
 from signalmart.sources.tables import Sources
 
 # Loads and current prices.
 
 
 def load_market_data(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).loaded_prices
+    return R.store_table(spark, source_dir, "market_data", FactorModel(spark, source_dir).loaded_prices)
 
 
 def load_expert_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).loaded_factors
+    return R.store_table(spark, source_dir, "expert_scores", FactorModel(spark, source_dir).loaded_factors)
 
 
 def load_stock_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).loaded_labels
+    return R.store_table(spark, source_dir, "stock_scores", FactorModel(spark, source_dir).loaded_labels)
 
 
 def load_issuer_master(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).issuers
+    return R.store_table(spark, source_dir, "issuers", FactorModel(spark, source_dir).issuers)
 
 
 def upsert_restated_prices(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).prices
+    return R.merge_prices(spark, source_dir)
 
 
 # Landed files.
@@ -56,6 +58,22 @@ def landed_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     return LF.landed_rejects(Sources(spark, source_dir).landed_files)
 
 
+def parse_landed_expert_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LF.parse_landed_csv(Sources(spark, source_dir).landed_files, "expert_scores")
+
+
+def parse_landed_stock_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LF.parse_landed_csv(Sources(spark, source_dir).landed_files, "stock_scores")
+
+
+def parse_landed_issuers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return LF.parse_landed_csv(Sources(spark, source_dir).landed_files, "issuers")
+
+
+def load_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.load_landed_files(spark, source_dir)
+
+
 def parse_landed_tsv(spark: SparkSession, source_dir: str) -> DataFrame:
     return LF.parse_landed_tsv(Sources(spark, source_dir).landed_files)
 
@@ -120,10 +138,7 @@ def dq_broker_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = FactorModel(spark, source_dir)
-    return Q.quality_gate(
-        m.loaded_prices, m.loaded_factors, m.loaded_labels, m.issuers, m.src.broker_summary, m.src.brokers
-    )
+    return R.quality_gate(spark, source_dir)
 
 
 # Price features.
@@ -150,7 +165,7 @@ def price_leads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def price_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).features
+    return R.store_table(spark, source_dir, "price_features", FactorModel(spark, source_dir).features)
 
 
 def horizon_returns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -175,7 +190,7 @@ def accumulation_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def accumulation_signals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).signals
+    return R.store_table(spark, source_dir, "accumulation_signals", FactorModel(spark, source_dir).signals)
 
 
 def eligible_universe(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,7 +208,7 @@ def composite_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).scores
+    return R.store_table(spark, source_dir, "scores", FactorModel(spark, source_dir).scores)
 
 
 def explain_score(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,7 +220,7 @@ def explain_score(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def signal_edge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).edge
+    return R.store_table(spark, source_dir, "signal_edge", FactorModel(spark, source_dir).edge)
 
 
 def signal_edge_approx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -238,11 +253,11 @@ def kelly_fraction(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def position_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).sizing
+    return publish_view(FactorModel(spark, source_dir).sizing, "position_sizing")
 
 
 def watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FactorModel(spark, source_dir).watchlist
+    return publish_view(FactorModel(spark, source_dir).watchlist, "watchlist")
 
 
 def explain_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -329,7 +344,7 @@ def top_buyer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def broker_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return BrokerModel(spark, source_dir).daily
+    return R.store_table(spark, source_dir, "broker_daily", BrokerModel(spark, source_dir).daily)
 
 
 def top_buyer_persistence(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -365,6 +380,10 @@ def refresh_factor_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.refresh_factor_model(spark, source_dir)
 
 
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.nightly_refresh(spark, source_dir)
+
+
 def rerun_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.resume_factor_model(spark, source_dir)
 

@@ -5,8 +5,8 @@ changes the forward returns, and so the edge, of earlier rows. Each step reads
 the committed output of the step before it, so a table's lineage is cut at
 every stage and a lost executor recomputes one stage, not the whole chain.
 
-A resumed run fingerprints its inputs and reuses every table that a stopped
-run already committed from the same inputs; a table caught half written was
+A resumed run fingerprints its inputs, settings and code, and reuses every table
+that a stopped run already committed from the same ones; a table caught half written was
 never committed, so it is written again. Readers only ever see committed
 versions: the previous complete table or the new one.
 """
@@ -18,22 +18,25 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-import signalmart
 from signalmart import config
 from signalmart.operators import brokers as B
 from signalmart.operators import edge as E
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
+from signalmart.operators import quality as Q
 from signalmart.operators import scoring as S
 from signalmart.operators import sizing as Z
 from signalmart.plans.model import FactorModel
 from signalmart.session import warehouse_for
+from signalmart.sources import landed as LF
 from signalmart.sources import loads as L
 from signalmart.sources.sinks import TableStore, fingerprint, new_run_id, publish_view
 from signalmart.sources.tables import Sources, table_path
+from signalmart.streaming.batchlog import code_digest
 
 FACTOR_SOURCES = ("market_data", "expert_scores", "stock_scores", "listed_stocks", "issuer_overrides")
 BROKER_SOURCES = ("broker_summary", "brokers", "market_data")
+GATE_SOURCES = (*FACTOR_SOURCES, "broker_summary", "brokers")
 
 Progress = Callable[[str], None]
 
@@ -73,7 +76,55 @@ def _store(spark: SparkSession, source_dir: str, warehouse: str | None) -> Table
 
 def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...], cfg: object) -> str:
     paths = [table_path(source_dir, n) for n in names]
-    return fingerprint(spark, paths, f"{signalmart.__version__}|{cfg!r}")
+    return fingerprint(spark, paths, f"{code_digest()}|{cfg!r}")
+
+
+def store_table(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one derived table, replacing the version that readers see, and read it back."""
+    fp = _fingerprint(spark, source_dir, (*GATE_SOURCES, "landed_files"), name)
+    return _store(spark, source_dir, None).write(df, name, new_run_id(), fp)
+
+
+def _checked(steps: _Steps, src: Sources, loaded: dict[str, DataFrame]) -> None:
+    """Store the quality report and the profile of the loaded tables. Findings never stop a run."""
+    prices, factors, labels = (loaded[name] for name in ("market_data", "expert_scores", "stock_scores"))
+    steps.write_all(
+        {
+            "quality_report": Q.quality_gate(prices, factors, labels, loaded["issuers"], src.broker_summary, src.brokers),
+            "table_profile": Q.dq_table_profile({"market_data": prices, "expert_scores": factors, "stock_scores": labels}),
+        }
+    )
+
+
+def quality_gate(spark: SparkSession, source_dir: str, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
+    """Check the loaded tables, store the report with their profile beside it, and return the report."""
+    store, m = _store(spark, source_dir, None), FactorModel(spark, source_dir, cfg)
+    steps = _Steps(store, _fingerprint(spark, source_dir, GATE_SOURCES, cfg), False, None)
+    _checked(
+        steps,
+        m.src,
+        {"market_data": m.loaded_prices, "expert_scores": m.loaded_factors, "stock_scores": m.loaded_labels, "issuers": m.issuers},
+    )
+    return store.read("quality_report")
+
+
+def merge_prices(spark: SparkSession, source_dir: str, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
+    """Merge the source's bars into the stored current prices by key; a replay changes nothing."""
+    store, incoming = _store(spark, source_dir, None), Sources(spark, source_dir).market_data
+    if store.latest("current_prices") is None:
+        merged = L.current_prices(incoming, cfg.since)
+    else:
+        merged = L.upsert_prices(store.read("current_prices"), incoming, cfg.since)
+    return store_table(spark, source_dir, "current_prices", merged)
+
+
+def load_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed file into the table of its kind, keep rejected lines, and report on each file."""
+    steps = _Steps(_store(spark, source_dir, None), _fingerprint(spark, source_dir, ("landed_files",), None), False, None)
+    landed = Sources(spark, source_dir).landed_files
+    good = {f"landed_{kind}": LF.parse_landed_csv(landed, kind) for kind in LF.KINDS}
+    steps.write_all({**good, "landed_rejects": LF.all_rejects(landed)})
+    return LF.load_report(landed)
 
 
 def refresh_factor_model(
@@ -86,12 +137,13 @@ def refresh_factor_model(
 ) -> DataFrame:
     """Rebuild the factor model end to end and return the scored table.
 
-    Writes the loaded tables, current prices, price features, signals, scores
-    and edge, then publishes ``position_sizing`` and ``watchlist`` as views.
+    Writes the loaded tables and current prices, then their quality report, price
+    features, signals, scores and edge, and publishes ``position_sizing`` and
+    ``watchlist`` as views.
     ``progress`` is called with each table's name once it is committed.
     """
     store = _store(spark, source_dir, warehouse)
-    steps = _Steps(store, _fingerprint(spark, source_dir, FACTOR_SOURCES, cfg), resume, progress)
+    steps = _Steps(store, _fingerprint(spark, source_dir, GATE_SOURCES, cfg), resume, progress)
     src = Sources(spark, source_dir)
 
     loaded = steps.write_all(
@@ -103,11 +155,16 @@ def refresh_factor_model(
             "current_prices": L.current_prices(src.market_data, cfg.since),
         }
     )
+    _checked(steps, src, loaded)
+    return _derive(steps, loaded, cfg)
+
+
+def _derive(steps: _Steps, loaded: dict[str, DataFrame], cfg: config.ModelConfig) -> DataFrame:
+    """Write every table that follows from the loaded ones, publish both views and return the scores."""
     factors_raw, labels, issuers, prices = (
         loaded["expert_scores"], loaded["stock_scores"], loaded["issuers"], loaded["current_prices"]
     )
-
-    features = steps.write("price_features", FE.price_features(prices, cfg))
+    steps.write("price_features", FE.price_features(prices, cfg))
     signals = steps.write(
         "accumulation_signals", FA.signals_from_panel(FA.price_factor_panel(prices, factors_raw, cfg.since), cfg)
     )
@@ -120,6 +177,29 @@ def refresh_factor_model(
     return scores
 
 
+def nightly_refresh(
+    spark: SparkSession, source_dir: str, warehouse: str | None = None, cfg: config.ModelConfig = config.DEFAULT
+) -> DataFrame:
+    """Merge all landed files into the loaded tables, check the result and rebuild the factor model on it.
+
+    A landed row replaces all rows with its key as a whole; of landed rows that share
+    a key, the last by path and line stays. Rejected lines are kept with their reason.
+    Merging the same files again changes nothing. Returns the scored table.
+    """
+    steps = _Steps(
+        _store(spark, source_dir, warehouse), _fingerprint(spark, source_dir, (*GATE_SOURCES, "landed_files"), cfg), False, None
+    )
+    m = FactorModel(spark, source_dir, cfg)
+    landed = m.src.landed_files
+    existing = {"market_data": m.prices, "expert_scores": m.loaded_factors, "stock_scores": m.loaded_labels, "issuers": m.issuers}
+    merged = {kind: L.merge_landed(table, LF.parse_landed_csv(landed, kind), cfg.since) for kind, table in existing.items()}
+    loaded = steps.write_all(
+        {"current_prices": merged.pop("market_data"), **merged, "landed_rejects": LF.all_rejects(landed)}
+    )
+    _checked(steps, m.src, {**loaded, "market_data": loaded["current_prices"]})
+    return _derive(steps, loaded, cfg)
+
+
 def resume_factor_model(
     spark: SparkSession,
     source_dir: str,

@@ -65,6 +65,17 @@ ISSUER_OVERRIDES = _schema(
     ("is_lq45", T.BooleanType()),
 )
 
+ISSUERS = _schema(
+    ("ticker", T.StringType()),
+    ("company_name", T.StringType()),
+    ("sector", T.StringType()),
+    ("sub_sector", T.StringType()),
+    ("listed_shares", SHARES),
+    ("free_float_pct", T.DecimalType(9, 4)),
+    ("is_lq45", T.BooleanType()),
+    ("is_active", T.BooleanType()),
+)
+
 BROKERS = _schema(
     ("broker_code", T.StringType()),
     ("broker_name", T.StringType()),

@@ -1,19 +1,23 @@
-"""Landed files: parse raw lines of dropped price files into typed rows.
+"""Landed files: parse raw lines of dropped files into typed rows.
 
 The landing area holds files as raw lines (path, line number, text). Parsing
 is positional, like the warehouse loader it replaces: line 1 is the header,
 bad lines are skipped and the load continues, and every skipped line is kept
 with the first reason it failed, so "loaded plus rejected" is every line.
 
-All of it is built-in column expressions (split, regular expressions,
-``try_cast``), so it runs inside whole-stage code generation with no Python
-per row, and each line is independent: no shuffle at all.
+One parser serves every kind of file: a kind is the list of its typed columns
+in file order. All of it is built-in column expressions (split, regular
+expressions, ``try_cast``), so it runs inside whole-stage code generation with
+no Python per row, and each line is independent: no shuffle at all.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from signalmart import config, schemas
 
@@ -22,11 +26,29 @@ CSV_NULLS = ("", "NULL", "null", "NaN")
 # The tab-separated database dump writes only NULL for null.
 TSV_NULLS = ("NULL",)
 
-FIELDS = ["ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "volume_shares", "value_idr"]
+FIELDS = list(schemas.LOADED_PRICE_COLUMNS)
 PRICE_FIELDS = FIELDS[2:6]
 COUNT_FIELDS = FIELDS[6:]
 OUTPUT_COLUMNS = ["file_path", "line_no", *FIELDS]
 
+# The kinds of landed files, named like the table each one loads and the end of its path.
+KINDS: dict[str, T.StructType] = {
+    "market_data": T.StructType([schemas.MARKET_DATA[name] for name in FIELDS]),
+    "expert_scores": schemas.EXPERT_SCORES,
+    "stock_scores": schemas.STOCK_SCORES,
+    "issuers": schemas.ISSUERS,
+}
+
+LENGTH_LIMITS = {
+    "ticker": config.TICKER_MAX,
+    "signal": config.SIGNAL_MAX,
+    "source_signal": config.SOURCE_SIGNAL_MAX,
+    "source_smart_money_label": config.SMART_MONEY_MAX,
+    "company_name": config.COMPANY_NAME_MAX,
+    "sector": config.SECTOR_MAX,
+    "sub_sector": config.SECTOR_MAX,
+}
+
 # A comma-separated field: quoted (a doubled quote inside is one quote),
 # unquoted and not starting with a quote, or empty. Repeats are possessive: they
 # never step back, so the longest line needs no deeper stack than the shortest.
@@ -36,21 +58,20 @@ CSV_LINE = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+$"
 # with the comma that ends it, so every match consumes input.
 CSV_FIELD_AND_COMMA = rf"({_CSV_FIELD}),"
 
-PRICE_NUMBER = r"^-?[0-9]{1,14}(\.[0-9]{1,4})?$"
-WHOLE_NUMBER = r"^-?[0-9]{1,38}$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+TRUE_WORDS = ("true", "yes")
+FALSE_WORDS = ("false", "no")
 
 FIELD_COUNT = "field_count"
 NULL_KEY = "null_key"
 TOO_LONG = "too_long"
 BAD_VALUE = "bad_value"
+REASONS = (FIELD_COUNT, NULL_KEY, TOO_LONG, BAD_VALUE)
 
 
-def _data_lines(landed: DataFrame, suffix: str) -> DataFrame:
-    """Lines after the header of files whose path ends with ``suffix``; CR stripped into ``_text``."""
-    return landed.where(F.col("file_path").endswith(suffix) & (F.col("line_no") > 1)).withColumn(
-        "_text", F.regexp_replace("line", "\r$", "")
-    )
+def _lines(landed: DataFrame, suffix: str) -> DataFrame:
+    """All lines of files whose path ends with ``suffix``; CR stripped into ``_text``."""
+    return landed.where(F.col("file_path").endswith(suffix)).withColumn("_text", F.regexp_replace("line", "\r$", ""))
 
 
 def _unquote(field: Column) -> Column:
@@ -68,79 +89,109 @@ def _tsv_fields(text: Column) -> tuple[Column, Column]:
     return F.split(text, "\t", -1), F.lit(True)
 
 
-def _parse(lines: DataFrame, fields: Column, well_formed: Column, nulls: tuple[str, ...]) -> DataFrame:
+def _typed(raw: Column, kind: T.DataType) -> Column:
+    """The field as its column's type, null where it does not parse or fit."""
+    if isinstance(kind, T.DateType):
+        return F.when(raw.rlike(ISO_DATE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).cast("date"))
+    if isinstance(kind, T.DecimalType):
+        decimals = rf"(\.[0-9]{{1,{kind.scale}}})?" if kind.scale else ""
+        plain = rf"^-?0*[0-9]{{1,{kind.precision - kind.scale}}}{decimals}$"
+        return F.when(raw.rlike(plain), raw.try_cast(kind))
+    if isinstance(kind, T.BooleanType):
+        word = F.lower(raw)
+        return F.when(word.isin(*TRUE_WORDS), F.lit(True)).when(word.isin(*FALSE_WORDS), F.lit(False))
+    return raw
+
+
+def _parse(lines: DataFrame, fields: Column, well_formed: Column, nulls: tuple[str, ...], columns: T.StructType) -> DataFrame:
     """Typed fields plus ``_reason``, the first failed check or null for a good line."""
-    staged = lines.withColumn("_f", fields).withColumn("_ok_shape", well_formed & (F.size("_f") == len(FIELDS)))
+    staged = lines.withColumn("_f", fields).withColumn("_ok_shape", well_formed & (F.size("_f") == len(columns)))
 
     def field(i: int) -> Column:
-        raw = F.col("_f")[i]
+        raw = F.get("_f", F.lit(i))
         return F.when(F.col("_ok_shape") & ~raw.isin(*nulls), raw)
 
-    staged = staged.select("*", *[field(i).alias(f"_{name}") for i, name in enumerate(FIELDS)])
-    date = F.try_to_timestamp(F.col("_trade_date"), F.lit("yyyy-MM-dd")).cast("date")
+    staged = staged.select("*", *[field(i).alias(f"_{c.name}") for i, c in enumerate(columns)])
+    typed = {c.name: _typed(F.col(f"_{c.name}"), c.dataType) for c in columns}
 
-    def bad_number(name: str, pattern: str) -> Column:
-        return F.col(f"_{name}").isNotNull() & ~F.col(f"_{name}").rlike(pattern)
+    def any_of(checks: list[Column]) -> Column:
+        return reduce(lambda a, b: a | b, checks)
 
-    bad = ~F.col("_trade_date").rlike(ISO_DATE) | date.isNull()
-    for name in PRICE_FIELDS:
-        bad = bad | bad_number(name, PRICE_NUMBER)
-    for name in COUNT_FIELDS:
-        bad = bad | bad_number(name, WHOLE_NUMBER)
+    keys = [c for c in ("ticker", "trade_date") if c in typed]
+    too_long = [F.coalesce(F.length(f"_{c}") > n, F.lit(False)) for c, n in LENGTH_LIMITS.items() if c in typed]
     reason = (
         F.when(~F.col("_ok_shape"), F.lit(FIELD_COUNT))
-        .when(F.col("_ticker").isNull() | F.col("_trade_date").isNull(), F.lit(NULL_KEY))
-        .when(F.length("_ticker") > config.TICKER_MAX, F.lit(TOO_LONG))
-        .when(bad, F.lit(BAD_VALUE))
+        .when(any_of([F.col(f"_{c}").isNull() for c in keys]), F.lit(NULL_KEY))
+        .when(any_of(too_long), F.lit(TOO_LONG))
+        .when(any_of([F.col(f"_{c}").isNotNull() & value.isNull() for c, value in typed.items()]), F.lit(BAD_VALUE))
     )
-    typed = [
-        F.col("_ticker").alias("ticker"),
-        date.alias("trade_date"),
-        *[F.col(f"_{n}").try_cast(schemas.PRICE).alias(n) for n in PRICE_FIELDS],
-        *[F.col(f"_{n}").try_cast(schemas.SHARES).alias(n) for n in COUNT_FIELDS],
-    ]
-    return staged.select("file_path", "line_no", "line", *typed, reason.alias("_reason"))
+    return staged.select("file_path", "line_no", "line", *[v.alias(c) for c, v in typed.items()], reason.alias("_reason"))
 
 
-def _parsed_csv(landed: DataFrame, suffix: str) -> DataFrame:
-    lines = _data_lines(landed, suffix)
-    fields, well_formed = _csv_fields(F.col("_text"))
-    return _parse(lines, fields, well_formed, CSV_NULLS)
+def _parsed_csv(landed: DataFrame, kind: str) -> DataFrame:
+    """Every line of the kind's files, headers included."""
+    return _parse(_lines(landed, f"{kind}.csv"), *_csv_fields(F.col("_text")), CSV_NULLS, KINDS[kind])
 
 
-def parse_landed_csv(landed: DataFrame, suffix: str = "market_data.csv") -> DataFrame:
-    """Typed price rows from landed comma-separated price files; bad lines skipped."""
-    return _parsed_csv(landed, suffix).where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
+def _loaded(parsed: DataFrame) -> DataFrame:
+    return parsed.where((F.col("line_no") > 1) & F.col("_reason").isNull()).drop("line", "_reason")
 
 
-def landed_rejects(landed: DataFrame, suffix: str = "market_data.csv") -> DataFrame:
-    """Every line the comma-separated load skips, with the first reason it failed."""
-    return _parsed_csv(landed, suffix).where(F.col("_reason").isNotNull()).select(
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where((F.col("line_no") > 1) & F.col("_reason").isNotNull()).select(
         "file_path", "line_no", "line", F.col("_reason").alias("reason")
     )
 
 
-def split_landed_csv(landed: DataFrame, suffix: str = "market_data.csv") -> DataFrame:
+def parse_landed_csv(landed: DataFrame, kind: str = "market_data") -> DataFrame:
+    """Typed rows from the landed comma-separated files of one kind; bad lines skipped."""
+    return _loaded(_parsed_csv(landed, kind))
+
+
+def landed_rejects(landed: DataFrame, kind: str = "market_data") -> DataFrame:
+    """Every line the comma-separated load of one kind skips, with the first reason it failed."""
+    return _rejected(_parsed_csv(landed, kind))
+
+
+def all_rejects(landed: DataFrame) -> DataFrame:
+    """The skipped lines of every kind."""
+    return reduce(DataFrame.unionByName, [landed_rejects(landed, kind) for kind in KINDS])
+
+
+def split_landed_csv(landed: DataFrame, kind: str = "market_data") -> DataFrame:
     """Loaded and rejected lines in one pass, with ``_reason`` null for loaded lines."""
-    return _parsed_csv(landed, suffix)
+    return _parsed_csv(landed, kind).where(F.col("line_no") > 1)
+
+
+def load_report(landed: DataFrame) -> DataFrame:
+    """Per landed file of a known kind: lines read, lines loaded, and lines skipped for each reason.
+
+    A file that holds only a header, or of which nothing loads, has its row too.
+    """
+    lines = reduce(
+        DataFrame.unionByName,
+        [_parsed_csv(landed, kind).select("file_path", F.lit(kind).alias("table_name"), "line_no", "_reason") for kind in KINDS],
+    )
+    data = F.col("line_no") > 1
+    return lines.groupBy("file_path", "table_name").agg(
+        F.count_if(data).alias("lines_read"),
+        F.count_if(data & F.col("_reason").isNull()).alias("lines_loaded"),
+        *[F.count_if(data & (F.col("_reason") == reason)).alias(reason) for reason in REASONS],
+    )
 
 
 def _parsed_tsv(landed: DataFrame, suffix: str) -> DataFrame:
-    lines = _data_lines(landed, suffix)
-    fields, well_formed = _tsv_fields(F.col("_text"))
-    return _parse(lines, fields, well_formed, TSV_NULLS)
+    return _parse(_lines(landed, suffix), *_tsv_fields(F.col("_text")), TSV_NULLS, KINDS["market_data"])
 
 
 def parse_landed_tsv(landed: DataFrame, suffix: str = ".tsv") -> DataFrame:
     """Typed price rows from the landed tab-separated dump, where only NULL is null."""
-    return _parsed_tsv(landed, suffix).where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
+    return _loaded(_parsed_tsv(landed, suffix))
 
 
 def tsv_rejects(landed: DataFrame, suffix: str = ".tsv") -> DataFrame:
     """Lines of the tab-separated dump that its load skips, with the reason."""
-    return _parsed_tsv(landed, suffix).where(F.col("_reason").isNotNull()).select(
-        "file_path", "line_no", "line", F.col("_reason").alias("reason")
-    )
+    return _rejected(_parsed_tsv(landed, suffix))
 
 
 def landing_manifest(landed: DataFrame, pattern: str = "%.csv") -> DataFrame:

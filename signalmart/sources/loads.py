@@ -121,6 +121,22 @@ def load_issuer_master(listed_stocks: DataFrame, issuer_overrides: DataFrame) ->
     )
 
 
+def merge_landed(existing: DataFrame, landed: DataFrame, since: dt.date = config.DEFAULT.since) -> DataFrame:
+    """Replace the rows of ``existing`` by landed rows with the same key, and add those with a new key.
+
+    The key is the ticker, with the date where the table has one. Columns that landed
+    files lack are null in their rows; traded value is recomputed.
+    """
+    keys = [c for c in ("ticker", "trade_date") if c in landed.columns]
+    if "trade_date" in keys:
+        landed = landed.where(keyed_since(since))
+    if "value_idr" in landed.columns:
+        landed = landed.withColumn("value_idr", traded_value())
+    values = F.struct(*[c for c in landed.columns if c not in (*keys, "file_path", "line_no")])
+    last = landed.groupBy(*keys).agg(F.max_by(values, F.struct("file_path", "line_no")).alias("_row")).select(*keys, "_row.*")
+    return existing.join(last.select(*keys), keys, "left_anti").unionByName(last, allowMissingColumns=True)
+
+
 CURRENT_PRICE_COLUMNS = [*PRICE_COLUMNS, "id", "fetched_at"]
 
 

@@ -3,12 +3,14 @@
 A derived table is rebuilt in full on every run. Overwriting it in place would
 let a reader, or a run stopped half way, see a partial table. Instead each
 write goes to a new version folder, and a version counts only once Spark's job
-commit has written its ``_SUCCESS`` marker. Readers take the newest committed
-version, so they see either the previous complete table or the new one.
-
-A version is named ``<run>-<fingerprint>``: the run's start time orders
-versions, and the fingerprint of the inputs lets a restarted run reuse the
-versions its stopped predecessor already committed. Old versions are kept;
+commit has written its ``_SUCCESS`` marker. The run then names it as the current
+one, in an empty file that appears at once or not at all. Readers take the version
+that the latest run named, so they see either the previous complete table or the
+new one.
+
+A version is named ``<run>-<fingerprint>``. The fingerprint of inputs, settings and
+code lets a restarted run reuse the versions its stopped predecessor already
+committed, and make them current again if another run came between. Old versions are kept;
 removing them is a retention policy for the operator of the store, because
 this code never deletes what an earlier run wrote.
 """
@@ -22,6 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 COMMIT_MARKER = "_SUCCESS"
+CURRENT = "_current"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -73,15 +76,22 @@ class TableStore:
         matches = [v for v in self._versions(name) if v.split("-")[1:2] == [fingerprint_]]
         return matches[-1] if matches else None
 
+    def _make_current(self, name: str, version: str, run: str) -> None:
+        fs, p = _hadoop_path(self.spark, f"{self.root}/{name}/{CURRENT}/{run}~{version}")
+        fs.create(p, True).close()
+
     def latest(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return versions[-1] if versions else None
+        """The version that the latest run made current."""
+        fs, p = _hadoop_path(self.spark, f"{self.root}/{name}/{CURRENT}")
+        if not fs.exists(p):
+            return None
+        return max((st.getPath().getName() for st in fs.listStatus(p)), default="~").split("~")[1] or None
 
     def path(self, name: str, version: str) -> str:
         return f"{self.root}/{name}/{version}"
 
     def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The given version, or the newest committed version, of a table."""
+        """The given version, or the current one, of a table."""
         version = version or self.latest(name)
         if version is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
@@ -95,12 +105,14 @@ class TableStore:
         """
         version = f"{run}-{fingerprint_}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(self.path(name, version))
+        self._make_current(name, version, run)
         return self.read(name, version)
 
     def write_or_reuse(self, df: DataFrame, name: str, run: str, fingerprint_: str) -> DataFrame:
-        """Reuse a committed version with the same input fingerprint, else write one."""
+        """Reuse a committed version with the same input fingerprint, else write one; either is then current."""
         version = self.committed(name, fingerprint_)
         if version is not None:
+            self._make_current(name, version, run)
             return self.read(name, version)
         return self.write(df, name, run, fingerprint_)
 

@@ -82,3 +82,43 @@ def test_manifest_matches_paths_ignoring_case(spark):
     landed = spark.createDataFrame(rows, "file_path string, line_no bigint, line string")
     got = {r["file_path"]: (r["size_bytes"], r["line_count"]) for r in LF.landing_manifest(landed).collect()}
     assert got == {"a/b.CSV": (7 + 2, 2), "a/d.csv": (1, 1)}
+
+
+def test_other_kinds_load_or_reject_each_line(spark):
+    # Lines made up for the test.
+    files = {
+        "expert_scores": [
+            ("AAAA,2024-03-01,150.25,-1,,NaN,3", None),
+            ("AAAA,2024-03-01,1000,1,1,1,1", "bad_value"),
+            ("AAAA,2024-03-01,1.234,1,1,1,1", "bad_value"),
+            ("AAAA,,1,1,1,1,1", "null_key"),
+        ],
+        "stock_scores": [
+            ("AAAA,2024-03-01,1,BUY,2, Neutral ,null", None),
+            (f"AAAA,2024-03-01,1,{'x' * 21},2,NEUTRAL,NONE", "too_long"),
+            ("AAAA,2024-03-01,1,BUY,2,NEUTRAL", "field_count"),
+        ],
+        "issuers": [
+            ('AAAA,"PT A, ""B"" Tbk",Energy,Coal,100,12.3456,YES,false', None),
+            ("AAAA,A,Energy,Coal,1.5,1,YES,false", "bad_value"),
+            ("AAAA,A,Energy,Coal,1,1,1,false", "bad_value"),
+            (f"AAAA,{'x' * 301},Energy,Coal,1,1,,", "too_long"),
+        ],
+    }
+    for kind, lines in files.items():
+        landed = _landed(spark, f"x/{kind}.csv", lines)
+        assert {r["line_no"] for r in LF.parse_landed_csv(landed, kind).collect()} == {2}
+        assert {r["line_no"]: r["reason"] for r in LF.landed_rejects(landed, kind).collect()} == {
+            i + 2: reason for i, (_, reason) in enumerate(lines) if reason
+        }
+        report = LF.load_report(landed).first()
+        assert (report["table_name"], report["lines_read"], report["lines_loaded"]) == (kind, len(lines), 1)
+    issuer = LF.parse_landed_csv(_landed(spark, "x/issuers.csv", files["issuers"]), "issuers").first()
+    assert (issuer["company_name"], issuer["is_lq45"], issuer["is_active"]) == ('PT A, "B" Tbk', True, False)
+
+
+def test_very_long_lines_are_rejected_and_the_load_continues(spark):
+    lines = [('"' + "x" * 1_000_000 + '",2024-03-01,1,2,0.5,1.5,100,0', "too_long"), ("," * 100_000, "field_count"), CSV_LINES[0]]
+    landed = _landed(spark, "x/market_data.csv", lines)
+    assert {r["line_no"]: r["reason"] for r in LF.landed_rejects(landed).collect()} == {2: "too_long", 3: "field_count"}
+    assert [r["line_no"] for r in LF.parse_landed_csv(landed).collect()] == [4]

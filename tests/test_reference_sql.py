@@ -48,7 +48,8 @@ def _check(spark, source_dir: str, name: str) -> None:
 
 def test_every_exact_job_has_reference_sql():
     catalog = {n for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__}
-    assert catalog - set(JOBS) == {"signal_edge_approx"}
+    by_cases = {"load_landed_files", "nightly_refresh", *(f"parse_landed_{kind}" for kind in ("expert_scores", "stock_scores", "issuers"))}
+    assert catalog - set(JOBS) == {"signal_edge_approx", *by_cases}
 
 
 @pytest.mark.parametrize("name", JOBS)

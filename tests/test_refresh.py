@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from signalmart.config import ModelConfig
 from signalmart.plans import jobs
-from signalmart.plans.refresh import refresh_broker_model, refresh_factor_model, resume_factor_model
+from signalmart.plans.refresh import nightly_refresh, refresh_broker_model, refresh_factor_model, resume_factor_model
+from signalmart.sources.loads import merge_landed
 from signalmart.sources.sinks import TableStore
 
 TABLES = ["market_data", "current_prices", "price_features", "accumulation_signals", "scores", "signal_edge"]
@@ -16,7 +18,7 @@ class Stop(Exception):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_refresh_writes_every_table_and_publishes_views(spark, small, scratch):
@@ -64,3 +66,33 @@ def test_broker_refresh_returns_top_sized_tickers(spark, small, scratch):
     assert _rows(out) == _rows(jobs.broker_position_sizing(spark, small))
     store = TableStore(spark, scratch)
     assert _rows(store.read("broker_daily")) == _rows(jobs.broker_daily(spark, small))
+
+
+def test_resume_after_a_run_with_other_settings_restores_its_tables(spark, small, scratch):
+    expected = _rows(refresh_factor_model(spark, small, warehouse=scratch))
+    other = refresh_factor_model(spark, small, warehouse=scratch, cfg=ModelConfig(liquidity_floor=1e18))
+    store = TableStore(spark, scratch)
+    assert _rows(store.read("scores")) == _rows(other) == []
+    resume_factor_model(spark, small, warehouse=scratch)
+    assert _rows(store.read("scores")) == expected
+
+
+def test_landed_rows_replace_whole_rows_and_merge_twice_alike(spark):
+    old = spark.createDataFrame([("A", "x", 1), ("A", "y", 2), ("B", "z", None)], "ticker string, sector string, n int")
+    landed = spark.createDataFrame(
+        [("f1", 2, "A", "old"), ("f2", 2, "A", None), ("f2", 3, "C", "new")],
+        "file_path string, line_no long, ticker string, sector string",
+    )
+    once = merge_landed(old, landed)
+    assert set(_rows(once)) == {("A", None, None), ("B", "z", None), ("C", "new", None)} == set(_rows(merge_landed(once, landed)))
+
+
+def test_nightly_refresh_stores_reports_beside_the_tables(spark, odd, scratch):
+    scores = nightly_refresh(spark, odd, warehouse=scratch)
+    store = TableStore(spark, scratch)
+    assert _rows(store.read("scores")) == _rows(scores)
+    assert store.read("quality_report").count() == 7 and store.read("table_profile").count() == 3
+    prices = store.read("current_prices")
+    assert prices.count() == prices.select("ticker", "trade_date").distinct().count()
+    landed = jobs.parse_landed_csv(spark, odd).where("trade_date >= '2024-02-01'").select("ticker", "trade_date")
+    assert landed.join(prices, ["ticker", "trade_date"], "left_anti").isEmpty()
