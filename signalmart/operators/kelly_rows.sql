@@ -1,4 +1,8 @@
 -- needs: latest_per_ticker, signal_edge
-SELECT *, (payoff_b * win_rate - (1.0 - win_rate)) / NULLIF(payoff_b, 0) AS kelly_full
-FROM (SELECT l.*, e.n_obs, e.win_rate, e.avg_win, e.avg_loss, e.avg_win / NULLIF(e.avg_loss, 0) AS payoff_b
-      FROM latest_per_ticker l JOIN signal_edge e ON e.signal_label = l.signal_label)
+SELECT latest.*, bet.* EXCLUDE (signal_label)
+FROM latest_per_ticker AS latest,
+     (SELECT signal_label, n_obs, win_rate, avg_win, avg_loss,
+             CASE WHEN avg_loss <> 0 THEN avg_win / avg_loss END AS payoff_b,
+             CASE WHEN payoff_b <> 0 THEN (payoff_b * win_rate - (1.0 - win_rate)) / payoff_b END AS kelly_full
+      FROM signal_edge) AS bet
+WHERE latest.signal_label = bet.signal_label

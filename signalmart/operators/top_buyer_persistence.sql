@@ -1,7 +1,5 @@
 -- needs: broker_daily
-SELECT a.ticker, a.trade_date, a.top_buyer_code, COUNT(b.trade_date) AS top_buyer_persistence
-FROM broker_daily a
-LEFT JOIN broker_daily b
-  ON b.ticker = a.ticker AND b.top_buyer_code = a.top_buyer_code
- AND b.trade_date <= a.trade_date AND b.trade_date > a.trade_date - 28
-GROUP BY a.ticker, a.trade_date, a.top_buyer_code
+SELECT ticker, trade_date, top_buyer_code,
+       count(top_buyer_code) OVER (PARTITION BY ticker, top_buyer_code ORDER BY trade_date
+                                   RANGE BETWEEN INTERVAL 27 DAYS PRECEDING AND CURRENT ROW) AS top_buyer_persistence
+FROM broker_daily
