@@ -7,17 +7,17 @@ the same order: unlike a plain MinHash it notices moved passages.
 
 1. Texts with equal words collapse to one representative.
 2. Representatives that share a sketch form a bucket. Its member with the most
-   company over all sketches leads, and the others are compared with the leader
-   only. Members that now hang together need no further comparison. Where a bucket
-   has members in several classes, other members lead next, twice as many each
-   round, until a round adds less than a hundredth to the joined texts. Similar texts share about eight of
-   the twenty sketches, so a pair is missed only if neither text ever led in any
-   of their common buckets.
-3. A comparison aligns the two sequences within a band as wide as the wanted
+   company over all sketches leads, and every other member is compared with the
+   leader. A group of a third of all texts mostly hangs together after this, at the
+   cost of one comparison per text and sketch.
+3. Where a bucket still has members of several classes, all of them are compared
+   across classes, block by block. Shared runs are counted first, so only pairs that
+   share enough are aligned, and a block reports only links that join two classes.
+   Every pair that shares a sketch is thus either compared or already in one class.
+4. A comparison aligns the two sequences within a band as wide as the wanted
    similarity allows. The similarity is aligned runs over all runs of both texts.
-4. Classes are the connected components of similar pairs.
-
-A group of a third of all texts thus costs one comparison per text.
+5. Classes are the connected components of similar pairs. Texts at the least
+   similarity share about eight of the twenty sketches.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 20
 RUNS_PER_SKETCH = 4
+#: Runs that a block of a large bucket holds, in bytes.
+BLOCK_BYTES = 1 << 21
 _CHUNK = 1 << 16
 _SALTS = W.mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -157,6 +159,61 @@ def _similar(pairs: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
     return pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "runs", "other").mapInArrow(align, "a long, b long")
 
 
+def _links_between_classes(rows: pa.Table, least: float) -> pa.Table:
+    """Links (a, b) that join the classes of some texts (id, label, runs) wherever two are similar enough."""
+    ids, labels = rows["id"].to_numpy(), rows["label"].to_numpy()
+    texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows["runs"]]
+    size = np.array([len(x) for x in texts])
+    flat = np.concatenate(texts)
+    order = np.argsort(flat, kind="stable")
+    owner = np.repeat(np.arange(len(texts)), size)[order]
+    keys, first, count = np.unique(flat[order], return_index=True, return_counts=True)
+    names, group = np.unique(labels, return_inverse=True)
+    largest = np.bincount(group).argmax()
+    a, b = [], []
+    for x in np.flatnonzero(group != largest):
+        at = np.searchsorted(keys, texts[x])
+        shared = np.bincount(owner[W.flat_ranges(first[at], count[at])], minlength=len(texts))
+        enough = shared >= least * (size[x] + size) / (1 + least) - 1e-9
+        for y in np.flatnonzero(enough & (group != group[x])):
+            if group[x] != group[y] and similarity(texts[x], texts[y], least) >= least:
+                a.append(ids[x])
+                b.append(ids[y])
+                group[group == group[y]] = group[x]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _across_classes(buckets: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links between members of one bucket that are in different classes: (bucket, id, label) in, (a, b) out.
+
+    A bucket is dealt into blocks of about ``BLOCK_BYTES`` and every two blocks meet
+    in a group of their own, so no task holds a whole large bucket. Buckets with the
+    same members are compared once.
+    """
+    rows = buckets.join(sequences.select("id", F.length("runs").alias("bytes")), "id")
+    same = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
+    open_ = (
+        rows.groupBy("bucket")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), same, F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
+        .where("low != high")
+        .groupBy("members")
+        .agg(F.min(F.struct("bucket", "blocks")).alias("one"))
+        .select("one.*")
+    )
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != block)
+    ))
+    return (
+        join_groups(buckets, open_, ["bucket"])
+        .select("bucket", "id", "label", block.alias("block"), other.alias("other"))
+        .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "label")
+        .join(sequences, "id")
+        .groupBy("bucket", "low", "high")
+        .applyInArrow(lambda rows: _links_between_classes(rows, least), "a long, b long")
+    )
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Put every row into its class of near-duplicate texts.
 
@@ -177,40 +234,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     buckets = join_groups(buckets, company, ["bucket"]).checkpoint()
     weight = buckets.groupBy("id").agg(F.sum("count").alias("weight")).checkpoint()
     sequences = _sequences(texts.join(weight.select("id"), "id", "left_semi")).checkpoint()
-    open_ = buckets.join(weight, "id").select("bucket", "id", "weight", F.col("id").alias("label")).checkpoint()
-    links, compared, leaders_per_bucket, joined = None, None, 1, 0
-    while not open_.isEmpty():
-        part = F.pmod(F.xxhash64("id", F.lit(leaders_per_bucket)), F.lit(leaders_per_bucket))
-        leaders = open_.groupBy("bucket", part.alias("part")).agg(
-            F.max(F.struct("weight", (-F.col("id")).alias("id"), "label")).alias("best")
-        )
-        leaders = leaders.select("bucket", (-F.col("best.id")).alias("leader"), F.col("best.label").alias("leader_label")).checkpoint()
-        pairs = (
-            join_groups(open_, leaders, ["bucket"])
-            .where("label != leader_label")
-            .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
-            .distinct()
-        )
-        pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
-        found = _similar(pairs, sequences, least).checkpoint()
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        before, joined = joined, labels.where("node != label").count()
-        if joined <= before * 1.01:
-            break
-        rest = open_.drop("label").join(
-            leaders.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti"
-        )
-        rest = rest.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("label", F.coalesce("label", "id"))
-        several = rest.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-        open_ = join_groups(rest, several.select("bucket"), ["bucket"]).select("bucket", "id", "weight", "label").checkpoint()
-        leaders_per_bucket *= 2
-    if links is None:
-        classes = members.withColumn("class_id", F.col("first"))
-    else:
-        labels = labels.select(F.col("node").alias("first"), "label")
-        classes = members.join(labels, "first", "left").withColumn("class_id", F.coalesce("label", "first"))
+    leaders = (
+        buckets.join(weight, "id")
+        .groupBy("bucket")
+        .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("best"))
+        .select("bucket", (-F.col("best.id")).alias("leader"))
+    )
+    pairs = join_groups(buckets, leaders, ["bucket"]).where("id != leader")
+    pairs = pairs.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+    links = _similar(pairs, sequences, least).checkpoint()
+    labels = components(links).withColumnRenamed("node", "id")
+    labelled = buckets.join(labels, "id", "left").select("bucket", "id", F.coalesce("label", "id").alias("label")).checkpoint()
+    more = _across_classes(labelled, sequences, least).checkpoint()
+    labels = components(links.unionByName(more)).select(F.col("node").alias("first"), "label")
+    classes = members.join(labels, "first", "left").withColumn("class_id", F.coalesce("label", "first"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return join_groups(classes, sizes, ["class_id"]).select(
         F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")

@@ -15,11 +15,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from signalmart.llm import near_dedup
+from signalmart.llm import words as W
 from signalmart.llm.components import components
 from signalmart.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
 from signalmart.llm.language_id import UNKNOWN, fit, identify_language
 from signalmart.llm.mixing import draw, fit_rates
-from signalmart.llm.near_dedup import near_duplicates, similarity
+from signalmart.llm.near_dedup import near_duplicates, shingles, similarity
 from signalmart.llm.packing import pack, piece_lengths
 from signalmart.llm.substring_dedup import remove_repeats
 from signalmart.llm.token_counts import byte_encoder, count_section_tokens
@@ -132,6 +134,32 @@ def test_near_duplicates(spark, docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch):
+    """Variants of one text, most of them about as far apart as the least similarity, in one block and in many."""
+    rng, base, rows = random.Random(5), _words(200, 6), []
+    for i in range(150):
+        text = list(base)
+        for at in rng.sample(range(200), rng.randint(1, 7)):
+            text[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(text)))
+    data = [text.encode() for _, text in rows]
+    offsets = np.cumsum([0, *map(len, data)])
+    runs, first = shingles(W.split(np.frombuffer(b"".join(data), np.uint8), offsets, W.NOT_ALPHANUMERIC))
+    texts = [runs[a:b] for a, b in zip(first[:-1], first[1:])]
+    expected = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if expected[a] != expected[b] and similarity(texts[a], texts[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert 1 < len(set(expected)) < len(rows)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_bytes in (near_dedup.BLOCK_BYTES, 20_000):
+        monkeypatch.setattr(near_dedup, "BLOCK_BYTES", block_bytes)
+        got = {r.doc_id: r.class_id for r in near_duplicates(table).collect()}
+        assert [got[i] for i in range(len(rows))] == expected
+
+
 def test_similarity_respects_order():
     a = np.arange(100, dtype=np.uint32)
     assert similarity(a, a) == 1.0
