@@ -74,23 +74,21 @@ def screen_caveats(sizing: DataFrame) -> DataFrame:
     return sizing.where(F.col("sizing_caveat") != config.OK)
 
 
-def ticker_lookup(watchlist: DataFrame, scores: DataFrame, requests: DataFrame) -> DataFrame:
+def ticker_lookup(scores: DataFrame, requests: DataFrame) -> DataFrame:
     """Current signal and scored history per requested code, saying plainly when one is unknown.
 
-    ``requests`` has a ``ticker`` column, compared exactly. Nothing is filled
-    in for an unknown code: it is reported with ``found`` false and nulls.
+    ``requests`` has a ``ticker`` column, compared exactly. The current signal is
+    that of the newest scored row. Nothing is filled in for an unknown code: it is
+    reported with ``found`` false and nulls.
     """
     wanted = requests.select("ticker").where(F.col("ticker").isNotNull()).distinct()
-    history = scores.groupBy("ticker").agg(F.count(F.lit(1)).alias("history_rows"))
-    current = watchlist.select("ticker", "trade_date", "score", "signal_label", F.lit(True).alias("_found"))
-    rows = wanted.join(current, "ticker", "left").join(history, "ticker", "left")
-    return rows.select(
+    newest = F.max_by(F.struct("trade_date", "score", "signal_label"), "trade_date")
+    history = scores.groupBy("ticker").agg(F.count(F.lit(1)).alias("history_rows"), newest.alias("_newest"))
+    return wanted.join(history, "ticker", "left").select(
         "ticker",
-        F.coalesce(F.col("_found"), F.lit(False)).alias("found"),
+        F.col("history_rows").isNotNull().alias("found"),
         F.coalesce(F.col("history_rows"), F.lit(0)).cast("bigint").alias("history_rows"),
-        "trade_date",
-        "score",
-        "signal_label",
+        "_newest.*",
     )
 
 

@@ -111,11 +111,19 @@ def one_issuer_per_ticker(issuers: DataFrame) -> DataFrame:
     )
 
 
-def one_label_per_day(labels: DataFrame) -> DataFrame:
-    """Upstream labels per (ticker, trade_date); with repeats, the smallest pair."""
+def with_day_labels(latest: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the upstream labels of each ticker's latest day; with repeats, the smallest pair.
+
+    ``latest`` has one row per ticker. Only labels of its days are grouped, not
+    their whole history.
+    """
     pair = F.struct("source_signal", "source_smart_money_label")
-    return labels.groupBy("ticker", "trade_date").agg(F.min(pair).alias("_l")).select(
-        "ticker", "trade_date", "_l.source_signal", "_l.source_smart_money_label"
+    row = F.struct(*[c for c in latest.columns if c != "ticker"])
+    return (
+        latest.join(labels.select("ticker", "trade_date", pair.alias("_pair")), ["ticker", "trade_date"], "left")
+        .groupBy("ticker")
+        .agg(F.first(row).alias("_row"), F.min("_pair").alias("_pair"))
+        .select("ticker", "_row.*", "_pair.*")
     )
 
 
@@ -138,12 +146,10 @@ WATCHLIST_COLUMNS = [
 def watchlist(latest: DataFrame, issuers: DataFrame, labels: DataFrame) -> DataFrame:
     """Each ticker's latest score and label with issuer name, sector and same-day upstream labels.
 
-    The latest row is taken before joining, and both joins look up a table
-    reduced to one row per key, so the view keeps one row per ticker.
+    The latest row is taken before joining, and both joins end with one row per
+    key, so the view keeps one row per ticker.
     """
-    rows = latest.join(one_issuer_per_ticker(issuers), "ticker", "left").join(
-        one_label_per_day(labels), ["ticker", "trade_date"], "left"
-    )
+    rows = with_day_labels(latest, labels).join(one_issuer_per_ticker(issuers), "ticker", "left")
     return rows.withColumn("ret_20d_pct", round_half_away(F.lit(100.0) * F.col("ret_20d"), 2)).select(
         *WATCHLIST_COLUMNS
     )

@@ -306,7 +306,7 @@ def screen_caveats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticker_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return SC.ticker_lookup(m.watchlist, m.scores, m.listed_codes)
+    return SC.ticker_lookup(m.scores, m.listed_codes)
 
 
 # Metric queries.

@@ -275,3 +275,30 @@ def test_new_accumulation_lists_only_fresh_entrants(spark):
         ("EEEE", d(2026, 2, 5), "ACCUMULATION", 72.0, d(2026, 1, 5), "DISTRIBUTION"),
         ("FFFF", d(2026, 3, 9), "ACCUMULATION", 72.0, None, None),
     ]
+
+
+BROKER_SIZING_CASES = [
+    # ticker, score, label, vol_20d | n_obs, win_rate, payoff, kelly_full, suggested_weight
+    ("AAAA", 90.0, "WIN", 0.02, 200, 0.6, 2.0, 0.4, 0.1),
+    ("BBBB", 80.0, "WIN", 0.06, 200, 0.6, 2.0, 0.4, 0.05),
+    ("CCCC", 70.0, "FEW", 0.02, 80, 0.5, 1.2, 0.0833, 0.0104),
+    ("DDDD", 70.0, "LOSE", 0.02, 300, 0.3, 1.0, 0.0, 0.0),
+    ("EEEE", 60.0, "ONLY_WINS", None, 3, 1.0, None, 0.0, 0.0),
+]
+
+
+def test_broker_sizing_cases(spark):
+    """The newest row of each ticker counts, labels without an edge are left out, and the best scores come first."""
+    rows = [(c[0], D(2026, 8, 5), c[1], c[2], c[3]) for c in BROKER_SIZING_CASES]
+    rows += [("AAAA", D(2026, 8, 4), 99.0, "LOSE", 0.5), ("FFFF", D(2026, 8, 5), 95.0, "UNMEASURED", 0.02)]
+    rows += [(f"Z{i}", D(2026, 8, 5), float(i), "LOSE", 0.02) for i in range(6)]
+    scores = spark.createDataFrame(rows, "ticker string, trade_date date, score double, signal_label string, vol_20d double")
+    others = [F.lit(None).cast("string").alias(c) for c in B.BROKER_SCORE_COLUMNS if c not in scores.columns]
+    edge = spark.createDataFrame(
+        [("WIN", 200, 0.6, 0.1, 0.05), ("FEW", 80, 0.5, 0.06, 0.05), ("LOSE", 300, 0.3, 0.05, 0.05), ("ONLY_WINS", 3, 1.0, 0.1, None)],
+        "signal_label string, n_obs bigint, win_rate double, avg_win double, avg_loss double",
+    )
+    got = B.broker_position_sizing(scores.select("*", *others), edge).collect()
+    assert [r.ticker for r in got] == [c[0] for c in BROKER_SIZING_CASES] + ["Z5", "Z4", "Z3"]
+    for row, case in zip(got, BROKER_SIZING_CASES):
+        assert (row.n_obs, row.win_rate, row.payoff, row.kelly_full, row.suggested_weight) == pytest.approx(case[4:]), case

@@ -48,7 +48,7 @@ def _check(spark, source_dir: str, name: str) -> None:
 
 def test_every_exact_job_has_reference_sql():
     catalog = {n for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__}
-    by_cases = {"load_landed_files", "nightly_refresh", *(f"parse_landed_{kind}" for kind in ("expert_scores", "stock_scores", "issuers"))}
+    by_cases = {"broker_position_sizing", "refresh_broker_model", "load_landed_files", "nightly_refresh", *(f"parse_landed_{kind}" for kind in ("expert_scores", "stock_scores", "issuers"))}
     assert catalog - set(JOBS) == {"signal_edge_approx", *by_cases}
 
 
@@ -62,7 +62,7 @@ def test_matches_reference_on_dirty_tables(spark, odd, name):
     _check(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ["scores", "position_sizing", "broker_position_sizing", "walk_forward_edge", "screen_new_accumulation"])
+@pytest.mark.parametrize("name", ["scores", "position_sizing", "walk_forward_edge", "screen_new_accumulation"])
 def test_matches_reference_medium(spark, medium, name):
     _check(spark, medium, name)
 
