@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from signalmart.operators import agreement
 from signalmart.operators import brokers as B
 from signalmart.operators import edge as E
 from signalmart.operators import factors as FA
@@ -20,6 +21,7 @@ from signalmart.operators import screens as SC
 from signalmart.operators import sizing as Z
 from signalmart.plans import refresh as R
 from signalmart.plans.model import BrokerModel, FactorModel
+from signalmart.session import shared_dir
 from signalmart.sources import landed as LF
 from signalmart.sources.sinks import publish_view
 from signalmart.sources.tables import Sources
@@ -373,6 +375,11 @@ def broker_position_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return BrokerModel(spark, source_dir).sizing
 
 
+def proxy_vs_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return agreement.proxy_vs_flow(FactorModel(spark, source_dir).scores, BrokerModel(spark, source_dir).scores)
+
+
 # End-to-end refreshes.
 
 
