@@ -25,9 +25,10 @@ def proxy_vs_flow(factor: DataFrame, broker: DataFrame) -> DataFrame:
     both = rows.where("_in_f = 1 AND _in_b = 1")
     ranked = _average_ranks(_average_ranks(both, "_f", "_rank_f"), "_b", "_rank_b")
     varied = (F.min("_f") < F.max("_f")) & (F.min("_b") < F.max("_b"))
+    correlation = F.covar_pop("_rank_f", "_rank_b") / (F.stddev_pop("_rank_f") * F.stddev_pop("_rank_b"))
     agreement = ranked.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("n_both"),
-        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("_rank_f", "_rank_b")))).alias("rank_corr"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), correlation))).alias("rank_corr"),
         F.avg((F.col("_label_f") == F.col("_label_b")).cast("int")).alias("same_label_share"),
     )
     counts = rows.groupBy("trade_date").agg(F.count("_in_f").alias("n_factor"), F.count("_in_b").alias("n_broker"))
