@@ -39,6 +39,23 @@ def test_rare_toxic_documents_all_go(mix_stage, every):
     assert set(mix_stage(rows)) == {i for i in range(10_000) if i % every}
 
 
+@pytest.mark.parametrize("good_share", [0.02, 0.5, 0.98])
+def test_good_and_poor_text_reach_their_weights_by_repeats(mix_stage, good_share):
+    rng, rows = np.random.default_rng(3), []
+    for i in range(10_000):
+        good = rng.uniform(0.9, 0.98) if rng.random() < good_share else rng.uniform(0.01, 0.08)
+        rows.append((i, int(rng.integers(50, 500)), [good, 0.99 - good, 0.01]))
+    drawn = mix_stage(rows)
+    assert len(drawn) == len(rows)
+    tokens = [sum(n * drawn[i] for i, n, p in rows if (p[0] > 0.5) == good) for good in (True, False)]
+    assert tokens[0] / sum(tokens) == pytest.approx(0.80 / 0.95, abs=0.01)
+
+
+def test_a_domain_without_documents_leaves_the_others_as_they_are(mix_stage):
+    assert mix_stage([(i, 10, [0.1, 0.8, 0.1]) for i in range(20)]) == dict.fromkeys(range(20), 1)
+    assert mix_stage([(i, 10, [0.1, 0.1, 0.8]) for i in range(20)]) == {}
+
+
 def test_a_rare_domain_is_learnt_from_a_small_sample(spark):
     rng, rows = random.Random(2), []
     for i in range(4000):
