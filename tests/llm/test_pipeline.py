@@ -67,3 +67,9 @@ def test_a_rare_domain_is_learnt_from_a_small_sample(spark):
     found = domain_posteriors(docs, model, tokenizer("word_bpe_49k.json")).where("posteriors[2] >= 0.5").collect()
     assert model.domains == DOMAINS
     assert {r["doc_id"] for r in found} == set(range(0, 4000, 100))
+
+
+def test_texts_stay_where_no_language_is_labelled(spark, small):
+    texts = ["some words", "Ünï", "中文", "12 + 3", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small).collect()} == {0, 1, 2}
