@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmart.llm.alignment import align
 from signalmart.llm.exact_dedup import duplicate_groups
+from signalmart.llm.grid_join import near_vectors
 from signalmart.llm.language_id import fit, identify_language
 from signalmart.llm.mixing import fit_domains, mix
 from signalmart.llm.near_dedup import near_duplicates
@@ -17,6 +19,7 @@ from signalmart.llm.substring_dedup import remove_repeats
 from signalmart.llm.token_counts import count_section_tokens
 from signalmart.llm.url_filters import judge_urls
 from signalmart.llm.warc import read_archive, write_archive
+from signalmart.llm.whitening import whiten
 
 #: Sites and sections with a standing decision: (host, path, verdict).
 URL_RULES = [
@@ -103,3 +106,18 @@ def mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     model = fit_domains(docs, labelled_domains(spark, source_dir))
     return mix(docs, model, DOMAIN_WEIGHTS, tokenizer("word_bpe_49k.json"))
+
+
+def linked_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every vector's near duplicates, at a cosine of 0.9 and more, and name the one of each component that stays."""
+    return near_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare two tokenizers on every document, to carry token-level data from one vocabulary to the other."""
+    return align(_table(spark, source_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 16 leading components of every vector, uncorrelated and scaled to variance one."""
+    return whiten(_table(spark, source_dir, "embeddings"))
