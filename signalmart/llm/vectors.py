@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ADDERS = 8
+
 
 def is_finite(vector_col: str) -> Column:
     """Whether a vector is there and has entries that are all numbers, none null, infinite or NaN."""
@@ -27,18 +29,22 @@ def sum_over_rows(vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray
     """The sum of ``measure`` over all rows of the one list column in ``vectors``.
 
     ``measure`` turns a matrix of some rows into a flat array of fixed length. Each
-    task adds up its own; Spark adds those by position, so the driver gets that one array.
+    task adds up its own rows to one such array, ``ADDERS`` tasks add up those, and the driver gets one array from each.
     Without rows the result is empty.
     """
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if batch.num_rows:
-                part = measure(as_matrix(batch.column(0)))
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
-
-    sums = vectors.mapInArrow(partial, f"at long, value {kind}").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
-    return sums.sort_by("at")["value"].to_numpy()
+    def add(measure: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if batch.num_rows:
+                    part = measure(as_matrix(batch.column(0)))
+                    total = part if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], ["total"])
+
+        return run
+
+    schema = f"total array<{kind}>"
+    totals = vectors.mapInArrow(add(measure), schema).repartition(ADDERS).mapInArrow(add(lambda part: part.sum(axis=0)), schema).toArrow()
+    return as_matrix(totals["total"]).sum(axis=0) if totals.num_rows else np.zeros(0)
