@@ -1,20 +1,14 @@
 """Exact cross-sectional ranks and medians that survive a hot group.
 
-A percent rank or a median over a group needs the group in sorted order. The
-direct way, a window partitioned by the group, sorts each group in one task,
-so a group holding a third of all rows becomes one huge task. The bucketed
-way used here splits every group into value ranges first:
-
-1. approximate quantiles per group (a mergeable sketch, so partial
-   aggregation absorbs a hot group) give range bounds;
-2. each row's range is the number of bounds below its value, so equal values
-   always share a range and ties stay exact;
-3. a small table of row counts per (group, range) gives each range's offset,
-   the number of rows of its group in lower ranges;
-4. the rank inside a range plus its offset is the exact rank in the group.
-
-Only step 4 sorts rows, and it sorts one range at a time. The approximate
-quantiles only decide how evenly the work is split, never the result.
+A percent rank needs a group's values in order. Full rows are never sorted for it.
+Rows of one input partition that share a value become one narrow row with their
+number, so a day on which every ticker has the same value is a handful of rows. A running
+sum of these numbers in value order gives the rank, and a narrow table of ranks is joined
+back to the rows by their key.
+
+A median splits each group into value ranges first: approximate quantiles give the bounds, a
+small table of row counts tells which ranges hold the middle positions, and only those are
+sorted. The approximate quantiles decide how evenly the work is split, never the result.
 """
 
 from __future__ import annotations
@@ -29,8 +23,7 @@ from signalmart.session import shared_dir
 
 DIRECT = "window"
 BUCKETED = "bucketed"
-
-DEFAULT_RANGES = 64
+COUNTED = "counted"
 
 
 @dataclass(frozen=True)
@@ -50,9 +43,8 @@ def percent_ranks(
     df: DataFrame,
     group: Sequence[str],
     specs: Sequence[RankSpec],
-    strategy: str = BUCKETED,
-    ranges: int = DEFAULT_RANGES,
-    few_groups: bool = True,
+    row_key: Sequence[str] = ("ticker",),
+    strategy: str = COUNTED,
 ) -> DataFrame:
     """Add one percent-rank column per spec, ranking rows within ``group``.
 
@@ -60,17 +52,36 @@ def percent_ranks(
     value divided by (n - 1), and 0 for a group of one row. A null counts as
     larger than every value and nulls tie, so a null ranks highest.
 
-    ``few_groups`` states that the number of groups is bounded (for example
-    trading days), which lets the per-group bounds and offsets be broadcast.
+    ``row_key`` tells the rows of a group apart. The direct strategy, a plain window,
+    sorts each group's full rows in one task and is there for comparison.
     """
     if strategy == DIRECT:
         for spec in specs:
             w = Window.partitionBy(*group).orderBy(spec.key().asc_nulls_last())
             df = df.withColumn(spec.out, F.percent_rank().over(w))
         return df
-    if strategy != BUCKETED:
+    if strategy != COUNTED:
         raise ValueError(f"unknown ranking strategy {strategy!r}")
-    return _bucketed_ranks(df, list(group), list(specs), ranges, few_groups)
+    keys = [*group, *row_key]
+    values = F.array(*[F.struct(F.lit(i).alias("_spec"), s.key().isNull().alias("_last"), s.key().alias("_value")) for i, s in enumerate(specs)])
+    held = (
+        df.select(*keys, F.spark_partition_id().alias("_part"), F.explode(values).alias("_v"))
+        .groupBy(*group, "_v._spec", "_v._last", "_v._value", "_part")
+        .agg(F.collect_list(F.struct(*row_key)).alias("_rows"), F.count(F.lit(1)).alias("_n"))
+    )
+    in_order = Window.partitionBy(*group, "_spec").orderBy("_last", "_value")
+    up_to = F.sum("_n").over(in_order)
+    ties = F.sum("_n").over(Window.partitionBy(*group, "_spec", "_last", "_value"))
+    others = F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - F.lit(1)
+    rank = F.coalesce(F.try_divide((up_to - ties).cast("double"), others.cast("double")), F.lit(0.0))
+    ranked = held.select(*group, "_spec", "_rows", rank.alias("_rank"))
+    ranks = (
+        ranked.select(*group, "_spec", "_rank", F.explode("_rows").alias("_row"))
+        .select(*group, "_row.*", "_spec", "_rank")
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(F.col("_spec") == i, F.col("_rank"))).alias(s.out) for i, s in enumerate(specs)])
+    )
+    return df.join(ranks, keys)
 
 
 def _small(df: DataFrame, few_groups: bool) -> DataFrame:
@@ -116,25 +127,6 @@ def _range_offsets(df: DataFrame, group: list[str], n_keys: int, weight: Column)
     )
 
 
-def _bucketed_ranks(df: DataFrame, group: list[str], specs: list[RankSpec], ranges: int, few_groups: bool) -> DataFrame:
-    keys = [f"_rank_key{i}" for i in range(len(specs))]
-    keyed = _materialise(
-        _assign_ranges(df.withColumns({k: s.key() for k, s in zip(keys, specs)}), group, keys, ranges, few_groups)
-    )
-    offsets = _range_offsets(keyed, group, len(specs), F.lit(1))
-    out = keyed
-    for i, (key, spec) in enumerate(zip(keys, specs)):
-        off = offsets.where(F.col("_k") == i).select(
-            *group, F.col("_range").alias(f"_range{i}"), F.col("_off").alias("_off"), F.col("_n").alias("_n")
-        )
-        local = F.rank().over(Window.partitionBy(*group, f"_range{i}").orderBy(F.col(key).asc_nulls_last()))
-        rank = F.when(F.col("_n") == 1, F.lit(0.0)).otherwise(
-            (F.col("_off") + local - F.lit(1)).cast("double") / (F.col("_n") - F.lit(1)).cast("double")
-        )
-        out = out.join(_small(off, few_groups), [*group, f"_range{i}"]).withColumn(spec.out, rank).drop("_off", "_n")
-    return out.drop(*keys, *[f"_range{i}" for i in range(len(specs))])
-
-
 def exact_median(
     df: DataFrame,
     group: Sequence[str],

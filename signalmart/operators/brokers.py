@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config
 from signalmart.functions.numeric import growth, ratio, round_half_away
-from signalmart.functions.ranking import BUCKETED
+from signalmart.functions.ranking import COUNTED
 from signalmart.functions.windows import trailing
 from signalmart.operators import factors as FA
 from signalmart.operators.features import with_price_features
@@ -231,7 +231,7 @@ def broker_scores(
     persistence: DataFrame,
     features: DataFrame,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
-    strategy: str = BUCKETED,
+    strategy: str = COUNTED,
 ) -> DataFrame:
     """Rank intensity, concentration, leader persistence and quietness per day; blend and label.
 
@@ -275,7 +275,7 @@ def broker_scores_from_panel(
     panel: DataFrame,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
     price_cfg: config.ModelConfig = config.DEFAULT,
-    strategy: str = BUCKETED,
+    strategy: str = COUNTED,
 ) -> DataFrame:
     """Broker scores from a broker-price panel, with every ticker window on one partitioning.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from signalmart import config
 from signalmart.functions.numeric import ratio, share
 from signalmart.functions.ranking import BUCKETED, exact_median
+from signalmart.operators.factors import WINDOW_END
 
 RET = "fwd_ret_20d"
 
@@ -78,27 +79,20 @@ def edge_by_sector(scores: DataFrame, issuers: DataFrame) -> DataFrame:
     return obs.groupBy("sector", "signal_label").agg(*edge_measures(), F.avg(RET).alias("avg_fwd_ret_20d"))
 
 
-def walk_forward_edge(
-    scores: DataFrame, prices: DataFrame, labels: Sequence[str] = config.LABELS, horizon: int = 20
-) -> DataFrame:
+def walk_forward_edge(scores: DataFrame, labels: Sequence[str] = config.LABELS) -> DataFrame:
     """Each label's edge as known on each scored date, from closed forward windows only.
 
-    An observation's window closes on the date of its ticker's price row
-    ``horizon`` rows later; it counts for an as-of date strictly after that.
+    An observation's window closes on its ``fwd_end_date``; it counts for an as-of date
+    strictly after that.
     Observations are aggregated per (label, close date), and one ordered pass
     per label accumulates them: as-of rows sort before the close dates they
     equal, so a running sum at an as-of row holds exactly the windows closed
     before it. The per-label timeline has one row per calendar date, so no
     row-level pairs are formed.
     """
-    closes = prices.select(
-        "ticker",
-        "trade_date",
-        F.lead("trade_date", horizon).over(Window.partitionBy("ticker").orderBy("trade_date")).alias("_end"),
-    )
-    obs = _observations(scores).join(closes, ["ticker", "trade_date"]).where(F.col("_end").isNotNull())
+    obs = _observations(scores).where(F.col(WINDOW_END).isNotNull())
     r = F.col(RET)
-    events = obs.groupBy("signal_label", F.col("_end").alias("_day")).agg(
+    events = obs.groupBy("signal_label", F.col(WINDOW_END).alias("_day")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.when(r > 0, 1).otherwise(0)).alias("_wins"),
         F.sum(F.when(r > 0, r)).alias("_win_sum"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config, schemas
 from signalmart.functions.numeric import exact_mean
-from signalmart.functions.windows import trailing
+from signalmart.functions.windows import by_ticker, trailing
 from signalmart.operators.features import _horizon_columns, price_features, with_price_features
 from signalmart.sources import loads as L
 
@@ -162,12 +162,19 @@ def price_factor_panel(
     return grouped.where(F.col(BAR).isNotNull()).select("ticker", "trade_date", *bar_columns(), *SCORES)
 
 
-def signals_from_panel(panel: DataFrame, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
-    """The signal table from a price-factor panel, every window on one ticker partitioning."""
+WINDOW_END = "fwd_end_date"
+
+
+def signals_from_panel(panel: DataFrame, cfg: config.ModelConfig = config.DEFAULT, window_end: bool = False) -> DataFrame:
+    """The signal table from a price-factor panel, every window on one ticker partitioning.
+
+    ``window_end`` adds the date on which each row's longest forward window closes.
+    """
     flag = F.when(F.col("accumulation_score") > F.col("distribution_score"), F.lit(1)).otherwise(F.lit(0))
     attached = with_price_features(panel, cfg).withColumn("net_accum_day", flag.cast("int"))
     rolled = _rolled(attached, cfg.window)
-    return rolled.select(*SIGNAL_COLUMNS[:-4], *_horizon_columns()).select(*SIGNAL_COLUMNS)
+    ends = [F.lead("trade_date", max(cfg.leads)).over(by_ticker()).alias(WINDOW_END)] if window_end else []
+    return rolled.select(*SIGNAL_COLUMNS[:-4], *_horizon_columns(), *ends).select(*SIGNAL_COLUMNS, *([WINDOW_END] if ends else []))
 
 
 def eligible_universe(signals: DataFrame, floor: float = config.DEFAULT.liquidity_floor) -> DataFrame:

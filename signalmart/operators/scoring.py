@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalmart import config
 from signalmart.functions.numeric import round_half_away
-from signalmart.functions.ranking import BUCKETED, RankSpec, percent_ranks
+from signalmart.functions.ranking import COUNTED, RankSpec, percent_ranks
 from signalmart.operators.factors import eligible_universe
 
 SCORE_COLUMNS = [
@@ -33,13 +33,9 @@ SCORE_COLUMNS = [
 
 
 def rank_factors(
-    df: DataFrame, score: config.ScoreConfig, strategy: str = BUCKETED
+    df: DataFrame, score: config.ScoreConfig, strategy: str = COUNTED
 ) -> DataFrame:
-    """Add one percent-rank column per factor, ranked within each trade date, nulls highest.
-
-    Trading days are bounded by the calendar, so per-day tables are small
-    enough to broadcast.
-    """
+    """Add one percent-rank column per factor, ranked within each trade date, nulls highest."""
     specs = [RankSpec(f.name, f.column, f.negate) for f in score.factors]
     return percent_ranks(df, ["trade_date"], specs, strategy=strategy)
 
@@ -72,7 +68,7 @@ def blend(ranked: DataFrame, score: config.ScoreConfig) -> DataFrame:
 
 
 def cross_section_ranks(
-    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
+    eligible: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = COUNTED
 ) -> DataFrame:
     """Per-date percent ranks of accumulation, anti-distribution, persistence and quietness."""
     ranked = rank_factors(eligible, cfg.score, strategy)
@@ -85,7 +81,7 @@ def composite_score(ranks: DataFrame, cfg: config.ModelConfig = config.DEFAULT)
 
 
 def scored(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = COUNTED
 ) -> DataFrame:
     """Eligible signal rows with rank columns, ``_raw``, score and label (internal)."""
     eligible = eligible_universe(signals, cfg.liquidity_floor)
@@ -93,14 +89,14 @@ def scored(
 
 
 def scores(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = COUNTED
 ) -> DataFrame:
     """The scored table: eligible ticker-days with score, label and the returns used for edge."""
     return scored(signals, cfg, strategy).select(*SCORE_COLUMNS)
 
 
 def explain_score(
-    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = BUCKETED
+    signals: DataFrame, cfg: config.ModelConfig = config.DEFAULT, strategy: str = COUNTED
 ) -> DataFrame:
     """Split each score into the weighted contributions of its ranks.
 

@@ -47,13 +47,17 @@ def kelly_fraction(latest: DataFrame, edge: DataFrame) -> DataFrame:
     )
 
 
-def suggested_weight(k: Column, n_obs: Column, vol: Column, sizing: config.SizingConfig) -> Column:
-    """Capped fractional Kelly, 4 places; 0 when Kelly is null. Clipped before capping."""
+def capped_weight(k: Column, n_obs: Column, vol: Column, sizing: config.SizingConfig) -> Column:
+    """Capped fractional Kelly, unrounded; 0 when Kelly is null. Clipped before capping."""
     thin = F.when(n_obs < F.lit(sizing.haircut_below_obs), F.lit(0.5)).otherwise(F.lit(1.0))
     volatile = F.when(vol > F.lit(sizing.high_volatility), F.lit(0.5)).otherwise(F.lit(1.0))
     raw = F.greatest(k, F.lit(0.0)) * F.lit(sizing.kelly_fraction) * thin * volatile
-    capped = F.least(raw, F.lit(sizing.weight_cap))
-    return F.coalesce(round_half_away(capped, 4), F.lit(0.0))
+    return F.coalesce(F.least(raw, F.lit(sizing.weight_cap)), F.lit(0.0))
+
+
+def suggested_weight(k: Column, n_obs: Column, vol: Column, sizing: config.SizingConfig) -> Column:
+    """:func:`capped_weight`, rounded to 4 places."""
+    return round_half_away(capped_weight(k, n_obs, vol, sizing), 4)
 
 
 def sizing_caveat(k: Column, n_obs: Column, vol: Column, sizing: config.SizingConfig) -> Column:

@@ -14,6 +14,7 @@ from signalmart.operators import brokers as B
 from signalmart.operators import edge as E
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
+from signalmart.operators import hindsight as H
 from signalmart.operators import metrics as M
 from signalmart.operators import quality as Q
 from signalmart.operators import scoring as S
@@ -235,8 +236,17 @@ def edge_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def walk_forward_edge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.walk_forward_edge(FactorModel(spark, source_dir).scored_rows)
+
+
+def backtest_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FactorModel(spark, source_dir)
+    return H.backtest_sizing(m.scored_rows, E.walk_forward_edge(m.scored_rows), m.cfg.sizing)
+
+
+def fit_factor_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return E.walk_forward_edge(m.scores, m.prices)
+    return H.fit_factor_weights(m.scored_rows, m.cfg.score)
 
 
 def bucket_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -308,7 +318,7 @@ def screen_caveats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ticker_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
-    return SC.ticker_lookup(m.scores, m.listed_codes)
+    return SC.ticker_lookup(m.stored_scores, m.listed_codes)
 
 
 # Metric queries.

@@ -1,7 +1,9 @@
 """Lazy wiring of both models from one source folder.
 
-Nothing here runs a job: each property declares a DataFrame, and Spark only
-plans and executes the ones a caller actually uses.
+Each property declares a DataFrame, and Spark only plans and executes the ones a
+caller uses. Tables that need the scores more than once (edge, sizing and what follows)
+read ``stored_scores``, which runs a job: it computes the scores once and keeps them in the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,10 +20,17 @@ from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
 from signalmart.operators import scoring as S
 from signalmart.operators import sizing as Z
+from signalmart.session import shared_dir
 from signalmart.sources import loads as L
 from signalmart.sources.tables import Sources
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 class FactorModel:
     """The factor model's tables, declared lazily from the source tables."""
 
@@ -80,9 +89,20 @@ class FactorModel:
     def scores(self) -> DataFrame:
         return S.scores(self.signals, self.cfg)
 
+    @cached_property
+    def stored_scores(self) -> DataFrame:
+        return stored(self.scores)
+
+    @cached_property
+    def scored_rows(self) -> DataFrame:
+        """Scored rows with their ranks and the end of their forward window, stored, for measuring past performance."""
+        signals = FA.signals_from_panel(self.panel, self.cfg, window_end=True)
+        ranks = [f.name for f in self.cfg.score.factors]
+        return stored(S.scored(signals, self.cfg).select(*S.SCORE_COLUMNS, *ranks, FA.WINDOW_END))
+
     @cached_property
     def edge(self) -> DataFrame:
-        return E.signal_edge(self.scores)
+        return E.signal_edge(self.stored_scores)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -90,11 +110,11 @@ class FactorModel:
 
     @cached_property
     def kelly(self) -> DataFrame:
-        return Z.kelly_fraction(self.latest, self.edge)
+        return Z.kelly_fraction(Z.latest_per_ticker(self.stored_scores), self.edge)
 
     @cached_property
     def sizing(self) -> DataFrame:
-        return Z.position_sizing(self.latest, self.edge, self.cfg)
+        return Z.position_sizing(Z.latest_per_ticker(self.stored_scores), self.edge, self.cfg)
 
     @cached_property
     def watchlist(self) -> DataFrame:
@@ -157,4 +177,5 @@ class BrokerModel:
 
     @cached_property
     def sizing(self) -> DataFrame:
-        return B.broker_position_sizing(self.scores, self.edge, self.cfg)
+        scores = stored(self.scores)
+        return B.broker_position_sizing(scores, B.broker_signal_edge(scores), self.cfg)

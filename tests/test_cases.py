@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalmart import config
-from signalmart.functions.ranking import BUCKETED, DIRECT, RankSpec, percent_ranks
+from signalmart.functions.ranking import BUCKETED, COUNTED, DIRECT, RankSpec, percent_ranks
 from signalmart.operators import brokers as B
 from signalmart.operators import edge as E
 from signalmart.operators import factors as FA
@@ -63,19 +63,19 @@ def test_sizing_cases(spark):
             assert kelly[c[0]]["kelly_full"] == pytest.approx(c[6], abs=5e-5), c
 
 
-@pytest.mark.parametrize("strategy", [DIRECT, BUCKETED])
+@pytest.mark.parametrize("strategy", [DIRECT, COUNTED])
 def test_null_ranks_highest_and_ties_share(spark, strategy):
     df = spark.createDataFrame(
         [("A", D(2024, 3, 1), 0.1, 5), ("B", D(2024, 3, 1), 0.2, 5), ("C", D(2024, 3, 1), None, 9)],
         "ticker string, trade_date date, ret_20d double, persist bigint",
     )
     specs = [RankSpec("r_quiet", "ret_20d", negate=True), RankSpec("r_persist", "persist")]
-    rows = by_ticker(percent_ranks(df, ["trade_date"], specs, strategy=strategy, ranges=2).collect())
+    rows = by_ticker(percent_ranks(df, ["trade_date"], specs, strategy=strategy).collect())
     assert [rows[t]["r_quiet"] for t in "ABC"] == [0.5, 0.0, 1.0]
     assert [rows[t]["r_persist"] for t in "ABC"] == [0.0, 0.0, 1.0]
 
 
-def test_bucketed_ranks_equal_window_ranks(spark):
+def test_counted_ranks_equal_window_ranks(spark):
     rows = []
     for i in range(3000):
         day = D(2024, 3, 1 + i % 3) if i % 5 else D(2024, 3, 1)  # one hot day
@@ -84,10 +84,10 @@ def test_bucketed_ranks_equal_window_ranks(spark):
     df = spark.createDataFrame(rows, "ticker string, trade_date date, x double")
     specs = [RankSpec("r", "x"), RankSpec("rn", "x", negate=True)]
     direct = by_ticker(percent_ranks(df, ["trade_date"], specs, strategy=DIRECT).collect())
-    bucketed = by_ticker(percent_ranks(df, ["trade_date"], specs, strategy=BUCKETED, ranges=8).collect())
-    assert direct.keys() == bucketed.keys()
+    counted = by_ticker(percent_ranks(df, ["trade_date"], specs).collect())
+    assert direct.keys() == counted.keys()
     for t, row in direct.items():
-        assert row["r"] == bucketed[t]["r"] and row["rn"] == bucketed[t]["rn"], t
+        assert row["r"] == counted[t]["r"] and row["rn"] == counted[t]["rn"], t
 
 
 def test_lone_ticker_scores_zero_and_distribution(spark):
