@@ -8,6 +8,8 @@ not a large shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +135,12 @@ def dq_broker_coverage(prices: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
+def _findings(counts: DataFrame) -> DataFrame:
+    """One row per column of a one-row table of counts."""
+    each = F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("findings")) for c in counts.columns])
+    return counts.select(F.explode(each).alias("_f")).select("_f.*")
+
+
 def quality_gate(
     prices: DataFrame,
     factors: DataFrame,
@@ -140,31 +148,53 @@ def quality_gate(
     issuers: DataFrame,
     flows: DataFrame,
     brokers: DataFrame,
+    tolerance: float = 0.02,
 ) -> DataFrame:
-    """One finding count per check, seven rows; a count of 0 is reported, never omitted."""
-    coverage = dq_factor_coverage(prices, factors)
-    dupes = dq_duplicate_keys(
-        {
-            "market_data": (prices, ["ticker", "trade_date"]),
-            "expert_scores": (factors, ["ticker", "trade_date"]),
-            "stock_scores": (labels, ["ticker", "trade_date"]),
-            "issuers": (issuers, ["ticker"]),
-        }
-    )
-
-    def count_of(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.lit(name).alias("check_name"), F.count(F.lit(1)).alias("findings"))
+    """One finding count per check, seven rows; a count of 0 is reported, never omitted.
 
+    Each table is read once. The keyed tables are counted per (ticker, date) together, then per
+    ticker, which gives repeated keys, coverage and orphans at one go. Broker rows are summed
+    per ticker-day and per broker code in the same pass.
+    """
+    tables = {"_p": prices, "_f": factors, "_l": labels, "_i": issuers}
+    h, lo, c = F.col("high_price"), F.col("low_price"), F.col("close_price")
+    broken = F.coalesce((h < lo) | (c > h) | (c < lo), F.lit(False)).cast("int")
     parts = [
-        count_of("orphan_tickers", dq_orphan_tickers(prices, issuers)),
-        coverage.select(F.lit("price_ticker_days").alias("check_name"), F.col("price_ticker_days").alias("findings")),
-        coverage.select(F.lit("factor_ticker_days").alias("check_name"), F.col("factor_ticker_days").alias("findings")),
-        count_of("broken_ohlc", broken_ohlc(prices)),
-        count_of("duplicate_keys", dupes),
-        count_of("unmapped_brokers", dq_unmapped_brokers(flows, brokers)),
-        count_of("imbalanced_flow_days", dq_flow_imbalance(flows)),
+        df.select(
+            "ticker",
+            (F.col("trade_date") if "trade_date" in df.columns else F.lit(None).cast("date")).alias("trade_date"),
+            F.lit(side).alias("_side"),
+            (broken if side == "_p" else F.lit(0)).alias("_broken"),
+        )
+        for side, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check_name", F.col("findings").cast("bigint"))
+    rows = reduce(DataFrame.unionByName, parts)
+    keys = rows.groupBy("ticker", "trade_date").agg(
+        *[F.count_if(F.col("_side") == side).alias(side) for side in tables], F.sum("_broken").alias("_broken")
+    )
+    priced = (F.col("_p") > 0) & F.col("ticker").isNotNull() & F.col("trade_date").isNotNull()
+    tickers = keys.groupBy("ticker").agg(
+        (F.max(F.col("_p") > 0) & ~F.max(F.col("_i") > 0)).alias("_orphan"),
+        F.count_if(priced).alias("_days"),
+        F.count_if(priced & (F.col("_f") > 0)).alias("_covered"),
+        F.sum("_broken").alias("_broken"),
+        F.sum(sum((F.col(side) > 1).cast("int") for side in tables)).alias("_repeated"),
+    )
+    keyed = tickers.agg(
+        F.count_if("_orphan").alias("orphan_tickers"),
+        F.coalesce(F.sum("_days"), F.lit(0)).alias("price_ticker_days"),
+        F.coalesce(F.sum("_covered"), F.lit(0)).alias("factor_ticker_days"),
+        F.coalesce(F.sum("_broken"), F.lit(0)).alias("broken_ohlc"),
+        F.coalesce(F.sum("_repeated"), F.lit(0)).alias("duplicate_keys"),
+    )
+    day, code = [F.col("ticker"), F.col("trade_date")], [F.col("broker_code")]
+    sums = flows.groupingSets([day, code], *day, *code).agg(
+        F.grouping("broker_code").alias("_is_day"), F.sum("buy_value").alias("_buy"), F.sum("sell_value").alias("_sell")
+    )
+    known = brokers.select(F.col("broker_code").alias("_known")).distinct()
+    uneven = F.abs(ratio(F.col("_buy") - F.col("_sell"), "_buy")) > F.lit(tolerance)
+    flow = sums.join(known, F.col("broker_code") == F.col("_known"), "left").agg(
+        F.count_if((F.col("_is_day") == 0) & F.col("_known").isNull()).alias("unmapped_brokers"),
+        F.count_if((F.col("_is_day") == 1) & uneven).alias("imbalanced_flow_days"),
+    )
+    return _findings(keyed).unionByName(_findings(flow))

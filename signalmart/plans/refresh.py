@@ -1,14 +1,12 @@
-"""Full rebuilds of both models, with atomic table replacement and safe restarts.
+"""Full rebuilds of both models, each table replaced as a whole.
 
 Each run rebuilds every table from the whole input, as a new session also
 changes the forward returns, and so the edge, of earlier rows. Each step reads
-the committed output of the step before it, so a table's lineage is cut at
+the written output of the step before it, so a table's lineage is cut at
 every stage and a lost executor recomputes one stage, not the whole chain.
 
-A resumed run fingerprints its inputs, settings and code, and reuses every table
-that a stopped run already committed from the same ones; a table caught half written was
-never committed, so it is written again. Readers only ever see committed
-versions: the previous complete table or the new one.
+A run that stopped part way is simply started again: it replaces every table, and readers
+only ever see complete ones.
 """
 
 from __future__ import annotations
@@ -30,39 +28,25 @@ from signalmart.plans.model import FactorModel
 from signalmart.session import warehouse_for
 from signalmart.sources import landed as LF
 from signalmart.sources import loads as L
-from signalmart.sources.sinks import TableStore, fingerprint, new_run_id, publish_view
-from signalmart.sources.tables import Sources, table_path
-from signalmart.streaming.batchlog import code_digest
-
-FACTOR_SOURCES = ("market_data", "expert_scores", "stock_scores", "listed_stocks", "issuer_overrides")
-BROKER_SOURCES = ("broker_summary", "brokers", "market_data")
-GATE_SOURCES = (*FACTOR_SOURCES, "broker_summary", "brokers")
+from signalmart.sources.sinks import TableStore, publish_view
+from signalmart.sources.tables import Sources
 
 Progress = Callable[[str], None]
 
 
 class _Steps:
-    """Writes one run's tables, reusing committed ones when resuming."""
+    """Writes one run's tables and reports each once it is in place."""
 
-    def __init__(self, store: TableStore, fp: str, resume: bool, progress: Progress | None):
-        self.store, self.fp, self.resume, self.progress = store, fp, resume, progress
-        self.run = new_run_id()
+    def __init__(self, store: TableStore, progress: Progress | None = None):
+        self.store, self.progress = store, progress
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        if self.resume:
-            out = self.store.write_or_reuse(df, name, self.run, self.fp)
-        else:
-            out = self.store.write(df, name, self.run, self.fp)
-        if self.progress is not None:
-            self.progress(name)
-        return out
+        return self.write_all({name: df})[name]
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent tables as concurrent Spark jobs; each commits on its own."""
+        """Write independent tables as concurrent Spark jobs; each is replaced on its own."""
         with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-            futures = {name: pool.submit(self.store.write_or_reuse if self.resume else self.store.write,
-                                         df, name, self.run, self.fp)
-                       for name, df in tables.items()}
+            futures = {name: pool.submit(self.store.write, df, name) for name, df in tables.items()}
             done = {name: f.result() for name, f in futures.items()}
         if self.progress is not None:
             for name in tables:
@@ -70,19 +54,13 @@ class _Steps:
         return done
 
 
-def _store(spark: SparkSession, source_dir: str, warehouse: str | None) -> TableStore:
+def _store(spark: SparkSession, source_dir: str, warehouse: str | None = None) -> TableStore:
     return TableStore(spark, warehouse or warehouse_for(spark, source_dir))
 
 
-def _fingerprint(spark: SparkSession, source_dir: str, names: tuple[str, ...], cfg: object) -> str:
-    paths = [table_path(source_dir, n) for n in names]
-    return fingerprint(spark, paths, f"{code_digest()}|{cfg!r}")
-
-
 def store_table(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
-    """Write one derived table, replacing the version that readers see, and read it back."""
-    fp = _fingerprint(spark, source_dir, (*GATE_SOURCES, "landed_files"), name)
-    return _store(spark, source_dir, None).write(df, name, new_run_id(), fp)
+    """Write one derived table, replacing the one that readers see, and read it back."""
+    return _store(spark, source_dir).write(df, name)
 
 
 def _checked(steps: _Steps, src: Sources, loaded: dict[str, DataFrame]) -> None:
@@ -98,10 +76,9 @@ def _checked(steps: _Steps, src: Sources, loaded: dict[str, DataFrame]) -> None:
 
 def quality_gate(spark: SparkSession, source_dir: str, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
     """Check the loaded tables, store the report with their profile beside it, and return the report."""
-    store, m = _store(spark, source_dir, None), FactorModel(spark, source_dir, cfg)
-    steps = _Steps(store, _fingerprint(spark, source_dir, GATE_SOURCES, cfg), False, None)
+    store, m = _store(spark, source_dir), FactorModel(spark, source_dir, cfg)
     _checked(
-        steps,
+        _Steps(store),
         m.src,
         {"market_data": m.loaded_prices, "expert_scores": m.loaded_factors, "stock_scores": m.loaded_labels, "issuers": m.issuers},
     )
@@ -109,18 +86,19 @@ def quality_gate(spark: SparkSession, source_dir: str, cfg: config.ModelConfig =
 
 
 def merge_prices(spark: SparkSession, source_dir: str, cfg: config.ModelConfig = config.DEFAULT) -> DataFrame:
-    """Merge the source's bars into the stored current prices by key; a replay changes nothing."""
-    store, incoming = _store(spark, source_dir, None), Sources(spark, source_dir).market_data
-    if store.latest("current_prices") is None:
-        merged = L.current_prices(incoming, cfg.since)
-    else:
-        merged = L.upsert_prices(store.read("current_prices"), incoming, cfg.since)
-    return store_table(spark, source_dir, "current_prices", merged)
+    """Merge the source's bars into the stored current prices by key; a replay changes nothing.
+
+    Only the source's own bars are in this table. Prices with landed files merged in are another one.
+    """
+    store, incoming = _store(spark, source_dir), Sources(spark, source_dir).market_data
+    if store.exists("current_prices"):
+        return store.write(L.upsert_prices(store.read("current_prices"), incoming, cfg.since), "current_prices")
+    return store.write(L.current_prices(incoming, cfg.since), "current_prices")
 
 
 def load_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load every landed file into the table of its kind, keep rejected lines, and report on each file."""
-    steps = _Steps(_store(spark, source_dir, None), _fingerprint(spark, source_dir, ("landed_files",), None), False, None)
+    steps = _Steps(_store(spark, source_dir))
     landed = Sources(spark, source_dir).landed_files
     good = {f"landed_{kind}": LF.parse_landed_csv(landed, kind) for kind in LF.KINDS}
     steps.write_all({**good, "landed_rejects": LF.all_rejects(landed)})
@@ -132,7 +110,6 @@ def refresh_factor_model(
     source_dir: str,
     warehouse: str | None = None,
     cfg: config.ModelConfig = config.DEFAULT,
-    resume: bool = False,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Rebuild the factor model end to end and return the scored table.
@@ -140,10 +117,10 @@ def refresh_factor_model(
     Writes the loaded tables and current prices, then their quality report, price
     features, signals, scores and edge, and publishes ``position_sizing`` and
     ``watchlist`` as views.
-    ``progress`` is called with each table's name once it is committed.
+    ``progress`` is called with each table's name once it is in place. After a stop, call
+    this again: nothing partial is left, and every table is replaced.
     """
-    store = _store(spark, source_dir, warehouse)
-    steps = _Steps(store, _fingerprint(spark, source_dir, GATE_SOURCES, cfg), resume, progress)
+    steps = _Steps(_store(spark, source_dir, warehouse), progress)
     src = Sources(spark, source_dir)
 
     loaded = steps.write_all(
@@ -164,10 +141,8 @@ def _derive(steps: _Steps, loaded: dict[str, DataFrame], cfg: config.ModelConfig
     factors_raw, labels, issuers, prices = (
         loaded["expert_scores"], loaded["stock_scores"], loaded["issuers"], loaded["current_prices"]
     )
-    steps.write("price_features", FE.price_features(prices, cfg))
-    signals = steps.write(
-        "accumulation_signals", FA.signals_from_panel(FA.price_factor_panel(prices, factors_raw, cfg.since), cfg)
-    )
+    features = steps.write("price_features", FE.price_features(prices, cfg))
+    signals = steps.write("accumulation_signals", FA.signals_from_features(features, FA.factor_rows(factors_raw), cfg))
     scores = steps.write("scores", S.scores(signals, cfg))
     edge = steps.write("signal_edge", E.signal_edge(scores))
 
@@ -186,33 +161,17 @@ def nightly_refresh(
     a key, the last by path and line stays. Rejected lines are kept with their reason.
     Merging the same files again changes nothing. Returns the scored table.
     """
-    steps = _Steps(
-        _store(spark, source_dir, warehouse), _fingerprint(spark, source_dir, (*GATE_SOURCES, "landed_files"), cfg), False, None
-    )
+    steps = _Steps(_store(spark, source_dir, warehouse))
     m = FactorModel(spark, source_dir, cfg)
     landed = m.src.landed_files
     existing = {"market_data": m.prices, "expert_scores": m.loaded_factors, "stock_scores": m.loaded_labels, "issuers": m.issuers}
     merged = {kind: L.merge_landed(table, LF.parse_landed_csv(landed, kind), cfg.since) for kind, table in existing.items()}
     loaded = steps.write_all(
-        {"current_prices": merged.pop("market_data"), **merged, "landed_rejects": LF.all_rejects(landed)}
+        {"prices_with_landed": merged.pop("market_data"), **merged, "landed_rejects": LF.all_rejects(landed)}
     )
-    _checked(steps, m.src, {**loaded, "market_data": loaded["current_prices"]})
-    return _derive(steps, loaded, cfg)
-
-
-def resume_factor_model(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse: str | None = None,
-    cfg: config.ModelConfig = config.DEFAULT,
-    progress: Progress | None = None,
-) -> DataFrame:
-    """Restart a factor-model refresh that stopped part way; safe to run at any time.
-
-    Tables already committed from the same inputs are reused, the rest are
-    rebuilt, and the result equals one uninterrupted run.
-    """
-    return refresh_factor_model(spark, source_dir, warehouse, cfg, resume=True, progress=progress)
+    prices = loaded["prices_with_landed"]
+    _checked(steps, m.src, {**loaded, "market_data": prices})
+    return _derive(steps, {**loaded, "current_prices": prices}, cfg)
 
 
 def refresh_broker_model(
@@ -220,7 +179,6 @@ def refresh_broker_model(
     source_dir: str,
     warehouse: str | None = None,
     cfg: config.BrokerModelConfig = config.DEFAULT_BROKER,
-    resume: bool = False,
     progress: Progress | None = None,
 ) -> DataFrame:
     """Rebuild the broker-flow model end to end and return the top sized tickers.
@@ -228,8 +186,7 @@ def refresh_broker_model(
     Writes broker_net_flow, broker_daily, top_buyer_persistence, broker_scores
     and broker_signal_edge; each rerun replaces them.
     """
-    store = _store(spark, source_dir, warehouse)
-    steps = _Steps(store, _fingerprint(spark, source_dir, BROKER_SOURCES, cfg), resume, progress)
+    steps = _Steps(_store(spark, source_dir, warehouse), progress)
     src = Sources(spark, source_dir)
     price_model = FactorModel(spark, source_dir)
 

@@ -1,125 +1,40 @@
-"""Atomic, versioned table writes and published views.
+"""Derived tables and published views.
 
-A derived table is rebuilt in full on every run. Overwriting it in place would
-let a reader, or a run stopped half way, see a partial table. Instead each
-write goes to a new version folder, and a version counts only once Spark's job
-commit has written its ``_SUCCESS`` marker. The run then names it as the current
-one, in an empty file that appears at once or not at all. Readers take the version
-that the latest run named, so they see either the previous complete table or the
-new one.
-
-A version is named ``<run>-<fingerprint>``. The fingerprint of inputs, settings and
-code lets a restarted run reuse the versions its stopped predecessor already
-committed, and make them current again if another run came between. Old versions are kept;
-removing them is a retention policy for the operator of the store, because
-this code never deletes what an earlier run wrote.
+A table is written whole to a new folder; then its name in the catalog is pointed at that
+folder by replacing a view, which is one step. Readers see the previous complete table or the
+new one, a stopped run leaves no partial table, and a rerun replaces the contents. Old folders
+are kept: this code never deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMMIT_MARKER = "_SUCCESS"
-CURRENT = "_current"
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
-    """Digest of the files under ``paths`` (names, sizes, modification times) and ``extra``."""
-    digest = hashlib.sha1(extra.encode())
-    for path in sorted(paths):
-        fs, p = _hadoop_path(spark, path)
-        if not fs.exists(p):
-            digest.update(f"missing:{path}".encode())
-            continue
-        files = fs.listFiles(p, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for entry in sorted(entries):
-            digest.update(entry.encode())
-    return digest.hexdigest()[:16]
-
 
 class TableStore:
-    """Named tables under one root folder, each a series of committed versions."""
+    """Named tables in one catalog database, their files under one folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self, name: str) -> list[str]:
-        fs, p = _hadoop_path(self.spark, f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        names = []
-        for st in fs.listStatus(p):
-            if st.isDirectory():
-                version = st.getPath().getName()
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), COMMIT_MARKER)
-                if fs.exists(marker):
-                    names.append(version)
-        return sorted(names)
-
-    def committed(self, name: str, fingerprint_: str) -> str | None:
-        """Newest committed version of ``name`` built from inputs with this fingerprint."""
-        matches = [v for v in self._versions(name) if v.split("-")[1:2] == [fingerprint_]]
-        return matches[-1] if matches else None
-
-    def _make_current(self, name: str, version: str, run: str) -> None:
-        fs, p = _hadoop_path(self.spark, f"{self.root}/{name}/{CURRENT}/{run}~{version}")
-        fs.create(p, True).close()
-
-    def latest(self, name: str) -> str | None:
-        """The version that the latest run made current."""
-        fs, p = _hadoop_path(self.spark, f"{self.root}/{name}/{CURRENT}")
-        if not fs.exists(p):
-            return None
-        return max((st.getPath().getName() for st in fs.listStatus(p)), default="~").split("~")[1] or None
-
-    def path(self, name: str, version: str) -> str:
-        return f"{self.root}/{name}/{version}"
-
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The given version, or the current one, of a table."""
-        version = version or self.latest(name)
-        if version is None:
-            raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.path(name, version))
-
-    def write(self, df: DataFrame, name: str, run: str, fingerprint_: str) -> DataFrame:
-        """Write ``df`` as a new version of ``name`` and read it back.
-
-        The folder is new for this run, so nothing is overwritten; the version
-        becomes visible only when the write commits.
-        """
-        version = f"{run}-{fingerprint_}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(self.path(name, version))
-        self._make_current(name, version, run)
-        return self.read(name, version)
-
-    def write_or_reuse(self, df: DataFrame, name: str, run: str, fingerprint_: str) -> DataFrame:
-        """Reuse a committed version with the same input fingerprint, else write one; either is then current."""
-        version = self.committed(name, fingerprint_)
-        if version is not None:
-            self._make_current(name, version, run)
-            return self.read(name, version)
-        return self.write(df, name, run, fingerprint_)
-
-
-def new_run_id() -> str:
-    """Sortable id of one run: nanoseconds since the epoch, zero-padded."""
-    return f"{time.time_ns():020d}"
+        self.folder = folder.rstrip("/")
+        self.database = f"signalmart_{hashlib.sha1(self.folder.encode()).hexdigest()[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}")
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Create or replace table ``name`` with the rows of ``df``, which may come from that very table; read it back."""
+        path = f"{self.folder}/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{path}`")
+        return self.spark.read.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

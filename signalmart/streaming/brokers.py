@@ -1,79 +1,22 @@
 """Streaming maintenance of the per ticker-day broker table.
 
-Broker rows arrive in any order and batch sizes; a ticker-day's rows may be
-spread over several batches. Each batch reduces its own rows to mergeable
-partial aggregates; the table merges all partials of a ticker-day on read, so
-a late row simply adds its partial and nothing is recomputed from raw rows.
+Broker rows arrive in any order and batch sizes; a ticker-day's rows may be spread over several
+batches. The stream's state holds sums per ticker-day, so a late row only adds to them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from signalmart import schemas
 from signalmart.operators import brokers as B
-from signalmart.streaming.batchlog import (
-    BATCH_COLUMN,
-    COMPACT_EVERY,
-    BatchLog,
-    compact_due,
-    run_until_caught_up,
-    state_dir,
-    table_stream,
-)
+from signalmart.sources.tables import read_source
+from signalmart.streaming.tables import keep_groups, state_dir, table_stream
 
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("_gross", T.LongType()),
-        T.StructField("_pos", T.LongType()),
-        T.StructField("_foreign", T.LongType()),
-        T.StructField("_sumsq", T.DecimalType(38, 0)),
-        T.StructField(
-            "_top",
-            T.StructType([T.StructField("code", T.StringType()), T.StructField("net", T.LongType())]),
-        ),
-    ]
-)
 
-
-def partial_batch(
-    log: BatchLog, batch: DataFrame, brokers: DataFrame, batch_id: int, every: int = COMPACT_EVERY
-) -> None:
-    """Reduce one micro-batch of broker rows to per ticker-day partials and commit them.
-
-    Every ``every`` batches the log is first folded to one merged partial per ticker-day.
-    """
-    if compact_due(log, batch_id, every):
-        log.compact(lambda rows: B.merge_daily_partials(rows.drop(BATCH_COLUMN)), batch_id - 1)
-    partials = B.daily_partials(B.broker_net_flow(batch, brokers))
-    log.write(partials, batch_id)
-
-
-def broker_daily_view(log: BatchLog) -> DataFrame:
-    """The maintained broker table: all committed partials merged per ticker-day."""
-    return B.finish_daily(B.merge_daily_partials(log.read().drop("_batch"))).select(*B.DAILY_COLUMNS)
-
-
-def stream_broker_daily(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+def stream_broker_daily(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Maintain the per ticker-day broker table from the broker-row stream; return it."""
-    root = state_dir(spark, source_dir, "broker_daily", state)
-    log = BatchLog(spark, f"{root}/partials", PARTIAL_SCHEMA)
-    brokers = spark.read.schema(schemas.BROKERS).parquet(f"{source_dir.rstrip('/')}/brokers.parquet")
-    query = (
-        table_stream(spark, source_dir, "broker_summary", schemas.BROKER_SUMMARY, max_files)
-        .writeStream.foreachBatch(lambda df, bid: partial_batch(log, df, brokers, bid, compact_every))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return broker_daily_view(log)
+    rows = table_stream(spark, source_dir, "broker_summary", schemas.BROKER_SUMMARY, max_files)
+    sums = B.daily_partials(B.broker_net_flow(rows, read_source(spark, source_dir, "brokers")))
+    kept = keep_groups(sums, B.KEYS, state_dir(spark, source_dir, "broker_daily", state))
+    return B.finish_daily(kept).select(*B.DAILY_COLUMNS)

@@ -1,108 +1,33 @@
 """Streaming ingest of landed price files, with a quarantine for bad lines.
 
-Files arrive whole. Each batch parses its lines exactly like the batch load,
-commits good rows and rejected lines together, and skips every line (file
-path and line number) that an earlier batch already ingested, so a file landed
-twice is loaded once, and a file that lands in parts is still loaded whole.
+Each line is parsed exactly like in the batch load. The stream remembers which lines (file path
+and line number) it has seen, so a file landed twice is loaded once, and a file that
+lands in parts is still loaded whole. Good and bad lines go to one table together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from signalmart import schemas
 from signalmart.sources import landed as LF
-from signalmart.streaming.batchlog import (
-    BATCH_COLUMN,
-    COMPACT_EVERY,
-    BatchLog,
-    compact_due,
-    run_until_caught_up,
-    state_dir,
-    table_stream,
-)
+from signalmart.streaming.tables import keep_rows, state_dir, table_stream
 
-INGEST_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("ticker", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-        *[T.StructField(c, schemas.PRICE) for c in LF.PRICE_FIELDS],
-        *[T.StructField(c, schemas.SHARES) for c in LF.COUNT_FIELDS],
-        T.StructField("_reason", T.StringType()),
-    ]
-)
 
+def _ingested(spark: SparkSession, source_dir: str, max_files: int | None, state: str | None) -> DataFrame:
+    lines = table_stream(spark, source_dir, "landed_files", schemas.LANDED_FILES, max_files)
+    parsed = LF.split_landed_csv(lines.dropDuplicates(["file_path", "line_no"]))
+    return keep_rows(parsed, state_dir(spark, source_dir, "landed_ingest", state))
 
-def ingest_batch(log: BatchLog, batch: DataFrame, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    """Parse one batch of landed lines; lines of earlier batches are skipped."""
-    if compact_due(log, batch_id, every):
-        log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
-    keys = ["file_path", "line_no"]
-    seen = log.read(upto=batch_id - 1).select(*keys)
-    fresh = batch.dropDuplicates(keys).join(seen, keys, "left_anti")
-    parsed = LF.split_landed_csv(fresh)
-    log.write(parsed.select(*INGEST_SCHEMA.fieldNames()), batch_id)
 
-
-def _ingested(log: BatchLog) -> DataFrame:
-    return log.read().drop("_batch").dropDuplicates(["file_path", "line_no"])
-
-
-def loaded_view(log: BatchLog) -> DataFrame:
-    """Loaded price rows so far."""
-    return _ingested(log).where(F.col("_reason").isNull()).select(*LF.OUTPUT_COLUMNS)
+def stream_landed_ingest(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
+    """Ingest landed price files as they appear; return the loaded rows."""
+    return _ingested(spark, source_dir, max_files, state).where(F.col("_reason").isNull()).select(*LF.OUTPUT_COLUMNS)
 
 
-def quarantine_view(log: BatchLog) -> DataFrame:
-    """Quarantined lines so far, with the first reason each failed."""
-    return _ingested(log).where(F.col("_reason").isNotNull()).select(
+def stream_landed_quarantine(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
+    """Ingest landed price files as they appear; return the quarantined lines with the first reason each failed."""
+    return _ingested(spark, source_dir, max_files, state).where(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", "line", F.col("_reason").alias("reason")
     )
-
-
-def run_landed_ingest(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> BatchLog:
-    """Run the landed-file stream over what has arrived; return its log."""
-    root = state_dir(spark, source_dir, "landed_ingest", state)
-    log = BatchLog(spark, f"{root}/ingested", INGEST_SCHEMA)
-    query = (
-        table_stream(spark, source_dir, "landed_files", schemas.LANDED_FILES, max_files)
-        .writeStream.foreachBatch(lambda df, bid: ingest_batch(log, df, bid, compact_every))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return log
-
-
-def stream_landed_ingest(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Ingest landed price files as they appear; return the loaded rows."""
-    return loaded_view(run_landed_ingest(spark, source_dir, max_files, state, compact_every))
-
-
-def stream_landed_quarantine(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Ingest landed price files as they appear; return the quarantined lines."""
-    return quarantine_view(run_landed_ingest(spark, source_dir, max_files, state, compact_every))

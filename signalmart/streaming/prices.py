@@ -6,106 +6,34 @@ restated bars among them.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalmart import config, schemas
 from signalmart.operators.quality import broken_ohlc
 from signalmart.sources import loads as L
-from signalmart.streaming.batchlog import (
-    BATCH_COLUMN,
-    COMPACT_EVERY,
-    BatchLog,
-    compact_due,
-    run_until_caught_up,
-    state_dir,
-    table_stream,
-)
+from signalmart.streaming.tables import keep_rows, state_dir, table_stream
 
-CURRENT = schemas.MARKET_DATA
 ALERT_COLUMNS = ["ticker", "trade_date", "open_price", "high_price", "low_price", "close_price", "id", "fetched_at"]
 
 
-def current_price_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, f"{root}/current_prices", CURRENT)
-
-
-def current_prices_view(log: BatchLog, since: dt.date = config.DEFAULT.since) -> DataFrame:
-    """The current-price table: the newest logged version of each ticker-session."""
-    return L.current_prices(log.read().drop("_batch"), since)
+def _arriving_bars(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
+    return table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files).where(L.keyed_since(config.DEFAULT.since))
 
 
-def upsert_batch(
-    log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since, every: int = COMPACT_EVERY
-) -> None:
-    """Upsert one micro-batch: its newest version per key joins the log.
+def stream_price_upsert(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
+    """Keep every version of each bar as it arrives; return the current-price table, the newest version per key.
 
-    Earlier versions stay in the log and lose to newer ones on read, so the
-    merge is idempotent and independent of batch boundaries. Every ``every``
-    batches the log is first folded to one newest version per key.
+    Versions are merged when the table is read, so arrivals are never rewritten, and their
+    order and batches don't matter.
     """
-    if compact_due(log, batch_id, every):
-        log.compact(lambda rows: L.newest_per_key(rows.drop(BATCH_COLUMN)), batch_id - 1)
-    newest = L.newest_per_key(batch.where(F.col("trade_date") >= F.lit(since)))
-    log.write(newest.select(*CURRENT.fieldNames()), batch_id)
-
-
-def stream_price_upsert(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Keep the current-price table up to date from the collector stream; return it."""
-    root = state_dir(spark, source_dir, "price_upsert", state)
-    log = current_price_log(spark, root)
-    query = (
-        table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files)
-        .writeStream.foreachBatch(lambda df, bid: upsert_batch(log, df, bid, every=compact_every))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return current_prices_view(log)
+    versions = keep_rows(_arriving_bars(spark, source_dir, max_files), state_dir(spark, source_dir, "price_upsert", state))
+    return L.current_prices(versions)
 
 
-def alert_batch(
-    log: BatchLog, batch: DataFrame, batch_id: int, since: dt.date = config.DEFAULT.since, every: int = COMPACT_EVERY
-) -> None:
-    """Append alerts for this batch's inconsistent bars whose id has not alerted in an earlier batch."""
-    if compact_due(log, batch_id, every):
-        log.compact(lambda rows: rows.drop(BATCH_COLUMN), batch_id - 1)
-    flagged = broken_ohlc(batch.where(F.col("trade_date") >= F.lit(since))).select(*ALERT_COLUMNS)
-    fresh = flagged.dropDuplicates(["id"]).join(log.read(upto=batch_id - 1).select("id"), "id", "left_anti")
-    log.write(fresh.select(*ALERT_COLUMNS), batch_id)
+def stream_ohlc_alerts(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
+    """Raise one alert per arriving bar whose high, low and close are inconsistent; return all alerts.
 
-
-def alerts_view(log: BatchLog) -> DataFrame:
-    """All alerts raised so far, one per id."""
-    return log.read().drop("_batch").dropDuplicates(["id"])
-
-
-def stream_ohlc_alerts(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """Raise one alert per arriving bar whose high, low and close are inconsistent; return all alerts."""
-    root = state_dir(spark, source_dir, "ohlc_alerts", state)
-    schema = schemas.MARKET_DATA
-    log = BatchLog(spark, f"{root}/alerts", type(schema)([schema[c] for c in ALERT_COLUMNS]))
-    query = (
-        table_stream(spark, source_dir, "market_data", schema, max_files)
-        .writeStream.foreachBatch(lambda df, bid: alert_batch(log, df, bid, every=compact_every))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(query)
-    return alerts_view(log)
+    The stream remembers the ids that have alerted, so a bar delivered again stays silent.
+    """
+    alerts = broken_ohlc(_arriving_bars(spark, source_dir, max_files)).select(*ALERT_COLUMNS).dropDuplicates(["id"])
+    return keep_rows(alerts, state_dir(spark, source_dir, "ohlc_alerts", state))

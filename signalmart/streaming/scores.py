@@ -1,213 +1,133 @@
 """Streaming maintenance of the daily scored table.
 
-Price bars and factor scores arrive as two streams, in any batch sizes, with
-late and restated rows. A price row never disappears once present (its key
-alone decides whether it is kept, and the newest version wins), so a changed
-row of ticker t at position m (in t's date order) changes t's backward
-columns (lags, rolling values) from row m onwards and its forward returns
-from row m - F onwards, F being the longest lead. A changed eligible row
-changes the ranks of every ticker on its date. Each batch therefore:
-
-1. commits its new price versions and factor rows to append-only logs;
-2. recomputes only the tail of each touched ticker: the rows from position
-   m - F onwards, m being the first row on or after the ticker's earliest
-   touched date, from inputs reaching B rows further back (B = the longest
-   lag or rolling window). It commits those rows and one tail marker
-   (ticker, first date rewritten);
-3. re-scores exactly the dates of the rewritten rows across all tickers,
-   replacing each such date as a whole.
-
-A ticker's current signal row on date d is the one written by the newest
-batch whose tail marker for that ticker is on or before d. Per-batch writes
-are bounded by the touched tickers' tails, not by their histories. Every
-step reads the committed logs, so a restart replays the unfinished batch and
-reaches the same tables.
+Price bars and factor scores arrive as two streams, in any batch sizes, with late and
+restated rows. A changed row of a ticker at position m (in its date order) changes its
+backward columns from row m on, and its forward returns from F rows earlier, F being the longest lead.
+A changed row also changes the ranks of every ticker on its date. Each batch therefore
+
+1. adds its price versions and factor sums to their tables;
+2. recomputes the signals of each touched ticker from row m - F on. That takes B further
+   rows before it, B being the longest lag or window, so only recent months are read. Tickers that
+   traded too rarely for that get their older months too;
+3. scores the dates of these rows again, across all tickers.
+
+All tables are plain Parquet by month, to which batches append. Readers take the newest batch of a
+ticker-day or date, so a batch that is run again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from signalmart import config, schemas
 from signalmart.operators import factors as FA
-from signalmart.operators import features as FE
 from signalmart.operators import scoring as S
 from signalmart.sources import loads as L
-from signalmart.streaming.batchlog import BATCH_COLUMN as BATCH
-from signalmart.streaming.batchlog import (
-    COMPACT_EVERY,
-    BatchLog,
-    common_base,
-    compact_due,
-    run_until_caught_up,
-    state_dir,
-    table_stream,
-)
-
-SIGNAL_SCHEMA = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("trade_date", T.DateType()),
-        T.StructField("close_price", schemas.PRICE),
-        *[T.StructField(c, T.DoubleType()) for c in ("avg_value_20d", "vol_20d", "accum_score_20d", "dist_score_20d", "volume_score_20d")],
-        T.StructField("persist_days_20d", T.LongType()),
-        *[T.StructField(c, T.DoubleType()) for c in ("ret_20d", "ret_5d", "fwd_ret_5d", "fwd_ret_20d")],
-    ]
-)
-SCORE_SCHEMA = T.StructType(
-    [SIGNAL_SCHEMA[c] if c in SIGNAL_SCHEMA.fieldNames() else T.StructField(c, T.DoubleType() if c == "score" else T.StringType())
-     for c in S.SCORE_COLUMNS]
-)
-DATE_SCHEMA = T.StructType([T.StructField("trade_date", T.DateType())])
-TAIL_SCHEMA = T.StructType([T.StructField("ticker", T.StringType()), T.StructField("from_date", T.DateType())])
-
-
-class ScoreLogs:
-    """The append-only logs behind the maintained scored table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.prices = BatchLog(spark, f"{root}/prices", schemas.MARKET_DATA)
-        self.factors = BatchLog(spark, f"{root}/factors", schemas.EXPERT_SCORES)
-        self.signals = BatchLog(spark, f"{root}/signals", SIGNAL_SCHEMA)
-        self.tails = BatchLog(spark, f"{root}/tails", TAIL_SCHEMA)
-        self.scores = BatchLog(spark, f"{root}/scores", SCORE_SCHEMA)
-        self.dates = BatchLog(spark, f"{root}/dates", DATE_SCHEMA)
-
-
-def signals_view(logs: ScoreLogs, upto: int | None = None) -> DataFrame:
-    """Current signal rows: each row comes from the newest batch whose tail covers its date.
-
-    Rows and tail markers are merged into one date order per ticker (a marker
-    before a row on the same date); a running maximum of marker batch ids
-    gives, for every row, the batch that last rewrote its date. ``upto``
-    gives the rows as of that batch.
-    """
-    at, kind, cover = "_at", "_kind", "_cover"
-    base = common_base(logs.signals, logs.tails)
-    rows = logs.signals.read(base, upto).withColumn(at, F.col("trade_date")).withColumn(kind, F.lit(1))
-    marks = logs.tails.read(base, upto).select("ticker", F.col("from_date").alias(at), BATCH, F.lit(0).alias(kind))
-    timeline = Window.partitionBy("ticker").orderBy(at, kind).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = rows.unionByName(marks, allowMissingColumns=True)
-    newest = F.max(F.when(F.col(kind) == 0, F.col(BATCH))).over(timeline)
-    return (
-        merged.withColumn(cover, newest)
-        .where((F.col(kind) == 1) & (F.col(BATCH) == F.col(cover)))
-        .select(*SIGNAL_SCHEMA.fieldNames())
-    )
+from signalmart.streaming.tables import BATCH, catch_up, read_rows, state_dir, table_stream
 
+KEYS = ["ticker", "trade_date"]
+MONTH = "_month"
+#: Calendar days that hold the rows of most tickers' windows.
+RECENT_DAYS = 120
 
-def scores_view(logs: ScoreLogs, upto: int | None = None) -> DataFrame:
-    """The maintained scored table: per date, the rows of the batch that last scored it."""
-    base = common_base(logs.scores, logs.dates)
-    newest = logs.dates.read(base, upto).groupBy("trade_date").agg(F.max(BATCH).alias(BATCH))
-    return logs.scores.read(base, upto).join(newest, ["trade_date", BATCH]).drop(BATCH).select(*S.SCORE_COLUMNS)
-
-
-def compact_logs(logs: ScoreLogs, batch_id: int, every: int = COMPACT_EVERY) -> None:
-    """Fold the logs' batches before ``batch_id`` into base versions where enough have piled up.
-
-    Price versions fold to the newest per key; factor rows are kept as they
-    are (each key's scores are a mean over all its rows). Signal rows and
-    tail markers fold together, to the current rows and one marker per
-    ticker; scores and scored dates likewise. Paired logs are read only at a
-    base both have committed, so a stop between the two writes is harmless.
-    """
-    upto = batch_id - 1
-    if compact_due(logs.prices, batch_id, every):
-        logs.prices.compact(lambda rows: L.newest_per_key(rows.drop(BATCH)), upto)
-    if compact_due(logs.factors, batch_id, every):
-        logs.factors.compact(lambda rows: rows.drop(BATCH), upto)
-    base = common_base(logs.signals, logs.tails)
-    if compact_due(logs.signals, batch_id, every, base):
-        logs.signals.write_base(signals_view(logs, upto), upto)
-        folded = logs.signals.read(upto, upto)
-        logs.tails.write_base(folded.groupBy("ticker").agg(F.min("trade_date").alias("from_date")), upto)
-    base = common_base(logs.scores, logs.dates)
-    if compact_due(logs.scores, batch_id, every, base):
-        dates = logs.dates.read(base, upto).select("trade_date").distinct()
-        current = scores_view(logs, upto)
-        logs.scores.write_base(current, upto)
-        logs.dates.write_base(dates, upto)
-
-
-def score_batch(
-    logs: ScoreLogs, batch: DataFrame, batch_id: int, cfg: config.ModelConfig = config.DEFAULT, every: int = COMPACT_EVERY
-) -> None:
-    compact_logs(logs, batch_id, every)
-    since = F.lit(cfg.since)
-    bars = batch.where(F.col("_kind") == "price").select("p.*").where(F.col("trade_date") >= since)
-    factor_rows = L.load_expert_scores(batch.where(F.col("_kind") == "factor").select("f.*"), cfg.since)
-    logs.prices.write(L.newest_per_key(bars).select(*schemas.MARKET_DATA.fieldNames()), batch_id)
-    logs.factors.write(factor_rows, batch_id)
-
-    touched = bars.select("ticker", "trade_date").unionByName(factor_rows.select("ticker", "trade_date"))
-    earliest = touched.groupBy("ticker").agg(F.min("trade_date").alias("_d0"))
-    reach_back = max(max(cfg.lags), cfg.window)
-    reach_fwd = max(cfg.leads)
-
-    # Position of each current row, and how many rows precede the earliest touched date.
-    versions = logs.prices.read().drop(BATCH).join(earliest, "ticker", "left_semi")
-    history = L.current_prices(versions, cfg.since).join(earliest, "ticker")
-    per_ticker = Window.partitionBy("ticker")
-    ranked = history.withColumn("_pos", F.row_number().over(per_ticker.orderBy("trade_date"))).withColumn(
-        "_k", F.count(F.when(F.col("trade_date") < F.col("_d0"), F.lit(1))).over(per_ticker)
-    )
-    rewrite = F.col("_pos") > F.col("_k") - F.lit(reach_fwd)
-    context = ranked.where(F.col("_pos") > F.col("_k") - F.lit(reach_fwd + reach_back))
-    tails = context.where(rewrite).groupBy("ticker").agg(F.min("trade_date").alias("from_date"))
-    starts = context.groupBy("ticker").agg(F.min("trade_date").alias("_start"))
-
-    prices = context.drop("_d0", "_pos", "_k")
-    factors = FA.factor_rows(
-        logs.factors.read().drop(BATCH).join(starts, "ticker").where(F.col("trade_date") >= F.col("_start")).drop("_start")
-    )
-    signals = (
-        FA.accumulation_signals(prices, factors, cfg)
-        .join(tails, "ticker")
-        .where(F.col("trade_date") >= F.col("from_date"))
-        .select(*SIGNAL_SCHEMA.fieldNames())
-    )
-    logs.signals.write(signals, batch_id)
-    written = logs.signals.read_batch(batch_id)
-    logs.tails.write(written.groupBy("ticker").agg(F.min("trade_date").alias("from_date")), batch_id)
-
-    dates = written.select("trade_date").distinct()
-    logs.dates.write(dates, batch_id)
-    # The re-scored dates are distinct trading dates since the cut-off: one row per session, at most.
-    on_dates = signals_view(logs).join(F.broadcast(logs.dates.read_batch(batch_id)), "trade_date", "left_semi")
-    logs.scores.write(S.scores(on_dates, cfg).select(*SCORE_SCHEMA.fieldNames()), batch_id)
-
-
-def _tagged(df: DataFrame, kind: str, own: str, other: str, other_schema: T.StructType) -> DataFrame:
-    return df.select(
-        F.lit(kind).alias("_kind"),
-        F.struct(*df.columns).alias(own),
-        F.lit(None).cast(other_schema).alias(other),
-    )
+
+def _columns(kinds: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
+
+
+_KINDS = {"ticker": T.StringType(), "trade_date": T.DateType(), "close_price": schemas.PRICE, "persist_days_20d": T.LongType(), "signal_label": T.StringType()}
+_SUMS = {f"{s}_{n}": kind for s in FA.SCORES for n, kind in (("sum", T.DecimalType(15, 2)), ("n", T.LongType()))}
+TABLES = {
+    "prices": schemas.MARKET_DATA,
+    "factors": _columns({c: _KINDS[c] for c in KEYS} | _SUMS),
+    "signals": _columns({c: _KINDS.get(c, T.DoubleType()) for c in FA.SIGNAL_COLUMNS}),
+    "scores": _columns({c: _KINDS.get(c, T.DoubleType()) for c in S.SCORE_COLUMNS}),
+}
+
+
+class ScoreTables:
+    """The tables behind the maintained scores, each appended to by month."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def append(self, name: str, df: DataFrame, batch_id: int) -> None:
+        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name]], F.lit(batch_id).cast("long").alias(BATCH))
+        rows.withColumn(MONTH, F.trunc("trade_date", "month")).write.mode("append").partitionBy(MONTH).parquet(f"{self.folder}/{name}")
+
+    def read(self, name: str, since: dt.date | None = None) -> DataFrame:
+        """All rows with their batch, or only those of months from ``since`` on."""
+        schema = T.StructType([*TABLES[name], T.StructField(BATCH, T.LongType()), T.StructField(MONTH, T.DateType())])
+        rows = read_rows(self.spark, f"{self.folder}/{name}", schema)
+        return (rows if since is None else rows.where(F.col(MONTH) >= F.lit(since.replace(day=1)))).drop(MONTH)
 
 
-def stream_daily_scores(
-    spark: SparkSession,
-    source_dir: str,
-    max_files: int | None = None,
-    state: str | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+def _newest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows that the newest batch wrote for each key, each once."""
+    newest = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(newest, [*keys, BATCH]).dropDuplicates([*KEYS, BATCH]).drop(BATCH)
+
+
+def _factor_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(*[f(s).alias(f"{s}_{n}") for s in FA.SCORES for f, n in ((F.sum, "sum"), (F.count, "n"))])
+
+
+def _factor_means(sums: DataFrame) -> DataFrame:
+    """Each key's mean scores over all batches; a batch counts once, also if it was run twice."""
+
+    def mean(s: str) -> Column:
+        return F.round(F.try_divide(F.sum(f"{s}_sum").cast("decimal(15,2)"), F.sum(f"{s}_n")), 15).cast(FA.KEY_MEAN).alias(s)
+
+    return sums.dropDuplicates([*KEYS, BATCH]).groupBy(*KEYS).agg(*[mean(s) for s in FA.SCORES])
+
+
+def score_batch(tables: ScoreTables, batch: DataFrame, batch_id: int, cfg: config.ModelConfig = config.DEFAULT) -> None:
+    """Bring the tables up to date with one batch of price bars and factor rows."""
+    bars = batch.where("p IS NOT NULL").select("p.*").where(L.keyed_since(cfg.since))
+    factor_rows = L.load_expert_scores(batch.where("f IS NOT NULL").select("f.*"), cfg.since)
+    touched = bars.select(*KEYS).unionByName(factor_rows.select(*KEYS)).groupBy("ticker").agg(F.min("trade_date").alias("_d0"))
+    first = touched.agg(F.min("_d0")).first()[0]
+    if first is None:
+        return
+    tables.append("prices", L.newest_per_key(bars), batch_id)
+    tables.append("factors", _factor_sums(factor_rows), batch_id)
+
+    forward, back = max(cfg.leads), max(*cfg.lags, cfg.window)
+    since: dt.date | None = first - dt.timedelta(days=RECENT_DAYS)
+    earlier = tables.read("prices", since).select(*KEYS).distinct().join(touched, "ticker").where("trade_date < _d0").groupBy("ticker").count()
+    short = touched.join(earlier.where(F.col("count") >= forward + back), "ticker", "left_anti")
+    if since > cfg.since and not short.isEmpty():
+        since = None
+
+    history = L.current_prices(tables.read("prices", since).join(touched, "ticker", "left_semi"), cfg.since).join(touched, "ticker")
+    ticker = Window.partitionBy("ticker")
+    placed = history.withColumns(
+        {"_at": F.row_number().over(ticker.orderBy("trade_date")), "_before": F.count_if(F.col("trade_date") < F.col("_d0")).over(ticker)}
+    ).where(F.col("_at") > F.col("_before") - forward - back)
+    changed = placed.where(F.col("_at") > F.col("_before") - forward).select(*KEYS)
+    factors = _factor_means(tables.read("factors", since).join(touched, "ticker", "left_semi"))
+    signals = FA.accumulation_signals(placed.drop("_d0", "_at", "_before"), factors, cfg).join(changed, KEYS, "left_semi")
+    tables.append("signals", signals, batch_id)
+
+    # One row per session at most, so the dates can be broadcast.
+    dates = tables.read("signals", since).where(F.col(BATCH) == batch_id).select("trade_date").distinct()
+    on_dates = _newest(tables.read("signals", since).join(F.broadcast(dates), "trade_date", "left_semi"), KEYS)
+    # A row without a ticker marks each date as scored, also if no ticker is eligible any more.
+    tables.append("scores", S.scores(on_dates, cfg).unionByName(dates, allowMissingColumns=True), batch_id)
+
+
+def stream_daily_scores(spark: SparkSession, source_dir: str, max_files: int | None = None, state: str | None = None) -> DataFrame:
     """Keep daily scores current as price bars and factor scores stream in; return the table."""
-    root = state_dir(spark, source_dir, "daily_scores", state)
-    logs = ScoreLogs(spark, root)
+    folder = state_dir(spark, source_dir, "daily_scores", state)
+    tables = ScoreTables(spark, folder)
     bars = table_stream(spark, source_dir, "market_data", schemas.MARKET_DATA, max_files)
-    scores_in = table_stream(spark, source_dir, "expert_scores", schemas.EXPERT_SCORES, max_files)
-    both = _tagged(bars, "price", "p", "f", schemas.EXPERT_SCORES).select("_kind", "p", "f").unionByName(
-        _tagged(scores_in, "factor", "f", "p", schemas.MARKET_DATA).select("_kind", "p", "f")
-    )
-    query = (
-        both.writeStream.foreachBatch(lambda df, bid: score_batch(logs, df, bid, every=compact_every))
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    factor_rows = table_stream(spark, source_dir, "expert_scores", schemas.EXPERT_SCORES, max_files)
+    both = bars.select(F.struct(*bars.columns).alias("p")).unionByName(
+        factor_rows.select(F.struct(*factor_rows.columns).alias("f")), allowMissingColumns=True
     )
-    run_until_caught_up(query)
-    return scores_view(logs)
+    catch_up(both.writeStream.foreachBatch(lambda batch, batch_id: score_batch(tables, batch, batch_id)), folder)
+    return _newest(tables.read("scores"), ["trade_date"]).where("ticker IS NOT NULL").select(*S.SCORE_COLUMNS)

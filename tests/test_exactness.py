@@ -10,8 +10,6 @@ from pyspark.sql import types as T
 from signalmart import schemas
 from signalmart.operators.factors import factor_rows
 from signalmart.sources import landed, loads
-from signalmart.streaming.batchlog import BatchLog
-from signalmart.streaming.prices import ALERT_COLUMNS, alert_batch, alerts_view
 
 DAY = dt.date(2024, 3, 1)
 
@@ -46,13 +44,3 @@ def test_very_long_lines_are_rejected_and_the_load_goes_on(spark):
     df = spark.createDataFrame([("in/market_data.csv", i + 1, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
     assert [r["line_no"] for r in landed.parse_landed_csv(df).collect()] == [4]
     assert sorted(r["line_no"] for r in landed.landed_rejects(df).collect()) == [2, 3]
-
-
-def test_a_replayed_batch_keeps_its_alerts(spark, scratch):
-    log = BatchLog(spark, f"{scratch}/alerts", T.StructType([schemas.MARKET_DATA[c] for c in ALERT_COLUMNS]))
-    broken = _bar(spark, "ABCD", 7, 1)
-    for _ in range(4):
-        alert_batch(log, broken, 0)
-        assert [r["id"] for r in alerts_view(log).collect()] == [7]
-    alert_batch(log, broken, 1)
-    assert alerts_view(log).count() == 1

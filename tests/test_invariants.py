@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from signalmart.plans import jobs
+from signalmart.plans import jobs, model, refresh
 from signalmart.plans.model import FactorModel
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
@@ -57,11 +57,27 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _declared(spark, folder, monkeypatch, name):
+    """The plan that a job computes, where the job would write or store its result."""
+    monkeypatch.setattr(model, "stored", lambda df: df)
+    monkeypatch.setattr(refresh.TableStore, "write", lambda store, df, name: df)
+    monkeypatch.setattr(refresh.TableStore, "read", lambda store, name: kept[name])
+    kept = {}
+
+    def write_all(steps, tables):
+        kept.update(tables)
+        return tables
+
+    monkeypatch.setattr(refresh._Steps, "write_all", write_all)
+    return _plan(getattr(jobs, name)(spark, folder))
+
+
 @pytest.mark.parametrize(
-    "name", ["scores", "position_sizing", "watchlist", "broker_scores", "walk_forward_edge", "signal_edge", "quality_gate"]
+    "name", ["scores", "position_sizing", "watchlist", "broker_scores", "walk_forward_edge", "backtest_sizing", "quality_gate"]
 )
-def test_plans_have_no_python_rows_and_no_pairs(spark, small, name):
-    plan = _plan(getattr(jobs, name)(spark, small))
+def test_plans_have_no_python_rows_and_no_pairs(spark, small, monkeypatch, name):
+    plan = _declared(spark, small, monkeypatch, name)
+    assert "market_data" in plan  # the whole plan, from the source tables on
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in plan, f"{name} plans {forbidden}"
     lines = plan.splitlines()
@@ -73,11 +89,21 @@ def test_plans_have_no_python_rows_and_no_pairs(spark, small, name):
             )
 
 
-def test_filters_and_columns_reach_the_scan(spark, small):
-    df = jobs.load_market_data(spark, small)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(trade_date), GreaterThanOrEqual(trade_date" in plan.replace("\n", " ") or (
-        "GreaterThanOrEqual(trade_date" in plan
-    )
-    sizing_scan = _plan(jobs.broker_daily(spark, small))
-    assert "buy_lot" not in sizing_scan.split("ReadSchema")[1].split("\n")[0]
+def test_sizing_ranks_once(spark, small):
+    plan = _plan(FactorModel(spark, small).sizing)
+    assert "Window" not in plan and "market_data" not in plan  # it starts from the stored scores
+
+
+def test_scores_need_few_shuffles_of_narrow_rows(spark, small):
+    plan = _plan(FactorModel(spark, small).scores)
+    assert plan.count("Exchange hashpartitioning") <= 5 and "Scan ExistingRDD" not in plan
+
+
+def test_quality_gate_reads_each_table_once(spark, small, monkeypatch):
+    assert _declared(spark, small, monkeypatch, "quality_gate").count("FileScan") == 7
+
+
+def test_filters_and_columns_reach_the_scan(spark, small, monkeypatch):
+    assert "GreaterThanOrEqual(trade_date" in _plan(FactorModel(spark, small).loaded_prices)
+    scan = _declared(spark, small, monkeypatch, "broker_daily")
+    assert "buy_lot" not in scan.split("ReadSchema")[1].split("\n")[0]

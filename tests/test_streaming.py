@@ -57,20 +57,11 @@ def test_many_batches_equal_batch(spark, small, scratch, stream, batch):
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
 
-@pytest.mark.parametrize("stream,batch", CASES, ids=[c[0].__name__ for c in CASES])
-def test_folding_before_every_batch_equals_batch(spark, small, scratch, stream, batch):
-    _build(spark, small, scratch)
-    _static(spark, small, scratch)
-    out = stream(spark, scratch, max_files=1, compact_every=1)
-    ref = batch(spark, small)
-    assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
-
-
 @pytest.mark.parametrize("stream,batch", CASES, ids=[c[0].__name__ for c in CASES])
 def test_dirty_tables_in_batches_equal_batch(spark, odd, scratch, stream, batch):
     _build(spark, odd, scratch)
     _static(spark, odd, scratch)
-    out = stream(spark, scratch, max_files=1, compact_every=2)
+    out = stream(spark, scratch, max_files=1)
     ref = batch(spark, odd)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
@@ -81,33 +72,30 @@ def test_daily_arrival_rewrites_only_tails_and_equals_batch(spark, small, scratc
     _split(spark, small, scratch, "expert_scores", 4, ["trade_date", "ticker"])
     _static(spark, small, scratch)
     state = f"{scratch}/state"
-    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=2)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state)
     ref = jobs.scores(spark, small)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
-    logs = scores.ScoreLogs(spark, state)
     signal_rows = spark.read.parquet(f"{small}/market_data.parquet").select("ticker", "trade_date").distinct().count()
-    written = logs.signals.read().count()
+    written = scores.ScoreTables(spark, state).read("signals").count()
     # Whole-history rewrites would write about one full history per batch.
     assert written < 3 * signal_rows, (written, signal_rows)
-    assert scores.signals_view(logs).count() == scores.signals_view(logs).select("ticker", "trade_date").distinct().count()
 
 
-@pytest.mark.parametrize("every", [32, 1], ids=["unfolded", "folded"])
-def test_restart_continues_without_loss_or_repeats(spark, small, scratch, every):
+def test_restart_continues_without_loss_or_repeats(spark, small, scratch):
     _static(spark, small, scratch)
     _build(spark, small, scratch, upto=2)
-    first = scores.stream_daily_scores(spark, scratch, max_files=1, compact_every=every)
+    first = scores.stream_daily_scores(spark, scratch, max_files=1)
     assert first.count() > 0
-    daily_first = brokers.stream_broker_daily(spark, scratch, max_files=1, compact_every=every).count()
+    daily_first = brokers.stream_broker_daily(spark, scratch, max_files=1).count()
     assert daily_first > 0
     # The rest of the files land; the same jobs restart from their checkpoints.
     _split(spark, small, scratch, "market_data", 5, ["fetched_at", "id"], first=3)
     _split(spark, small, scratch, "expert_scores", 3, [F.xxhash64("ticker", "trade_date", "accumulation_score")], first=3)
     _split(spark, small, scratch, "broker_summary", 4, [F.xxhash64("ticker", "trade_date", "broker_code")], first=3)
-    out = scores.stream_daily_scores(spark, scratch, max_files=1, compact_every=every)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1)
     ref = jobs.scores(spark, small)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
-    daily = brokers.stream_broker_daily(spark, scratch, max_files=1, compact_every=every)
+    daily = brokers.stream_broker_daily(spark, scratch, max_files=1)
     ref_daily = jobs.broker_daily(spark, small)
     assert compare.diff(daily.columns, _rows(daily), ref_daily.columns, _rows(ref_daily)) is None
 
@@ -116,19 +104,19 @@ def test_batch_stopped_midway_is_replayed_exactly(spark, small, scratch, monkeyp
     _build(spark, small, scratch)
     _static(spark, small, scratch)
     state = f"{scratch}/state"
-    write = scores.BatchLog.write
+    append = scores.ScoreTables.append
 
-    def stop_before_scores(log, df, batch_id):
-        # Stands in for a lost driver: batch 2 has written its other logs but not its scores.
-        if log.root.endswith("/scores") and batch_id == 2:
+    def stop_before_scores(tables, name, df, batch_id):
+        # Stands in for a lost driver: batch 2 has written its other tables but not its scores.
+        if name == "scores" and batch_id == 2:
             raise RuntimeError("stopped for the test")
-        return write(log, df, batch_id)
+        return append(tables, name, df, batch_id)
 
-    monkeypatch.setattr(scores.BatchLog, "write", stop_before_scores)
+    monkeypatch.setattr(scores.ScoreTables, "append", stop_before_scores)
     with pytest.raises(Exception):
-        scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=1)
-    monkeypatch.setattr(scores.BatchLog, "write", write)
-    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state, compact_every=1)
+        scores.stream_daily_scores(spark, scratch, max_files=1, state=state)
+    monkeypatch.setattr(scores.ScoreTables, "append", append)
+    out = scores.stream_daily_scores(spark, scratch, max_files=1, state=state)
     ref = jobs.scores(spark, small)
     assert compare.diff(out.columns, _rows(out), ref.columns, _rows(ref)) is None
 
