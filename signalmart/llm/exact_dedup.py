@@ -102,7 +102,7 @@ def _suspects(rows: DataFrame, owners: int, width: int) -> DataFrame:
         seen = [np.unpackbits(np.frombuffer(b, np.uint8), count=n) for n, b in zip(answers["n"].to_pylist(), answers["bits"].to_pylist())]
         _, at, count = np.unique(own["fingerprint"].to_numpy(), return_inverse=True, return_counts=True)
         flags = (np.concatenate(seen).astype(bool) | (count > 1))[at]
-        return own.select(["id", "chars", "digest"]).append_column("suspect", pa.array(flags))
+        return own.select(["row", "id", "chars", "digest"]).append_column("suspect", pa.array(flags))
 
     answers = (
         rows.select("sender", "fingerprint")
@@ -113,7 +113,7 @@ def _suspects(rows: DataFrame, owners: int, width: int) -> DataFrame:
     return (
         rows.groupBy("sender")
         .cogroup(answers.groupBy("sender"))
-        .applyInArrow(mark, "id long, chars int, digest binary, suspect boolean")
+        .applyInArrow(mark, "row long, id long, chars int, digest binary, suspect boolean")
     )
 
 
@@ -124,7 +124,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     space; null counts as empty. The text with the most characters stays, then
     the smallest id. Returns one row per input row: the id, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the characters left. Rows that
-    repeat both id and text are each returned and each counted.
+    repeat both id and text are each returned and each counted, but only one of them is kept.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -134,6 +134,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = (
         docs.select(
+            F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.length(text).alias("chars"),
             F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
@@ -145,14 +146,16 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = _suspects(rows, owners, width).checkpoint()
     suspects = marked.where("suspect")
     groups = suspects.groupBy("digest").agg(
-        F.min(F.struct((-F.col("chars")).alias("order"), "id")).alias("first"), F.count(F.lit(1)).alias("group_size")
+        F.min(F.struct((-F.col("chars")).alias("order"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("group_size")
     )
-    grouped = join_groups(suspects, groups, ["digest"]).select("id", F.col("first.id").alias("keep_id"), "group_size", "digest")
-    alone = marked.where("NOT suspect").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
+    grouped = join_groups(suspects, groups, ["digest"]).select(
+        "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
+    )
+    alone = marked.where("NOT suspect").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "digest")
     return grouped.unionByName(alone).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
-        (F.col("id") == F.col("keep_id")).alias("kept"),
+        "kept",
         F.lower(F.hex("digest")).alias("text_sha256"),
     )

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmart.llm import words as W
+from signalmart.session import shared_dir
 
 BINS = 4096
 SAMPLE_PER_LANGUAGE = 500
-MAX_LANGUAGES = 64
+#: All languages together; with very many, each gets fewer texts.
+SAMPLE = 20_000
+LEAST_PER_LANGUAGE = 10
 UNKNOWN = "und"
 
 #: Families of languages by their codes. A language that is not listed is a family of its own.
@@ -63,19 +66,23 @@ class PairwiseMachines:
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 300) -> PairwiseMachines:
-        """Minimise the squared hinge loss of each pair by accelerated gradient steps."""
+        """Minimise the squared hinge loss of each pair by accelerated gradient steps.
+
+        A machine is a weighted sum of its texts, so steps change these weights and need only the texts' inner products.
+        """
         classes = tuple(sorted(set(y.tolist())))
         weights = np.zeros((len(classes) * (len(classes) - 1) // 2, x.shape[1]), np.float32)
         for i, (a, b) in enumerate(combinations(classes, 2)):
             own = np.isin(y, (a, b))
             sides, rows = np.where(y[own] == a, 1, -1).astype(np.float32), x[own]
             share = np.where(sides > 0, 0.5 / (sides > 0).sum(), 0.5 / (sides < 0).sum()).astype(np.float32)
-            w = ahead = weights[i]
+            products = rows @ rows.T
+            w = ahead = np.zeros(len(rows), np.float32)
             for step in range(steps):
-                slack = np.maximum(0, 1 - sides * (rows @ ahead))
-                new = ahead - (penalty * ahead - 2 * (slack * sides * share) @ rows) / (4 + penalty)
+                slack = np.maximum(0, 1 - sides * (products @ ahead))
+                new = ahead - (penalty * ahead - 2 * slack * sides * share) / (4 + penalty)
                 ahead, w = new + step / (step + 3) * (new - w), new
-            weights[i] = w
+            weights[i] = w @ rows
         return cls(classes, weights)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,19 +123,25 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Learn from about ``per_language`` texts of each of the ``MAX_LANGUAGES`` commonest languages.
+    """Learn every labelled language, each from about ``per_language`` texts.
 
-    The sample is chosen by a hash of the text, so a rerun learns the same model.
+    All languages share a sample of ``SAMPLE`` texts, or of ``LEAST_PER_LANGUAGE`` each if that is more. Rows are chosen by a hash
+    of text and place, so equal texts are not all in or all out, and a rerun on the same files learns the same model.
     Returns None if there is no labelled text.
     """
+    shared_dir(labelled.sparkSession)
     rows = labelled.select(F.lower(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not counts:
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    languages = counts.count()
+    if not languages:
         return None
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r["lang"], min(1.0, per_language / r["count"]))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.try_element_at(share, "lang") * 1_000_000)
+    per_language = min(per_language, max(LEAST_PER_LANGUAGE, SAMPLE // languages))
+    share = counts.select("lang", (F.lit(per_language) / F.col("n")).alias("share"))
+    placed = rows.withColumn("place", F.xxhash64("text", F.monotonically_increasing_id()))
+    # One row per language, and the world has some thousands of them.
+    chosen = placed.join(F.broadcast(share), "lang").where(F.pmod("place", F.lit(1 << 30)) < F.col("share") * (1 << 30))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +149,7 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
                 x = [row.tobytes() for row in features(data, offsets).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([batch["lang"].slice(a, b - a), pa.array(x, pa.binary())], ["lang", "x"])
 
-    sample = chosen.mapInArrow(compute, "lang string, x binary").limit(2 * per_language * len(counts)).toArrow()
+    sample = chosen.mapInArrow(compute, "lang string, x binary").limit(2 * per_language * languages).toArrow()
     if not sample.num_rows:
         return None
     x = np.stack([np.frombuffer(v, np.float16) for v in sample["x"].to_pylist()]).astype(np.float32)

@@ -218,8 +218,8 @@ def read_archive(index: DataFrame) -> DataFrame:
                         rows.append((ids[0], size, digest, headers["WARC-Type"], ids[1]))
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
+    bundles = index.select("bundle").distinct().checkpoint()
     return (
-        index.select("bundle")
-        .distinct()
+        bundles.repartition(max(1, bundles.count()))  # a task each: the names are few, what they stand for is not
         .mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
     )
