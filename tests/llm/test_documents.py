@@ -117,7 +117,7 @@ def test_sections_sum_to_the_whole_encoding(docs, nothing):
     encoder, _ = byte_encoder(BYTE_RANKS)
     sums = {r[0]: (r[1], r[2]) for r in count_section_tokens(docs, BYTE_RANKS).groupBy("doc_id").agg({"tokens": "sum", "end": "max"}).collect()}
     for i, text in enumerate(TEXTS):
-        assert sorted(sums[i]) == sorted((len(encoder.encode_ordinary(text or "")), len(text or "")))
+        assert sorted(sums[i]) == sorted((len(encoder.cut.encode_ordinary(text or "")), len(text or "")))
     assert count_section_tokens(nothing, BYTE_RANKS).count() == 0
 
 
