@@ -15,6 +15,7 @@ from signalmart.operators import edge as E
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
 from signalmart.operators import hindsight as H
+from signalmart.operators import known as KN
 from signalmart.operators import metrics as M
 from signalmart.operators import quality as Q
 from signalmart.operators import scoring as S
@@ -244,6 +245,11 @@ def backtest_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.backtest_sizing(m.scored_rows, E.walk_forward_edge(m.scored_rows), m.cfg.sizing)
 
 
+def scores_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FactorModel(spark, source_dir)
+    return KN.scores_as_known(m.src.market_data, m.loaded_factors, m.scores, m.cfg)
+
+
 def fit_factor_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     m = FactorModel(spark, source_dir)
     return H.fit_factor_weights(m.scored_rows, m.cfg.score)

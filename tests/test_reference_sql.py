@@ -48,7 +48,7 @@ def _check(spark, source_dir: str, name: str) -> None:
 
 def test_every_exact_job_has_reference_sql():
     catalog = {n for n, f in vars(jobs).items() if callable(f) and getattr(f, "__module__", "") == jobs.__name__}
-    by_cases = {"proxy_vs_flow", "broker_position_sizing", "refresh_broker_model", "load_landed_files", "nightly_refresh", *(f"parse_landed_{kind}" for kind in ("expert_scores", "stock_scores", "issuers"))}
+    by_cases = {"proxy_vs_flow", "backtest_sizing", "scores_as_known", "fit_factor_weights", "broker_position_sizing", "refresh_broker_model", "load_landed_files", "nightly_refresh", *(f"parse_landed_{kind}" for kind in ("expert_scores", "stock_scores", "issuers"))}
     assert catalog - set(JOBS) == {"signal_edge_approx", *by_cases}
 
 
