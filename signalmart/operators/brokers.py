@@ -329,3 +329,31 @@ def broker_position_sizing(
         .limit(cfg.top_k)
     )
 
+
+
+def broker_edge(net: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per broker: how stocks did over the next 20 rows after it bought or sold them on balance, beside their peers.
+
+    ``net`` comes from :func:`broker_net_flow`, ``returns`` has each ticker-day's forward return. A date's
+    peer return is the mean over all stocks with any broker flow, each counted once: for that, one broker
+    row per ticker-day is marked. After the join with the returns, all else is sums per broker and date, so
+    a broker in a tenth of all rows is only a partial sum.
+    """
+    flows = net.groupBy(*KEYS, "broker_code", "is_foreign").agg(F.sum("net_value").alias("_net")).where(F.col("_net").isNotNull())
+    known = returns.select(*KEYS, F.col("fwd_ret_20d").alias("_r")).where(F.col("_r").isNotNull())
+    one = F.row_number().over(Window.partitionBy(*KEYS).orderBy("broker_code")) == 1
+    rows = flows.join(known, KEYS).withColumn("_one", one)
+    kinds = {"buy": F.col("_net") > 0, "sell": F.col("_net") < 0, "peer": F.col("_one")}
+    days = rows.groupBy("trade_date", "broker_code", "is_foreign").agg(
+        *[F.count(F.when(c, 1)).alias(f"n_{k}s") for k, c in kinds.items()],
+        *[F.sum(F.when(c, F.col("_r"))).alias(f"_{k}") for k, c in kinds.items()],
+    )
+    same_day = Window.partitionBy("trade_date")
+    days = days.withColumn("_peers", ratio(F.sum("_peer").over(same_day), F.sum("n_peers").over(same_day)))
+
+    def measures(kind: str) -> list[Column]:
+        n = F.sum(f"n_{kind}s")
+        peers = F.sum(F.col(f"n_{kind}s") * F.col("_peers"))
+        return [n.alias(f"n_{kind}s"), ratio(F.sum(f"_{kind}"), n).alias(f"{kind}_return"), ratio(peers, n).alias(f"{kind}_peer_return")]
+
+    return days.groupBy("broker_code", "is_foreign").agg(*measures("buy"), *measures("sell"))

@@ -146,3 +146,57 @@ def bucket_report(edge: DataFrame, min_obs: int = 50) -> DataFrame:
     return with_kelly.select(
         "signal_label", "n_obs", "win_rate", "payoff", "avg_fwd_ret_20d", "kelly", verdict.alias("verdict")
     )
+
+
+def edge_confidence(scores: DataFrame) -> DataFrame:
+    """Each label's mean forward return, plain and against its date's other stocks, with an error margin.
+
+    Forward windows of nearby dates overlap, so single rows are no independent evidence. The error
+    comes from leaving out one calendar quarter at a time; it is null with a single quarter. All of it
+    follows from counts and sums per label and date.
+    """
+    days = _observations(scores).groupBy("trade_date", "signal_label").agg(F.count(F.lit(1)).alias("_n"), F.sum(RET).alias("_ret"))
+    same_day = Window.partitionBy("trade_date")
+    peers = ratio(F.sum("_ret").over(same_day), F.sum("_n").over(same_day))
+    quarters = (
+        days.withColumn("_excess", F.col("_ret") - F.col("_n") * peers)
+        .groupBy("signal_label", F.trunc("trade_date", "quarter").alias("_quarter"))
+        .agg(*[F.sum(c).alias(c) for c in ("_n", "_ret", "_excess")])
+    )
+    label = Window.partitionBy("signal_label")
+    rest = {c: F.sum(c).over(label) - F.col(c) for c in ("_n", "_ret", "_excess")}
+    left_out = quarters.select("*", *[ratio(rest[c], rest["_n"]).alias(f"{c}_rest") for c in ("_ret", "_excess")])
+    g = F.count(F.lit(1))
+
+    def error(column: str) -> Column:
+        return F.when(g > 1, F.sqrt((g - 1) * F.var_pop(column)))
+
+    def cleared(value: Column) -> Column:
+        return F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+
+    return left_out.groupBy("signal_label").agg(
+        F.sum("_n").alias("n_obs"),
+        g.alias("n_quarters"),
+        ratio(F.sum("_ret"), F.sum("_n")).alias("avg_fwd_ret_20d"),
+        cleared(error("_ret_rest")).alias("ret_error"),
+        cleared(ratio(F.sum("_excess"), F.sum("_n"))).alias("avg_excess"),
+        cleared(error("_excess_rest")).alias("excess_error"),
+    )
+
+
+def upstream_label_edge(scores: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often each upstream signal meets each model label, and how those ticker-days did over the next 20 rows.
+
+    Signals that differ in case or outer spaces are one. A ticker-day counts once under each of its
+    upstream signals, and under null when it has none.
+    """
+    signal = F.upper(F.trim("source_signal"))
+    upstream = labels.select("ticker", "trade_date", signal.alias("upstream_signal")).where("upstream_signal <> ''").distinct()
+    r = F.col(RET)
+    met = scores.select("ticker", "trade_date", "signal_label", RET).join(upstream, ["ticker", "trade_date"], "left")
+    return met.groupBy("signal_label", "upstream_signal").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(RET).alias("n_obs"),
+        F.avg(F.when(r > 0, 1.0).when(r <= 0, 0.0)).alias("win_rate"),
+        F.avg(RET).alias("avg_fwd_ret_20d"),
+    )

@@ -7,6 +7,8 @@ returns are carried along for measuring edge but never feed a score.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,11 @@ SCORE_COLUMNS = [
 
 
 def rank_factors(
-    df: DataFrame, score: config.ScoreConfig, strategy: str = COUNTED
+    df: DataFrame, score: config.ScoreConfig, strategy: str = COUNTED, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add one percent-rank column per factor, ranked within each trade date, nulls highest."""
+    """Add one percent-rank column per factor, ranked within each trade date (and ``within``), nulls highest."""
     specs = [RankSpec(f.name, f.column, f.negate) for f in score.factors]
-    return percent_ranks(df, ["trade_date"], specs, strategy=strategy)
+    return percent_ranks(df, [*within, "trade_date"], specs, strategy=strategy)
 
 
 def raw_score(score: config.ScoreConfig) -> Column:

@@ -12,14 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from signalmart.operators import agreement
 from signalmart.operators import brokers as B
 from signalmart.operators import edge as E
+from signalmart.operators import episodes as EP
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
+from signalmart.operators import gaps as G
 from signalmart.operators import hindsight as H
 from signalmart.operators import known as KN
+from signalmart.operators import market as MK
 from signalmart.operators import metrics as M
 from signalmart.operators import quality as Q
 from signalmart.operators import scoring as S
 from signalmart.operators import screens as SC
+from signalmart.operators import sensitivity as SE
 from signalmart.operators import sizing as Z
 from signalmart.plans import refresh as R
 from signalmart.plans.model import BrokerModel, FactorModel
@@ -141,6 +145,11 @@ def dq_broker_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.dq_broker_coverage(m.loaded_prices, m.src.broker_summary)
 
 
+def backfill_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return G.backfill_worklist(src.market_data, src.expert_scores, src.broker_summary)
+
+
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.quality_gate(spark, source_dir)
 
@@ -176,6 +185,14 @@ def horizon_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     return FE.horizon_returns(FactorModel(spark, source_dir).features)
 
 
+def market_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.store_table(spark, source_dir, "index_daily", MK.market_index(FactorModel(spark, source_dir).prices))
+
+
+def relative_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MK.relative_strength(FactorModel(spark, source_dir).prices, market_index(spark, source_dir))
+
+
 # Factor signals and scoring.
 
 
@@ -255,6 +272,24 @@ def fit_factor_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.fit_factor_weights(m.scored_rows, m.cfg.score)
 
 
+def edge_confidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.edge_confidence(FactorModel(spark, source_dir).scores)
+
+
+def upstream_label_edge(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FactorModel(spark, source_dir)
+    return E.upstream_label_edge(m.scores, m.loaded_labels)
+
+
+def model_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = FactorModel(spark, source_dir)
+    return SE.model_sensitivity(m.signals, m.cfg)
+
+
+def signal_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return EP.signal_episodes(FactorModel(spark, source_dir).scores)
+
+
 def bucket_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return E.bucket_report(FactorModel(spark, source_dir).edge)
 
@@ -387,6 +422,11 @@ def broker_signal_edge(spark: SparkSession, source_dir: str) -> DataFrame:
     return BrokerModel(spark, source_dir).edge
 
 
+def broker_edge(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = BrokerModel(spark, source_dir)
+    return B.broker_edge(m.net, FE.horizon_returns(m.features))
+
+
 def broker_position_sizing(spark: SparkSession, source_dir: str) -> DataFrame:
     return BrokerModel(spark, source_dir).sizing
 

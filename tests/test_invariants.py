@@ -11,6 +11,7 @@ from signalmart.plans import jobs, model, refresh
 from signalmart.plans.model import FactorModel
 from signalmart.operators import factors as FA
 from signalmart.operators import features as FE
+from signalmart.operators import market as MK
 from signalmart.operators import scoring as S
 
 
@@ -73,7 +74,8 @@ def _declared(spark, folder, monkeypatch, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["scores", "position_sizing", "watchlist", "broker_scores", "walk_forward_edge", "backtest_sizing", "quality_gate"]
+    "name",
+    ["scores", "position_sizing", "watchlist", "broker_scores", "walk_forward_edge", "backtest_sizing", "quality_gate", "model_sensitivity", "edge_confidence", "signal_episodes", "broker_edge"],
 )
 def test_plans_have_no_python_rows_and_no_pairs(spark, small, monkeypatch, name):
     plan = _declared(spark, small, monkeypatch, name)
@@ -89,6 +91,17 @@ def test_plans_have_no_python_rows_and_no_pairs(spark, small, monkeypatch, name)
             )
 
 
+def test_later_sessions_never_change_relative_strength(spark, small):
+    prices = FactorModel(spark, small).prices
+    middle = sorted(r[0] for r in prices.select("trade_date").distinct().collect())[100]
+
+    def rows(of):
+        found = MK.relative_strength(of, MK.market_index(of)).where(F.col("trade_date") <= middle)
+        return {tuple(r) for r in found.select("ticker", "trade_date", F.round("relative_strength", 9)).collect()}
+
+    assert rows(prices) == rows(prices.where(F.col("trade_date") <= middle)) != set()
+
+
 def test_sizing_ranks_once(spark, small):
     plan = _plan(FactorModel(spark, small).sizing)
     assert "Window" not in plan and "market_data" not in plan  # it starts from the stored scores

@@ -35,6 +35,13 @@ DIRTY = [
     "edge_by_sector",
     "walk_forward_edge",
     "screen_new_accumulation",
+    "signal_episodes",
+    "relative_strength",
+    "model_sensitivity",
+    "edge_confidence",
+    "upstream_label_edge",
+    "backfill_worklist",
+    "broker_edge",
 ]
 
 
@@ -62,7 +69,7 @@ def test_matches_reference_on_dirty_tables(spark, odd, name):
     _check(spark, odd, name)
 
 
-@pytest.mark.parametrize("name", ["scores", "position_sizing", "walk_forward_edge", "screen_new_accumulation"])
+@pytest.mark.parametrize("name", ["scores", "position_sizing", "walk_forward_edge", "screen_new_accumulation", "model_sensitivity", "broker_edge", "backfill_worklist"])
 def test_matches_reference_medium(spark, medium, name):
     _check(spark, medium, name)
 
