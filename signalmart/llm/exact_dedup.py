@@ -4,12 +4,12 @@ Every row gets a short fingerprint. A sender (at most ``SENDER_ROWS`` rows of on
 partition) sorts its distinct fingerprints and sends each owner of a fingerprint
 range its share as Golomb-Rice codes, about two bytes a fingerprint. An owner
 answers each sender with one bit per fingerprint: seen elsewhere or not. Only the
-rows marked by a bit, or repeated within their sender, are suspects; they alone
-are grouped, by the SHA-256 of all their bytes, so a short fingerprint shared by
-chance never joins two texts. Texts themselves are never shuffled.
+rows marked by a bit, or repeated within their sender, are suspects. They are grouped
+by the SHA-256 of all their bytes, and then their texts are shuffled and compared byte
+by byte within each group.
 
-A text copied into a third of all rows costs one fingerprint per sender, and its
-group is a partial aggregate.
+A text copied into a third of all rows costs one fingerprint per sender. Its group is a
+partial aggregate, and each task sends on one copy of its text for comparison.
 """
 
 from __future__ import annotations
@@ -117,6 +117,17 @@ def _suspects(rows: DataFrame, owners: int, width: int) -> DataFrame:
     )
 
 
+def _compared(texts: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Per digest of a suspect: whether all texts with it, from (digest, stripped) rows, are the same bytes.
+
+    The smallest text equals the largest exactly if all are equal, and both are partial aggregates.
+    The key is passed through a function that changes nothing, so that a hot text's copies are
+    reduced where the join left them instead of being gathered in one task.
+    """
+    found = texts.join(suspects.select("digest").distinct(), "digest", "left_semi")
+    return found.groupBy(F.concat("digest", F.lit(b"")).alias("digest")).agg((F.min("stripped") == F.max("stripped")).alias("equal"))
+
+
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Say for every row which row of its group of equal texts stays.
 
@@ -125,6 +136,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the smallest id. Returns one row per input row: the id, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the characters left. Rows that
     repeat both id and text are each returned and each counted, but only one of them is kept.
+    Different texts with one SHA-256, which nobody has found yet, would stop the job.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -132,12 +144,14 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     owners = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // FINGERPRINTS_PER_OWNER))
     width = -(-total * SPREAD // owners)
     text = F.coalesce(F.col(text_col), F.lit(""))
+    stripped = F.translate(text, WHITE_SPACE, "")
+    digest = F.unhex(F.sha2(stripped, 256))
     rows = (
         docs.select(
             F.monotonically_increasing_id().alias("row"),
             F.col(id_col).alias("id"),
             F.length(text).alias("chars"),
-            F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
+            digest.alias("digest"),
             F.shiftright(F.monotonically_increasing_id(), SENDER_ROWS_BITS).alias("sender"),
         )
         .withColumn("fingerprint", F.pmod(F.xxhash64("digest"), F.lit(owners * width)))
@@ -148,6 +162,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = suspects.groupBy("digest").agg(
         F.min(F.struct((-F.col("chars")).alias("order"), "id", "row")).alias("first"), F.count(F.lit(1)).alias("group_size")
     )
+    same_bytes = _compared(docs.select(digest.alias("digest"), stripped.alias("stripped")), suspects)
+    size = F.when(F.col("equal"), F.col("group_size")).otherwise(F.raise_error(F.lit("different texts share a SHA-256")))
+    groups = groups.join(same_bytes, "digest").select("digest", "first", size.alias("group_size"))
     grouped = join_groups(suspects, groups, ["digest"]).select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "digest"
     )

@@ -183,31 +183,59 @@ def _links_between_classes(rows: pa.Table, least: float) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
-def _across_classes(buckets: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
-    """Links between members of one bucket that are in different classes: (bucket, id, label) in, (a, b) out.
-
-    A bucket is dealt into blocks of about ``BLOCK_BYTES`` and every two blocks meet
-    in a group of their own, so no task holds a whole large bucket. Buckets with the
-    same members are compared once.
-    """
+def _open_buckets(buckets: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Buckets with members of several classes, each set of members once: its largest class and how many blocks that and the rest fill."""
     rows = buckets.join(sequences.select("id", F.length("runs").alias("bytes")), "id")
-    same = F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
-    open_ = (
-        rows.groupBy("bucket")
-        .agg(F.min("label").alias("low"), F.max("label").alias("high"), same, F.ceil(F.sum("bytes") / BLOCK_BYTES).alias("blocks"))
-        .where("low != high")
+    classes = rows.groupBy("bucket", "label").agg(
+        F.sum("bytes").alias("bytes"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")
+    )
+    largest = F.max(F.struct("bytes", "label"))
+
+    def blocks(size):
+        return F.greatest(F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("long")
+
+    return (
+        classes.groupBy("bucket")
+        .agg(
+            largest["label"].alias("largest"),
+            blocks(largest["bytes"]).alias("inner"),
+            blocks(F.sum("bytes") - largest["bytes"]).alias("outer"),
+            F.sum("members").alias("members"),
+            F.count(F.lit(1)).alias("classes"),
+        )
+        .where("classes > 1")
         .groupBy("members")
-        .agg(F.min(F.struct("bucket", "blocks")).alias("one"))
+        .agg(F.min(F.struct("bucket", "largest", "inner", "outer")).alias("one"))
         .select("one.*")
     )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
-        F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: i != block)
-    ))
+
+
+def _dealt(buckets: DataFrame, open_: DataFrame) -> DataFrame:
+    """Deal the members of open buckets to pairs of blocks: (bucket, low, high, id, label).
+
+    Texts outside the largest class fill the first blocks and meet every block. Those of the
+    largest class need no comparison with each other, so they only travel to the first blocks.
+    """
+    outside = F.col("label") != F.col("largest")
+    spread = F.xxhash64("id")
+    block = F.when(outside, F.pmod(spread, F.col("outer"))).otherwise(F.col("outer") + F.pmod(spread, F.col("inner")))
+    last = F.when(outside, F.col("outer") + F.col("inner") - 1).otherwise(F.col("outer") - 1)
     return (
         join_groups(buckets, open_, ["bucket"])
-        .select("bucket", "id", "label", block.alias("block"), other.alias("other"))
+        .select("bucket", "id", "label", block.alias("block"), last.alias("last"))
+        .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0).cast("long"), "last"), lambda i: i != F.col("block"))))
         .select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "label")
+    )
+
+
+def _across_classes(buckets: DataFrame, sequences: DataFrame, least: float) -> DataFrame:
+    """Links between members of one bucket that are in different classes: (bucket, id, label) in, (a, b) out.
+
+    A bucket is dealt into blocks of about ``BLOCK_BYTES`` and blocks meet in pairs, each in a group of
+    its own, so no task holds a whole large bucket.
+    """
+    return (
+        _dealt(buckets, _open_buckets(buckets, sequences))
         .join(sequences, "id")
         .groupBy("bucket", "low", "high")
         .applyInArrow(lambda rows: _links_between_classes(rows, least), "a long, b long")
@@ -221,14 +249,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the id, ``class_id`` (the smallest id of its class), ``class_size`` and ``kept``
     (whether the row is the one of its class that stays). Texts of fewer than five
     words are near duplicates only if all words are equal; texts without any word,
-    null included, are each a class of their own.
+    null included, are each a class of their own. Rows that repeat both id and text are each
+    returned, but only one of them is kept. Rows without an id are left out.
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
-    rows = _sketched(texts).checkpoint()
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.lower(F.col(text_col)).alias("text"))
+    rows = _sketched(texts).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     words = ["same", "same2"]
-    groups = rows.groupBy(*words).agg(F.min("id").alias("first"), F.first("sketches").alias("sketches"))
-    members = join_groups(rows.drop("sketches"), groups.drop("sketches"), words).select("id", "first")
+    groups = rows.groupBy(*words).agg(F.min(F.struct("id", "row")).alias("one"), F.first("sketches").alias("sketches"))
+    groups = groups.select(*words, F.col("one.id").alias("first"), F.col("one.row").alias("first_row"), "sketches")
+    members = join_groups(rows.drop("sketches"), groups.drop("sketches"), words).select("id", "first", (F.col("row") == F.col("first_row")).alias("leads"))
     buckets = groups.select(F.col("first").alias("id"), F.explode("sketches").alias("bucket")).distinct()
     company = buckets.groupBy("bucket").count().where("count > 1")
     buckets = join_groups(buckets, company, ["bucket"]).checkpoint()
@@ -250,5 +280,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = members.join(labels, "first", "left").withColumn("class_id", F.coalesce("label", "first"))
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
     return join_groups(classes, sizes, ["class_id"]).select(
-        F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept")
+        F.col("id").alias(id_col), "class_id", "class_size", (F.col("leads") & (F.col("first") == F.col("class_id"))).alias("kept")
     )

@@ -67,8 +67,7 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all crawled pages to seekable archives, read them back and list each record with its place."""
-    index = write_archive(_table(spark, source_dir, "pages"))
-    return read_archive(index).join(index, "page_id")
+    return read_archive(write_archive(_table(spark, source_dir, "pages")))
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

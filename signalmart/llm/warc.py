@@ -38,19 +38,24 @@ MIN_SHARED_PAYLOAD = 1000
 
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEK_TABLE_MAGIC = 0x8F92EAB1
-RECORD_URI = "<urn:page:%d>"
+RECORD_URI = "<urn:page:%s>"
+NO_ID = "none"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 INDEX = "page_id long, bundle string, frame int, frame_start long, frame_bytes int, record_offset int, record_bytes int"
+RECORDS = (
+    "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
+    "bundle string, frame int, record_offset int, record_bytes int"
+)
 
 
-def record(page_id: int, url: str | None, payload: bytes, size: int, sha1: str, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, payload: bytes, size: int, sha1: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit carries the HTTP head alone."""
     block = HTTP_HEAD + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: {RECORD_URI % page_id}",
+        f"WARC-Record-ID: {RECORD_URI % (NO_ID if page_id is None else page_id)}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {quote(url or 'about:blank', safe=':/?#[]@!$&()*+,;=%~')}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(sha1)).decode()}",
@@ -64,16 +69,17 @@ def record(page_id: int, url: str | None, payload: bytes, size: int, sha1: str,
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def parse_records(frame: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The headers and payload of each record in a frame."""
+def parse_records(frame: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
+    """Offset, length, headers and payload of each record in a frame."""
     at = 0
     while at < len(frame):
         end = frame.index(b"\r\n\r\n", at)
         lines = frame[at:end].decode().split("\r\n")
         headers = dict(line.split(": ", 1) for line in lines[1:])
         block = frame[end + 4 : end + 4 + int(headers["Content-Length"])]
-        yield headers, block[block.index(b"\r\n\r\n") + 4 :]
-        at = end + 4 + len(block) + 4
+        length = end + 4 + len(block) + 4 - at
+        yield at, length, headers, block[block.index(b"\r\n\r\n") + 4 :]
+        at += length
 
 
 class Bundle:
@@ -138,7 +144,7 @@ def read_record(entry) -> tuple[dict[str, str], bytes]:
     with store.open_input_file(path) as file:
         file.seek(entry.frame_start)
         frame = zstandard.ZstdDecompressor().decompress(file.read(entry.frame_bytes))
-    return next(parse_records(frame[entry.record_offset : entry.record_offset + entry.record_bytes]))
+    return next(parse_records(frame[entry.record_offset : entry.record_offset + entry.record_bytes]))[2:]
 
 
 def write_archive(
@@ -149,7 +155,8 @@ def write_archive(
     Of equal payloads of at least ``min_shared`` bytes the one with the largest
     page id is the response. Null html is an empty payload, a null URL is
     ``about:blank``. ``folder`` defaults to a new one in the session's shared folder.
-    ``date`` is the capture time the records state.
+    ``date`` is the capture time the records state. Rows that repeat a page id are each
+    a record under that id, and a row without one is a response under the id ``none``.
     """
     shared = shared_dir(pages.sparkSession)
     folder = folder or f"{shared}/warc-{uuid.uuid4().hex}"
@@ -194,32 +201,32 @@ def write_archive(
 
 
 def read_archive(index: DataFrame) -> DataFrame:
-    """Read every bundle of an index back: one row per record with its payload's size and digest, type and reference.
+    """Read every bundle of an index back: one row per record with its payload's size and digest, type, reference and place.
 
     A response's size and digest are taken from the payload read, and an error is
     raised if its header states another digest.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+        names = [column.split()[0] for column in RECORDS.split(", ")]
+        types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.int32()]
         for batch in batches:
             for bundle in batch["bundle"].to_pylist():
-                for frame in read_frames(bundle):
+                for number, frame in enumerate(read_frames(bundle)):
                     rows = []
-                    for headers, payload in parse_records(frame):
+                    for at, length, headers, payload in parse_records(frame):
                         digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
                         size, target = int(headers["Payload-Length"]), headers.get("WARC-Refers-To")
                         if target is None:
                             size = len(payload)
                             if hashlib.sha1(payload).hexdigest() != digest:
                                 raise ValueError(f"{headers['WARC-Record-ID']} in {bundle} is damaged")
-                        ids = [int(x[10:-1]) if x else None for x in (headers["WARC-Record-ID"], target)]
-                        rows.append((ids[0], size, digest, headers["WARC-Type"], ids[1]))
+                        ids = [int(x[10:-1]) if x and x != RECORD_URI % NO_ID else None for x in (headers["WARC-Record-ID"], target)]
+                        rows.append((ids[0], size, digest, headers["WARC-Type"], ids[1], bundle, number, at, length))
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     bundles = index.select("bundle").distinct().checkpoint()
     return (
         bundles.repartition(max(1, bundles.count()))  # a task each: the names are few, what they stand for is not
-        .mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+        .mapInArrow(read, RECORDS)
     )

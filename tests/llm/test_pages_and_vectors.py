@@ -15,7 +15,7 @@ def test_archives_round_trip(spark):
     big = "<p>größer</p>" * 200
     pages = [(1, "http://a.org/x y\r\nz", big), (2, None, big), (3, "http://a.org", "small"), (4, "http://b.org", "small"), (5, "", None), (6, "http://c.org", "\r\n\r\n" + big)]
     index = write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2))
-    got = {r.page_id: tuple(r)[1:] for r in read_archive(index).collect()}
+    got = {r.page_id: tuple(r)[1:5] for r in read_archive(index).collect()}
     for page_id, _, html in pages:
         payload = (html or "").encode()
         kind = ("revisit", 2) if page_id == 1 else ("response", None)
@@ -24,6 +24,8 @@ def test_archives_round_trip(spark):
         headers, payload = read_record(entry)
         assert headers["WARC-Record-ID"] == f"<urn:page:{entry.page_id}>"
         assert payload == (b"" if entry.page_id == 1 else (dict((p[0], p[2]) for p in pages)[entry.page_id] or "").encode())
+    place = ["page_id", "bundle", "frame", "record_offset", "record_bytes"]
+    assert sorted(read_archive(index).select(place).collect()) == sorted(index.select(place).collect())
     assert read_archive(write_archive(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
 
