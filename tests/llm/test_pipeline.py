@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from signalmart.llm.mixing import domain_posteriors, fit_domains
@@ -73,3 +74,16 @@ def test_texts_stay_where_no_language_is_labelled(spark, small):
     texts = ["some words", "Ünï", "中文", "12 + 3", "", None]
     docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small).collect()} == {0, 1, 2}
+
+
+def test_all_stages_in_a_row(spark, small):
+    docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    encoder, pieces = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), {}
+    for r in corpus_pipeline.run(spark, small).collect():
+        assert r["length"] == len(r["ids"]) and r["length"] & (r["length"] - 1) == 0
+        pieces.setdefault(r["doc_id"], {})[r["start"]] = r["ids"]
+    assert 0 < len(pieces) < len(docs)
+    for doc_id, own in pieces.items():  # a document drawn more than once repeats its pieces
+        assert sum((own[at] for at in sorted(own)), []) == encoder.encode(docs[doc_id], add_special_tokens=False).ids + [1]
+    kept = ["".join(docs[doc_id].split()) for doc_id in pieces]
+    assert len(set(kept)) == len(kept)
