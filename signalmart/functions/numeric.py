@@ -51,6 +51,27 @@ def exact_mean(value: Column | str, window: WindowSpec | None = None) -> Column:
     return F.try_divide(total.cast(DOUBLE), count.cast(DOUBLE))
 
 
+def trailing_sum(value: Column | str, by: WindowSpec, rows: int) -> Column:
+    """Sum over the current row and up to ``rows - 1`` earlier rows, 0 without a value; for decimals and integers.
+
+    It is the difference of two running sums, which are exact for these types. Each row is
+    then added twice, whatever the window's length, and not once per window that holds it.
+    """
+    x = F.col(value) if isinstance(value, str) else value
+
+    def until(row: int) -> Column:
+        return F.coalesce(F.sum(x).over(by.rowsBetween(Window.unboundedPreceding, row)), F.lit(0))
+
+    return until(Window.currentRow) - until(-rows)
+
+
+def trailing_mean(value: Column | str, by: WindowSpec, rows: int) -> Column:
+    """:func:`exact_mean` of the same rows as :func:`trailing_sum`."""
+    x = F.col(value) if isinstance(value, str) else value
+    present = F.when(x.isNotNull(), F.lit(1))
+    return F.try_divide(trailing_sum(x, by, rows).cast(DOUBLE), trailing_sum(present, by, rows).cast(DOUBLE))
+
+
 def share(condition: Column) -> Column:
     """Fraction of rows for which ``condition`` is true (null counts as false)."""
     return F.avg(F.when(condition, F.lit(1.0)).otherwise(F.lit(0.0)))

@@ -71,7 +71,7 @@ def percent_ranks(
     )
     in_order = Window.partitionBy(*group, "_spec").orderBy("_last", "_value")
     up_to = F.sum("_n").over(in_order)
-    ties = F.sum("_n").over(Window.partitionBy(*group, "_spec", "_last", "_value"))
+    ties = F.sum("_n").over(in_order.rangeBetween(Window.currentRow, Window.currentRow))
     others = F.sum("_n").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - F.lit(1)
     rank = F.coalesce(F.try_divide((up_to - ties).cast("double"), others.cast("double")), F.lit(0.0))
     ranked = held.select(*group, "_spec", "_rows", rank.alias("_rank"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmart import config, schemas
-from signalmart.functions.numeric import exact_mean
-from signalmart.functions.windows import by_ticker, trailing
+from signalmart.functions.numeric import trailing_mean, trailing_sum
+from signalmart.functions.windows import by_ticker
 from signalmart.operators.features import _horizon_columns, price_features, with_price_features
 from signalmart.sources import loads as L
 
@@ -55,13 +55,13 @@ def attach_factors(features: DataFrame, factors: DataFrame) -> DataFrame:
 
 
 def _rolled(attached: DataFrame, window: int) -> DataFrame:
-    w = trailing(window)
+    by = by_ticker()
     return attached.withColumns(
         {
-            "accum_score_20d": exact_mean("accumulation_score", w),
-            "dist_score_20d": exact_mean("distribution_score", w),
-            "volume_score_20d": exact_mean("volume_score", w),
-            "persist_days_20d": F.sum("net_accum_day").over(w).cast("bigint"),
+            "accum_score_20d": trailing_mean("accumulation_score", by, window),
+            "dist_score_20d": trailing_mean("distribution_score", by, window),
+            "volume_score_20d": trailing_mean("volume_score", by, window),
+            "persist_days_20d": trailing_sum("net_accum_day", by, window).cast("bigint"),
         }
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmart import config
-from signalmart.functions.numeric import exact_mean, growth
+from signalmart.functions.numeric import growth, trailing_mean
 from signalmart.functions.windows import by_ticker, trailing
 
 
@@ -48,7 +48,7 @@ def price_leads(prices: DataFrame, leads: Sequence[int] = config.DEFAULT.leads)
 def rolling_liquidity(prices: DataFrame, window: int = config.DEFAULT.window) -> DataFrame:
     """Mean traded value over the current and up to 19 earlier rows, nulls skipped."""
     return prices.select(
-        "ticker", "trade_date", "value_idr", exact_mean("value_idr", trailing(window)).alias("avg_value_20d")
+        "ticker", "trade_date", "value_idr", trailing_mean("value_idr", by_ticker(), window).alias("avg_value_20d")
     )
 
 
@@ -90,7 +90,7 @@ def with_price_features(
     return with_ret.select(
         "*",
         *[F.lag("close_price", n).over(by).alias(f"close_lag{n}") for n in cfg.lags],
-        exact_mean("value_idr", w).alias("avg_value_20d"),
+        trailing_mean("value_idr", by, cfg.window).alias("avg_value_20d"),
         F.stddev_samp("ret_1d").over(w).alias("vol_20d"),
         *[F.lead("close_price", n).over(by).alias(f"close_fwd{n}") for n in cfg.leads],
     ).drop("ret_1d")

@@ -56,8 +56,10 @@ class ScoreTables:
         self.spark, self.folder = spark, folder
 
     def append(self, name: str, df: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows, gathered by month first so that a month gets few files, not one from every task."""
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in TABLES[name]], F.lit(batch_id).cast("long").alias(BATCH))
-        rows.withColumn(MONTH, F.trunc("trade_date", "month")).write.mode("append").partitionBy(MONTH).parquet(f"{self.folder}/{name}")
+        by_month = rows.withColumn(MONTH, F.trunc("trade_date", "month")).hint("rebalance", F.col(MONTH))
+        by_month.write.mode("append").partitionBy(MONTH).parquet(f"{self.folder}/{name}")
 
     def read(self, name: str, since: dt.date | None = None) -> DataFrame:
         """All rows with their batch, or only those of months from ``since`` on."""

@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import types as T
 
 from signalmart import schemas
+from signalmart.functions.numeric import trailing_mean, trailing_sum
+from signalmart.functions.windows import by_ticker
 from signalmart.operators.factors import factor_rows
 from signalmart.sources import landed, loads
 
@@ -44,3 +46,16 @@ def test_very_long_lines_are_rejected_and_the_load_goes_on(spark):
     df = spark.createDataFrame([("in/market_data.csv", i + 1, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
     assert [r["line_no"] for r in landed.parse_landed_csv(df).collect()] == [4]
     assert sorted(r["line_no"] for r in landed.landed_rejects(df).collect()) == [2, 3]
+
+
+def test_trailing_mean_equals_the_mean_of_each_window(spark):
+    values = [None, 3, 10**20, None, None, None, 7, -(10**20), 1, 2, 2]
+    rows = [(t, DAY + dt.timedelta(days=i), v if v is None else Decimal(v)) for t in "AB" for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "ticker string, trade_date date, x decimal(38,0)")
+    got = df.select("trade_date", trailing_mean("x", by_ticker(), 3).alias("mean"), trailing_sum("x", by_ticker(), 3).alias("sum"))
+    assert got.count() == len(rows)
+    for row in got.collect():
+        at = (row["trade_date"] - DAY).days
+        window = [v for v in values[max(0, at - 2) : at + 1] if v is not None]
+        assert row["sum"] == sum(window)
+        assert row["mean"] == (float(sum(window)) / len(window) if window else None)
