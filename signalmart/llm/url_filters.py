@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from signalmart.session import shared_dir
 
+#: Longest list of rules that is looked up in filters; they then take some 10 MB of the plan.
+FILTER_RULES = 1_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -103,23 +105,44 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part[0], UPPER, LOWER), part[1]
 
 
-def page_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """Every key a rule could match by: each parent domain with each path start of a length that rules have."""
-    labels = F.split(host, r"\.")
-    parents = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")
-    )
-    starts = F.filter(
-        F.array(*[F.when(F.length(path) >= n, F.substring(path, 1, n)) for n in lengths]), lambda p: p.isNotNull()
-    )
-    return F.flatten(
-        F.transform(parents, lambda h: F.transform(starts, lambda p: F.struct(
-            (F.length(h) + F.length(p)).alias("length"), F.length(h).alias("host_length"), F.concat(h, p).alias("key")
-        )))
+def page_keys(host: Column, path: Column, shapes: list[tuple[int, int]]) -> Column:
+    """Every key a rule could match by: for each shape (labels of the host, length of the path) that rules have,
+    the page's parent domain of so many labels with the start of its path."""
+    labels = F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
+    known = F.array(*[F.struct(F.lit(n).alias("labels"), F.lit(m).alias("path_length")) for n, m in shapes])
+    fitting = F.filter(known, lambda s: (s["labels"] <= labels) & (s["path_length"] <= F.length(path)))
+
+    def key(shape: Column) -> Column:
+        parent = F.call_function("substring_index", host, F.lit("."), -shape["labels"])
+        return F.struct(
+            (F.length(parent) + shape["path_length"]).alias("length"),
+            F.length(parent).alias("host_length"),
+            F.concat(parent, F.substring(path, F.lit(1), shape["path_length"])).alias("key"),
+        )
+
+    return F.transform(fitting, key)
+
+
+def _joined(parsed: DataFrame, keys: Column, rules: DataFrame) -> DataFrame:
+    """The longest rule of every page and its verdict by a join of keys, for lists too long for filters in a plan."""
+    verdicts = rules.groupBy("key").agg(F.max("verdict").alias("verdict"))
+    best = (
+        parsed.where("host != ''")
+        .select("host", "path")
+        .distinct()
+        .select("host", "path", F.explode(keys).alias("found"))
+        .join(verdicts, F.col("found.key") == F.col("key"))
+        .groupBy("host", "path")
+        .agg(F.max(F.struct("found", "verdict")).alias("best"))
     )
+    judged = parsed.join(best, ["host", "path"], "left")
+    verdict = F.coalesce("best.verdict", F.lit("allow")).alias("verdict")
+    return judged.select(parsed.columns[0], "host", "path", F.col("best.found.key").alias("rule"), verdict)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", filter_rules: int = FILTER_RULES
+) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; pages without a rule are allowed.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block; block wins if
@@ -127,18 +150,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     starts with the rule's. Returns per row: the id, ``host``, ``path``, ``rule``
     (host and path together, null without one) and ``verdict``. Null and
     malformed URLs have an empty host, which no rule fits.
+
+    The filters travel with the plan, at some 10 bytes a rule. A list of more than
+    ``filter_rules`` rules is joined instead, with the same result.
     """
     shared_dir(pages.sparkSession)
-    rules = rules.select(F.concat("host", "path").alias("key"), F.length("path").alias("n"), "verdict")
-    lengths = sorted(r.n for r in rules.select("n").distinct().collect())
+    labels = F.size(F.split("host", r"\.")).alias("labels")
+    rules = rules.select(F.concat("host", "path").alias("key"), labels, F.length("path").alias("n"), "verdict")
+    shapes = sorted((r.labels, r.n) for r in rules.select("labels", "n").distinct().collect())
     host, path = host_and_path(F.col(url_col))
     parsed = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    if not lengths:
+    if not shapes:
         return parsed.select("*", F.lit(None).cast("string").alias("rule"), F.lit("allow").alias("verdict"))
-    keys = page_keys(F.col("host"), F.col("path"), lengths)
+    keys = page_keys(F.col("host"), F.col("path"), shapes)
+    n_rules = rules.count()
+    if n_rules > filter_rules:
+        return _joined(parsed, keys, rules)
     universe = parsed.where("host != ''").select(F.explode(keys).alias("k")).select("k.key")
-    listed = Cascade.build(rules.select("key"), universe, max(1, pages.count()) * 4 * len(lengths))
-    blocked = Cascade.build(rules.where("verdict = 'block'").select("key"), rules.select("key"), rules.count())
+    listed = Cascade.build(rules.select("key"), universe, max(1, pages.count()) * len(shapes))
+    blocked = Cascade.build(rules.where("verdict = 'block'").select("key"), rules.select("key"), n_rules)
     hits = F.filter(keys, lambda k: listed.contains(k["key"]))
     judged = parsed.withColumn("rule", F.when(F.col("host") != "", F.array_max(hits)["key"]))
     verdict = F.when(F.col("rule").isNotNull() & blocked.contains(F.col("rule")), "block").otherwise("allow")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 
 from signalmart.llm.nearest import nearest
-from signalmart.llm.url_filters import judge_urls
+from signalmart.llm.url_filters import FILTER_RULES, judge_urls
 from signalmart.llm.warc import read_archive, read_record, write_archive
 
 
@@ -29,13 +30,15 @@ def test_archives_round_trip(spark):
     assert read_archive(write_archive(spark.createDataFrame([], "page_id long, url string, html string"))).count() == 0
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("filter_rules", [FILTER_RULES, 0])
+def test_url_rules(spark, filter_rules):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     rules += [(f"site{i}.net", "/", "block" if i % 2 else "allow") for i in range(300)]
     urls = [None, "no scheme", "http://Example.ORG/es/1?q", "http://example.org", "https://www.example.org/fr#x", "http://badexample.org/es/", "http://x.com/de/", "http://x.com/DE/", "http://com/de/a://b", "://"]
     urls += [f"http://a.site{i}.net/p{i}" for i in range(600)]
+    urls += ["http://" + "a." * 50_000 + "example.org/es/1", "http://" + "." * 50_000, "http://x.org./", urls[2]]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    got = {r.page_id: r for r in judge_urls(df, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()}
+    got = {r.page_id: r for r in judge_urls(df, spark.createDataFrame(rules, "host string, path string, verdict string"), filter_rules=filter_rules).collect()}
     for i, url in enumerate(urls):
         rest = url.split("://", 1)[1] if url and "://" in url else ""
         rest = rest.split("?")[0].split("#")[0]
