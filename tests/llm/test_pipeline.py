@@ -7,6 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -76,6 +77,15 @@ def test_texts_stay_where_no_language_is_labelled(spark, small):
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, small).collect()} == {0, 1, 2}
 
 
+def test_repeated_rows_become_one_and_documents_without_an_id_go(spark, small):
+    rows = [(1, "one text"), (1, "one text"), (2, "one text"), (3, "another text"), (3, "a third text"), (4, "the last"), (None, "no id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit("en")).repartition(3)
+    named = corpus_pipeline.known_language(spark, docs, small)
+    kept = corpus_pipeline.one_of_each_text(spark, named, small)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [(1, "one text"), (3, "a third text"), (3, "another text"), (4, "the last")]
+
+
 def test_all_stages_in_a_row(spark, small):
     docs = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     encoder, pieces = Tokenizer.from_file(tokenizer("word_bpe_49k.json")), {}
