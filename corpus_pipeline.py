@@ -55,9 +55,9 @@ def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic documents, and repeat those of a domain that is short until good and poor text have their ``WEIGHTS``."""
+    """Drop toxic documents, and fit how often to repeat others until expected tokens of good and poor text have their ``WEIGHTS``."""
     shared_dir(spark)
-    model = fit_domains(spark.read.parquet(f"{sf_dir}/documents.parquet"), labelled_domains(spark, sf_dir), balanced=True)
+    model = fit_domains(spark.read.parquet(f"{sf_dir}/documents.parquet"), labelled_domains(spark, sf_dir), balanced=("toxic",))
     rows = domain_posteriors(docs, model, tokenizer("word_bpe_49k.json")).checkpoint()
     return draw(docs, repeat_rates(rows, model.domains, WEIGHTS))
 

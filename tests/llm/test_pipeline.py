@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from signalmart.llm.mixing import domain_posteriors, fit_domains
+from signalmart.llm.mixing import domain_posteriors, draw, fit_domains, repeat_rates
 from signalmart.llm.queries import tokenizer
 
 DOMAINS = ("good", "poor", "toxic")
@@ -49,10 +49,38 @@ def test_good_and_poor_text_reach_their_weights_by_repeats(mix_stage, good_share
         rows.append((i, int(rng.integers(50, 500)), [good, 0.99 - good, 0.01]))
     drawn = mix_stage(rows)
     assert len(drawn) == len(rows)
-    tokens = [sum(n * drawn[i] for i, n, p in rows if (p[0] > 0.5) == good) for good in (True, False)]
+    tokens = [sum(n * drawn[i] * p[k] for i, n, p in rows) for k in (0, 1)]
     assert tokens[0] / sum(tokens) == pytest.approx(0.80 / 0.95, abs=0.01)
 
 
+def test_documents_between_two_domains_count_for_both(mix_stage):
+    rng, rows = np.random.default_rng(5), []
+    for i in range(10_000):
+        good = rng.uniform(0.3, 0.99)
+        rows.append((i, int(rng.integers(50, 500)), [good, 0.99 - good, 0.01]))
+    drawn = mix_stage(rows)
+    assert len(drawn) == len(rows)
+    tokens = [sum(n * drawn[i] * p[k] for i, n, p in rows) for k in (0, 1)]
+    assert tokens[0] / sum(tokens) == pytest.approx(0.80 / 0.95, abs=0.01)
+
+
+def test_repeats_meet_the_weights_of_many_domains(spark):
+    rng = np.random.default_rng(7)
+    p = rng.dirichlet([0.6, 0.2, 0.1, 0.1], 3000)
+    rows = [(i, int(n), x.tolist()) for i, (n, x) in enumerate(zip(rng.integers(50, 500, 3000), p))]
+    table = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
+    got = repeat_rates(table, ("a", "b", "c", "d"), {"a": 0.5, "b": 0.2, "c": 0.3}).collect()
+    assert all(r.rate == 0 if r.posteriors[3] >= 0.5 else r.rate >= 1 for r in got) and got[0].missed_by < 1e-4
+    tokens = np.sum([np.array(r.posteriors[:3]) / sum(r.posteriors[:3]) * r.tokens * r.rate for r in got], axis=0)
+    assert np.allclose(tokens / tokens.sum(), [0.5, 0.2, 0.3], atol=1e-3)
+
+
+def test_rows_that_share_an_id_are_drawn_as_often_as_the_highest_rate(spark):
+    docs = spark.createDataFrame([(1, "one"), (1, "two"), (2, "three")], "doc_id long, text string")
+    rates = spark.createDataFrame([(1, 2.0), (1, 3.0), (2, 0.0)], "doc_id long, rate double")
+    assert sorted(r["text"] for r in draw(docs, rates).collect()) == ["one"] * 3 + ["two"] * 3
+
+
 def test_a_domain_without_documents_leaves_the_others_as_they_are(mix_stage):
     assert mix_stage([(i, 10, [0.1, 0.8, 0.1]) for i in range(20)]) == dict.fromkeys(range(20), 1)
     assert mix_stage([(i, 10, [0.1, 0.1, 0.8]) for i in range(20)]) == {}
