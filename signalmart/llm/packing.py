@@ -12,6 +12,7 @@ and looks it up afterwards.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -102,8 +103,10 @@ class WordEncoder:
                     coded[i] = part
             else:
                 single += group
-        for i, ids in zip(single, self._encode([texts[i] for i in single])):
-            coded[i] = np.array(ids, np.int64)
+        for lo in range(0, len(single), 1000):
+            group = single[lo : lo + 1000]
+            for i, ids in zip(group, self._encode([texts[i] for i in group])):
+                coded[i] = np.array(ids, np.int64)
         size = np.fromiter(map(len, coded), np.int64, len(coded))
         at = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate([self.ids, *coded], dtype=self.ids.dtype, casting="unsafe")
@@ -139,6 +142,7 @@ class WordEncoder:
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder that a Python worker keeps from one task to the next."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, and each thread would keep memory of its own
     return WordEncoder(path)
 
 

@@ -2,8 +2,9 @@
 
 Spark hands Python tasks Arrow batches. The helpers here turn such a batch into
 flat arrays (word bounds, one 64-bit hash per word, rolling hashes over runs of
-words), a few megabytes of text at a time, so memory follows the slice and the
-longest single text, never the partition.
+words), a megabyte of text at a time, so memory follows the slice and the
+longest single text, never the partition. The arrays take some thirty times the
+memory of their text, and a worker keeps what it once took.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
-SEGMENT_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 18
 SLICE_TEXTS = 1024
 
 _BASE = 0x9E3779B97F4A7C15

@@ -9,9 +9,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -20,9 +22,9 @@ from signalmart.llm import words as W
 from signalmart.llm.components import components
 from signalmart.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
 from signalmart.llm.language_id import UNKNOWN, fit, identify_language
-from signalmart.llm.mixing import draw, fit_rates
+from signalmart.llm.mixing import DomainModel, draw, fit_rates
 from signalmart.llm.near_dedup import near_duplicates, shingles, similarity
-from signalmart.llm.packing import pack, piece_lengths
+from signalmart.llm.packing import WordEncoder, pack, piece_lengths
 from signalmart.llm.substring_dedup import remove_repeats
 from signalmart.llm.token_counts import byte_encoder, count_section_tokens
 
@@ -113,6 +115,31 @@ def test_packing_round_trip(docs, nothing):
     assert piece_lengths(2048 * 2 + 5) == [2048, 2048, 4, 1]
 
 
+def test_encoding_and_judging_texts_takes_little_memory():
+    rng, known = random.Random(11), _words(5000, 11)
+    texts = pa.array([" ".join(rng.choices(known, k=1000)) for _ in range(2000)])
+    encoder, model = WordEncoder(WORD_BPE), DomainModel(("a", "b"), np.arange(400).astype(np.uint64), np.zeros(4), np.ones(4), np.zeros((405, 2)))
+    tracemalloc.start()
+    try:
+        for _, _, data, offsets in W.text_slices(texts):
+            encoder.encode(data, offsets)
+            model.predict(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_new_units_with_signs_are_encoded_in_small_groups(monkeypatch):
+    encoder, sizes = WordEncoder(WORD_BPE), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sizes.append(len(texts)) or encode(texts))
+    text = " ".join(f"{i}" for i in range(5000))
+    data = np.frombuffer(text.encode(), np.uint8)
+    ids, first = encoder.encode(data, np.array([0, len(data)]))
+    assert max(sizes) <= 1000
+    assert ids.tolist() == Tokenizer.from_file(WORD_BPE).encode(text, add_special_tokens=False).ids and first.tolist() == [0, len(ids)]
+
+
 def test_sections_sum_to_the_whole_encoding(docs, nothing):
     encoder, _ = byte_encoder(BYTE_RANKS)
     sums = {r[0]: (r[1], r[2]) for r in count_section_tokens(docs, BYTE_RANKS).groupBy("doc_id").agg({"tokens": "sum", "end": "max"}).collect()}
