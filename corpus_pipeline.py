@@ -22,7 +22,7 @@ from signalmart.llm.mixing import domain_posteriors, draw, fit_domains, repeat_r
 from signalmart.llm.near_dedup import near_duplicates
 from signalmart.llm.packing import pack
 from signalmart.llm.queries import DOMAIN_WEIGHTS, labelled_domains, tokenizer
-from signalmart.session import shared_dir
+from signalmart.session import shared_dir, small_batches
 
 #: Weights of the domains' tokens in the mixed corpus: those of good and poor text, and no toxic text.
 WEIGHTS = DOMAIN_WEIGHTS | {"toxic": 0.0}
@@ -35,6 +35,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: null, or without a single letter. Documents without an id go too."""
+    small_batches(spark)
     model = fit(docs)
     if model is None:  # no language to learn from, so none to tell apart
         return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -51,12 +52,14 @@ def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near duplicates."""
+    small_batches(spark)
     return _only(docs, near_duplicates(docs).where("kept"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop toxic documents, and fit how often to repeat others until expected tokens of good and poor text have their ``WEIGHTS``."""
     shared_dir(spark)
+    small_batches(spark)
     model = fit_domains(spark.read.parquet(f"{sf_dir}/documents.parquet"), labelled_domains(spark, sf_dir), balanced=("toxic",))
     rows = domain_posteriors(docs, model, tokenizer("word_bpe_49k.json")).checkpoint()
     return draw(docs, repeat_rates(rows, model.domains, WEIGHTS))
@@ -64,6 +67,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every document into sequences of power-of-two length."""
+    small_batches(spark)
     return pack(docs, tokenizer("word_bpe_49k.json"))
 
 

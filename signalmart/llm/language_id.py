@@ -22,6 +22,8 @@ from signalmart.llm import words as W
 from signalmart.session import shared_dir
 
 BINS = 4096
+#: Texts whose features are computed together. Each takes some 100 KB, however short it is.
+SLICE_TEXTS = 64
 SAMPLE_PER_LANGUAGE = 500
 #: All languages together; with very many, each gets fewer texts.
 SAMPLE = 20_000
@@ -57,6 +59,12 @@ def features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def feature_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Yield (first row, row after the last, features) for slices of whole texts."""
+    for a, b, data, offsets in W.text_slices(texts, max_texts=SLICE_TEXTS):
+        yield a, b, features(data, offsets)
+
+
 @dataclass(frozen=True)
 class PairwiseMachines:
     """One linear support vector machine per pair of classes; they vote."""
@@ -145,9 +153,9 @@ def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in W.text_slices(batch["text"]):
-                x = [row.tobytes() for row in features(data, offsets).astype(np.float16)]
-                yield pa.RecordBatch.from_arrays([batch["lang"].slice(a, b - a), pa.array(x, pa.binary())], ["lang", "x"])
+            for a, b, x in feature_slices(batch["text"]):
+                rows = [row.tobytes() for row in x.astype(np.float16)]
+                yield pa.RecordBatch.from_arrays([batch["lang"].slice(a, b - a), pa.array(rows, pa.binary())], ["lang", "x"])
 
     sample = chosen.mapInArrow(compute, "lang string, x binary").limit(2 * per_language * languages).toArrow()
     if not sample.num_rows:
@@ -165,8 +173,8 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, id_col: str
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in W.text_slices(batch["text"]):
-                names, score = model.predict(features(data, offsets))
+            for a, b, x in feature_slices(batch["text"]):
+                names, score = model.predict(x)
                 blank = ~batch["letters"].slice(a, b - a).to_numpy(zero_copy_only=False)
                 names[blank], score[blank] = UNKNOWN, 0
                 yield pa.RecordBatch.from_arrays(

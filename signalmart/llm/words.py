@@ -68,7 +68,7 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_texts: int = SLICE_TEXTS) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, row after the last, bytes, offsets) for slices of whole texts; null is empty."""
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -76,7 +76,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     a = 0
     while a < len(texts):
-        b = min(max(a + 1, int(np.searchsorted(offsets, offsets[a] + max_bytes, "right")) - 1), a + SLICE_TEXTS, len(texts))
+        b = min(max(a + 1, int(np.searchsorted(offsets, offsets[a] + max_bytes, "right")) - 1), a + max_texts, len(texts))
         yield a, b, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         a = b
 

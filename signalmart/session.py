@@ -7,6 +7,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+#: Bytes of rows that Spark hands to a Python worker at a time.
+BATCH_BYTES = 4 << 20
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -27,6 +30,17 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of about ``BATCH_BYTES``, unless the session sets a size of its own.
+
+    An executor and its Python workers each hold whole batches. Spark's own limit
+    allows 64 MB, which long texts reach. The setting stays with the session.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> str:
     """Folder for the derived tables built from one source folder."""
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]

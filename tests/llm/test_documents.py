@@ -21,7 +21,7 @@ from signalmart.llm import near_dedup
 from signalmart.llm import words as W
 from signalmart.llm.components import components
 from signalmart.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
-from signalmart.llm.language_id import UNKNOWN, fit, identify_language
+from signalmart.llm.language_id import BINS, UNKNOWN, feature_slices, fit, identify_language
 from signalmart.llm.mixing import DomainModel, draw, fit_rates
 from signalmart.llm.near_dedup import near_duplicates, shingles, similarity
 from signalmart.llm.packing import WordEncoder, pack, piece_lengths
@@ -129,6 +129,19 @@ def test_encoding_and_judging_texts_takes_little_memory():
         tracemalloc.stop()
 
 
+def test_language_features_of_many_short_texts_take_little_memory():
+    texts, rows = pa.array([f"short text {i}" for i in range(3000)]), []
+    tracemalloc.start()
+    try:
+        for a, b, x in feature_slices(texts):
+            assert x.shape == (b - a, BINS + 1)
+            rows += range(a, b)
+        assert tracemalloc.get_traced_memory()[1] < 20 << 20
+    finally:
+        tracemalloc.stop()
+    assert rows == list(range(3000))
+
+
 def test_new_units_with_signs_are_encoded_in_small_groups(monkeypatch):
     encoder, sizes = WordEncoder(WORD_BPE), []
     encode = encoder._encode
